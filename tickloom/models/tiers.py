@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import materialize
@@ -33,16 +33,18 @@ def cluster_stocks(spark: SparkSession, data_dir: str, tiers: int = 5, seed: int
             F.log(F.avg("bars")).alias("activity"),
         )
     )
-    count, means, deviations = stocks.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
+    means, deviations = stocks.agg(
+        F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
-
-    def z_score(name: str, mean: float | None, deviation: float | None) -> Column:
-        varies = deviation is not None and deviation > _ROUNDING_NOISE
-        return ((F.col(name) - mean) / deviation if varies else F.lit(0.0)).alias(f"z_{name}")
-
-    scores = stocks.select("stock_sk", *map(z_score, FEATURES, means, deviations))
-    if count == 0:
+    varying = {
+        name: (F.col(name) - mean) / deviation
+        for name, mean, deviation in zip(FEATURES, means, deviations)
+        if (deviation or 0) > _ROUNDING_NOISE
+    }
+    scores = stocks.select(
+        "stock_sk", *(varying.get(name, F.lit(0.0)).alias(f"z_{name}") for name in FEATURES)
+    )
+    if not varying:
         return scores.withColumn("cluster", F.lit(0))
     points = scores.withColumn("features", array_to_vector(F.array(scores.columns[1:])))
     model = KMeans(k=tiers, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)

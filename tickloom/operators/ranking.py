@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import interpolate, percentile_of_sorted
-from tickloom.operators.skew import quantile_cuts, shuffle_partitions, with_range
+from tickloom.operators.skew import most_pieces, quantile_cuts, with_range
 from tickloom.sources.scratch import materialize
 
 
@@ -122,7 +122,7 @@ def _with_cell(
     """
     common = [cut for cut, times in Counter(cuts).items() if times > 1]
     is_large_tie = F.col(value).isNull() | F.col(value).cast("double").isin(common)
-    salt = F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salt = F.pmod(F.hash(*spread_by), F.lit(most_pieces(rows.sparkSession)))
     cell = F.struct(
         F.struct(*keys).alias("group"),
         F.col("_range").alias("range"),

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 PIECE_ROWS_SETTING = "spark.tickloom.minRowsPerPiece"
 DEFAULT_PIECE_ROWS = 20_000
 
-_BUCKETS_PER_PARTITION = 32
+# Pieces reach tasks by hash, so there must be several per task for the load to even out.
+_PIECES_PER_PARTITION = 4
+_BUCKETS_PER_PIECE = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """Into how many pieces a key is cut if it holds all the rows."""
+    return shuffle_partitions(spark) * _PIECES_PER_PARTITION
+
+
 def piece_rows(spark: SparkSession) -> int:
     """The size up to which a group is left undivided."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
@@ -30,12 +37,12 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Rows are counted per hash bucket of the key. That takes one pass over the key columns and
     returns a fixed number of counts, however many keys there are. A bucket is crowded if it
-    would fill more than half a task.
+    holds more than one piece's share of the rows.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(most_pieces(spark) * _BUCKETS_PER_PIECE)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
-    piece = max(sum(counts.values()) / (2 * partitions), piece_rows(rows.sparkSession))
+    piece = max(sum(counts.values()) / most_pieces(spark), piece_rows(spark))
     crowded = {number: math.ceil(size / piece) for number, size in counts.items() if size > piece}
     if not crowded:
         return None
@@ -44,12 +51,12 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float] | None]:
-    """Per numeric column, the values that cut it into one range of equal size per task.
+    """Per numeric column, the values that cut it into ranges of about equal size.
 
     A value that fills more than a range appears several times. The entries are None if the rows
     are too few to be worth dividing. The cuts only balance work; no result depends on them.
     """
-    ranges = max(shuffle_partitions(rows.sparkSession), 2)
+    ranges = most_pieces(rows.sparkSession)
     shares = F.expr(f"array({', '.join(f'{step / ranges}d' for step in range(1, ranges))})")
     accuracy = max(10 * ranges, 1_000)
     count, *cuts = rows.agg(

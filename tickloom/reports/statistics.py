@@ -3,7 +3,7 @@
 They are a snapshot: loads leave them alone until a refresh is asked for.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,16 @@ def refresh_hours(stats: Table, bars: Table, companies: DataFrame, changed: Data
     stats.write(company_hours(affected, companies).unionByName(kept), dates)
 
 
+def refresh_since(warehouse: Warehouse, since: datetime) -> None:
+    """Recompute only the company-hours that hold a bar written at or after an instant.
+
+    This equals a complete refresh if the last one was no earlier and no company has changed.
+    """
+    changed = warehouse.prices.read().where(F.col("inserted_at") >= since)
+    stats = warehouse.table(HOURLY_STATS)
+    refresh_hours(stats, warehouse.prices, warehouse.companies.read(), changed)
+
+
 def hourly_price_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -123,13 +133,12 @@ def refresh_stats_incrementally(
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     stats = warehouse.table(HOURLY_STATS)
     bars, companies = warehouse.prices.read(), warehouse.companies.read()
-    utc_day = F.floor(F.unix_seconds(F.max("inserted_at")) / DAY_SECONDS)
-    newest_day = bars.agg(utc_day).first()[0] or 0
-    is_new = F.col("inserted_at") >= F.timestamp_seconds(F.lit(newest_day * DAY_SECONDS))
+    last_written = bars.agg(F.unix_seconds(F.max("inserted_at"))).first()[0] or 0
+    load_start = datetime.fromtimestamp(last_written - last_written % DAY_SECONDS, timezone.utc)
 
-    stats.write(company_hours(bars.where(~is_new), companies))
+    stats.write(company_hours(bars.where(F.col("inserted_at") < load_start), companies))
     before = stats.read().selectExpr(*HOUR_KEY, "bars AS old_bars")
-    refresh_hours(stats, warehouse.prices, companies, bars.where(is_new))
+    refresh_since(warehouse, load_start)
 
     action = """CASE WHEN old_bars IS NULL THEN 'insert'
                      WHEN old_bars = bars THEN 'keep' ELSE 'update' END AS action"""

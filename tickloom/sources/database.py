@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.sources.scratch import scratch_dir
 
@@ -68,27 +68,36 @@ class Database:
         folder = scratch_dir(spark, "database").removeprefix("file:")
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
-    def create_table(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
-        """Create a table with the keys as its primary key, unless it exists."""
-        if not self._has_table(table):
-            self._create(table, columns, keys)
+    def prepare_table(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
+        """Create the table with the keys as its primary key, or add the columns that it lacks."""
+        existing = self._column_names(table)
+        if existing:
+            for column in columns:
+                if column.name.lower() not in existing:
+                    definition = f"{_identifier(column.name)} {self._type_of(column)}"
+                    self._execute(f"ALTER TABLE {self._qualified(table)} ADD {definition}")
+            return
+        parts = [
+            f"{_identifier(c.name)} {self._type_of(c)}{' NOT NULL' if c.name in keys else ''}"
+            for c in columns
+        ]
+        parts.append(f"PRIMARY KEY ({', '.join(map(_identifier, keys))})")
+        self._execute(f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})")
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Insert the rows with new keys and overwrite the others, all or none of them.
 
         ``rows`` must hold each key once.
         """
-        with self._staging_table(rows.schema) as staging:
-            writer = rows.write.option("batchsize", 10_000)
-            writer.option("numPartitions", self.connections).jdbc(
-                self.url, staging, "append", self.properties
-            )
+        with self._staging_table() as staging:
+            writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
+            writer.jdbc(self.url, staging, properties=self.properties)
             if self._row_count(staging) == rows.count():
                 self._merge(staging, table, rows.columns, keys)
                 return
             # A task that was lost after it had committed has written its rows twice.
-            with self._staging_table(rows.schema) as distinct:
-                self._execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
+            with self._staging_table() as distinct:
+                self._copy_distinct(staging, distinct, rows.schema)
                 self._merge(distinct, table, rows.columns, keys)
 
     def read(self, table: str, columns: StructType, spread_by: str) -> DataFrame:
@@ -102,36 +111,38 @@ class Database:
         return rows.to(columns.toNullable())
 
     def _merge(self, source: str, table: str, columns: Sequence[str], keys: Sequence[str]) -> None:
-        names = [_identifier(name) for name in columns]
-        same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(_identifier, keys))
-        values = [_identifier(name) for name in columns if name not in keys]
+        pairs = {name: f"{_identifier(name)} = s.{_in_quotes(name)}" for name in columns}
         self._execute(
-            f"MERGE INTO {self._qualified(table)} t USING {source} s ON ({same_key}) "
-            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{n} = s.{n}' for n in values)} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) "
-            f"VALUES ({', '.join(f's.{n}' for n in names)})"
+            f"MERGE INTO {self._qualified(table)} t USING {source} s "
+            f"ON ({' AND '.join(f't.{pairs[key]}' for key in keys)}) "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(pairs[n] for n in columns if n not in keys)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_identifier, columns))}) "
+            f"VALUES ({', '.join(f's.{_in_quotes(name)}' for name in columns)})"
         )
 
+    def _copy_distinct(self, source: str, target: str, columns: StructType) -> None:
+        types = {_in_quotes(column.name): self._type_of(column) for column in columns}
+        definitions = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        values = ", ".join(f"CAST({name} AS {kind})" for name, kind in types.items())
+        self._execute(f"CREATE TABLE {target} ({definitions})")
+        self._execute(f"INSERT INTO {target} SELECT DISTINCT {values} FROM {source}")
+
     @contextmanager
-    def _staging_table(self, columns: StructType) -> Iterator[str]:
+    def _staging_table(self) -> Iterator[str]:
+        """An unused table name. The table is dropped afterwards if it came to be created."""
         table = f"staging_{uuid.uuid4().hex[:16]}"
-        self._create(table, columns, keys=())
         try:
             yield self._qualified(table)
         finally:
-            self._execute(f"DROP TABLE {self._qualified(table)}")
-
-    def _create(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
-        parts = []
-        for column in columns:
-            kind = column.dataType.simpleString()
-            required = " NOT NULL" if column.name in keys else ""
-            parts.append(f"{_identifier(column.name)} {self.column_types.get(kind, kind)}{required}")
-        if keys:
-            parts.append(f"PRIMARY KEY ({', '.join(map(_identifier, keys))})")
-        self._execute(f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})")
+            if self._column_names(table):
+                self._execute(f"DROP TABLE {self._qualified(table)}")
 
-    def _has_table(self, table: str) -> bool:
+    def _type_of(self, column: StructField) -> str:
+        kind = column.dataType.simpleString()
+        return self.column_types.get(kind, kind)
+
+    def _column_names(self, table: str) -> set[str]:
+        """The table's columns in lower case; none if there is no such table."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
@@ -140,7 +151,8 @@ class Database:
                 return fold(name) if _PLAIN_NAME.fullmatch(name) else name
 
             schema = stored(self.schema) if self.schema else connection.getSchema()
-            return catalog.getTables(None, schema, stored(table), None).next()
+            found = catalog.getColumns(None, schema, stored(table), None)
+            return {found.getString("COLUMN_NAME").lower() for _ in iter(found.next, False)}
 
     def _row_count(self, qualified_table: str) -> int:
         with self._connection() as connection:
@@ -172,4 +184,9 @@ class Database:
 
 def _identifier(name: str) -> str:
     """Plain names stay bare, so that they match in any letter case; all others are quoted."""
-    return name if _PLAIN_NAME.fullmatch(name) else '"' + name.replace('"', '""') + '"'
+    return name if _PLAIN_NAME.fullmatch(name) else _in_quotes(name)
+
+
+def _in_quotes(name: str) -> str:
+    """The name exactly as spelled, which is how Spark names the columns of a table it creates."""
+    return '"' + name.replace('"', '""') + '"'

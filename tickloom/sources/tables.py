@@ -188,10 +188,11 @@ class Table:
         return f"{_SNAPSHOT}={last + 1:08d}"
 
     def _folders_in(self, name: str) -> list[str]:
-        if self.spec.partition_by is None:
+        """A snapshot's date folders, or the snapshot's own folder if it holds its files itself."""
+        entries = files.list_names(self.spark, f"{self.path}/{name}")
+        if any(entry.endswith(".parquet") for entry in entries):
             return [name]
-        found = files.list_names(self.spark, f"{self.path}/{name}", f"{self.spec.partition_by}=")
-        return [f"{name}/{folder}" for folder in found]
+        return [f"{name}/{entry}" for entry in entries if "=" in entry]
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import quoted
 from tickloom.functions.numbers import AMOUNT_TYPE, PRICE_TYPE
+from tickloom.sources import files
 from tickloom.sources.scratch import scratch_dir
 from tickloom.sources.tables import Table, TableSpec
 
@@ -111,3 +112,8 @@ class Warehouse:
             for table in (self.companies, self.prices, self.cashflow)
         )
         return companies.union(prices).union(cashflow)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table under the root uses any more."""
+        tables = (self.table(TableSpec(name)) for name in files.list_names(self.spark, self.root))
+        return [folder for table in tables for folder in table.superseded_folders()]
