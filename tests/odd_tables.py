@@ -23,6 +23,7 @@ QUARTERS = ["2023-03-31", "2023-06-30", "2023-12-31", "2024-02-29"]
 QUARTERS += ["2023-02-30", "TTM", "2023-3-31", "2023-03-31 ", "2023-03-31T00:00", ""]
 LINE_ITEMS = ["Free Cash Flow", "FREE CASH FLOW", "Net Income", "Interest Paid", "Inserted At"]
 LINE_ITEMS += ["Fiscal Date", "Gain/Loss On `Equip`.", "It's 5%", "Ingest Seq", "Origin", "Amount"]
+LINE_ITEMS += ["Kar Payı", "KAR PAYI", ""]
 STORED_METRICS = [
     "operating_cash_flow",
     "capital_expenditure",

@@ -15,17 +15,19 @@ from tickloom.sources.warehouse import CASHFLOW_RESERVED_COLUMNS, COMPANY_ATTRIB
 def merge_profiles(data_dir: str, stored: list[dict], run_time) -> dict[str, dict]:
     """The companies by symbol after the load. New ones have no ``stock_sk``."""
     companies = {row["stock_symbol"]: dict(row) for row in stored}
-    for profile in sorted(input_table(data_dir, PROFILES).to_pylist(), key=itemgetter("ingest_seq")):
+    profiles = input_table(data_dir, PROFILES).to_pylist()
+    for profile in sorted(profiles, key=itemgetter("ingest_seq")):
         if symbol := (profile["stock_symbol"] or "").lower():
             info = dict(profile["info"] or [])
             info["company_name"] = info.get("shortName")
             row = companies.setdefault(symbol, {"stock_symbol": symbol})
-            row.update({name: (info.get(name) or "").lower() or None for name in COMPANY_ATTRIBUTES})
+            for name in COMPANY_ATTRIBUTES:
+                row[name] = (info.get(name) or "").lower() or None
             row["inserted_at"] = run_time
     return companies
 
 
-def merge_statements(data_dir: str, stored: list[dict], keys: dict[str, int], run_time) -> list[dict]:
+def merge_statements(data_dir: str, stored: list[dict], keys: dict, run_time) -> list[dict]:
     """The cash-flow rows after the load. New ones have no ``cash_flow_sk``."""
     metrics, quarters = set(), defaultdict(lambda: defaultdict(list))
     for line in input_table(data_dir, STATEMENTS).to_pylist():

@@ -54,11 +54,12 @@ def test_exponential_average_equals_the_recurrence(spark, tables_dir):
 
 
 @pytest.mark.parametrize("span", [2, 13, 5_000])
-def test_exponential_average_carries_across_many_blocks_and_weeks(spark, data_dir, span):
+def test_exponential_average_carries_across_many_blocks_and_days(spark, data_dir, span):
     random = Random(0)
     dense = [random.choice([None, 999_999_999_999, random.randrange(1, 99)]) for _ in range(20_000)]
     sparse = [None, None, 5, None, None, None, 9, 1, None, 4]
-    put(data_dir, PRICES, series(1, dense) + series(2, sparse, timedelta(days=6)) + series(3, [None]))
+    bars = series(1, dense) + series(2, sparse, timedelta(days=6)) + series(3, [None])
+    put(data_dir, PRICES, bars)
     assert_exponential_average(spark, data_dir, span)
 
 

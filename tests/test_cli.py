@@ -13,7 +13,7 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
-def test_a_warehouse_is_loaded_refreshed_reported_on_and_queried(spark, output_dir, tmp_path, capsys):
+def test_from_landed_feeds_to_reports_and_queries(spark, output_dir, tmp_path, capsys):
     warehouse, result = ["--warehouse", output_dir], str(tmp_path / "result")
 
     main(["load", "--landing", sample_dir("sf0.001"), "--run-time", "2024-03-16", *warehouse])

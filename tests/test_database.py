@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import STORED_AT, bar, company, frame, put, tuples
+from tests.support import STORED_AT, at, bar, company, frame, put, tuples
 from tickloom.plans.cashflow import load_statements
 from tickloom.plans.export import export_warehouse
 from tickloom.sources.database import Database
@@ -55,7 +55,21 @@ def test_rows_that_a_repeated_task_wrote_twice_count_once(spark, database, items
     assert items() == [(-1, 1), (2, 5), (3, 3)]
 
 
-def test_the_star_schema_is_exported_and_gains_new_line_items(spark, database, data_dir, output_dir):
+def test_wall_clock_times_survive_a_jvm_that_keeps_daylight_saving(spark, database):
+    times = [(at("2024-03-10 02:30:07"), 1), (at("2024-03-10 03:30:07"), 2)]
+    rows = frame(spark, "price_time timestamp_ntz, id int", times)
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.prepare_table("times", rows.schema, ["price_time"])
+        database.upsert(rows, "times", ["price_time"])
+        assert sorted(tuples(database.read("times", rows.schema, "id"))) == times
+    finally:
+        zones.setDefault(usual)
+
+
+def test_an_exported_star_schema_gains_new_line_items(spark, database, data_dir, output_dir):
     put(data_dir, COMPANIES, [company(1, "aaa", city="øslo")])
     put(data_dir, CASHFLOW, [(5, 1, "aaa", date(2024, 3, 31), STORED_AT)])
     put(data_dir, PRICES, [bar(1, "09:30", 1), bar(1, "09:35", 2, inserted_at=TRIAL_RUN_TIME)])

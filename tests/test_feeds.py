@@ -22,7 +22,8 @@ def test_a_feed_without_a_declared_column_is_refused(spark, data_dir):
 
 def test_the_day_of_bars_can_be_chosen(spark, data_dir):
     put(data_dir, WATCHLIST, [("aaa",)])
-    put(data_dir, LONG_PRICES, [delivery(1, "AAA", "23:59:59.700"), delivery(2, "AAA", "2024-01-03")])
+    landed = [delivery(1, "AAA", "23:59:59.700"), delivery(2, "AAA", "2024-01-03")]
+    put(data_dir, LONG_PRICES, landed)
     chosen = feeds.source_price_bars(spark, data_dir, date(2024, 1, 2))
     assert tuples(chosen, "ingest_seq") == [(1,)]
 
@@ -90,7 +91,8 @@ def test_column_names_are_normalized_unless_they_collide(spark):
 
 
 def test_values_are_cleaned_by_type(spark):
-    rows = frame(spark, "x double, name string, code string", [(math.nan, " Ab", "Z"), (1.0, "", "")])
+    values = [(math.nan, " Ab", "Z"), (1.0, "", "")]
+    rows = frame(spark, "x double, name string, code string", values)
     cleaned = cleaning.lowercase_strings(cleaning.nan_to_null(rows), exclude=["code"])
     assert tuples(cleaned) == [(None, " ab", "Z"), (1.0, None, "")]
 

@@ -38,7 +38,7 @@ def test_an_hour_skipped_by_daylight_saving_stays_on_the_wall_clock(spark):
         clock.format_timestamp(hour),
         clock.parse_hour(clock.format_timestamp(hour)).alias("parsed"),
         clock.subtract_hours(hour, 3),
-        clock.period_start(clock.period_number("x", clock.WEEK_SECONDS), clock.WEEK_SECONDS),
+        clock.period_start(clock.period_number("x", clock.DAY_SECONDS), clock.DAY_SECONDS),
     )
     assert tuples(result) == [
         (
@@ -46,7 +46,7 @@ def test_an_hour_skipped_by_daylight_saving_stays_on_the_wall_clock(spark):
             "2024-03-10 02:00",
             at("2024-03-10 02:00"),
             at("2024-03-09 23:00"),
-            at("2024-03-04 00:00"),
+            at("2024-03-10 00:00"),
         )
     ]
 

@@ -73,7 +73,8 @@ def test_company_merge_equals_a_row_by_row_merge(spark, tables_dir):
 
 def test_cashflow_merge_equals_a_row_by_row_merge(spark, tables_dir, output_dir):
     stored = input_table(tables_dir, CASHFLOW).to_pylist()
-    keys = {r["stock_symbol"]: r["stock_sk"] for r in input_table(tables_dir, COMPANIES).to_pylist()}
+    companies = input_table(tables_dir, COMPANIES).to_pylist()
+    keys = {row["stock_symbol"]: row["stock_sk"] for row in companies}
 
     cells = records(plans.upsert_cashflow(spark, tables_dir, output_dir))
 
@@ -137,6 +138,14 @@ def test_a_load_takes_a_list_of_symbols_and_checks_all_feeds_first(spark, data_d
     assert tuples(warehouse.prices.read(), "stock_sk") == [(1,)]
 
 
+def test_new_keys_adopt_no_orphans_whichever_facts_exist(spark, data_dir):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, PROFILES, [(1, "BBB", {})])
+    assert max(tuples(plans.upsert_company(spark, data_dir), "stock_sk")) == (2,)
+    put(data_dir, PRICES, [bar(2, "09:30")])
+    assert max(tuples(plans.upsert_company(spark, data_dir), "stock_sk")) == (3,)
+
+
 def test_a_symbol_of_several_companies_fails_the_cashflow_merge(spark, data_dir):
     put(data_dir, COMPANIES, [company(1, "aaa"), company(2, "aaa")])
     put(data_dir, CASHFLOW, [])
@@ -151,8 +160,13 @@ def test_a_table_of_quarters_is_cleaned_and_merged(spark, data_dir, output_dir):
     put(data_dir, CASHFLOW, stored, "net_income decimal(24,2), TAXES decimal(24,2)")
     export = frame(
         spark,
-        "line int, `Stock Symbol` string, FISCAL_DATE string, `Net Income` double, Cash_Flow_Sk int",
-        [(1, "AAA", "2024-03-31", 7.0, 0), (2, "AAA", "3/31/2024", 8.0, 0), (3, "AAA", None, 9.0, 0)],
+        "line int, `Stock Symbol` string, FISCAL_DATE string, "
+        "`Net Income` double, Cash_Flow_Sk int",
+        [
+            (1, "AAA", "2024-03-31", 7.0, 0),
+            (2, "AAA", "3/31/2024", 8.0, 0),
+            (3, "AAA", None, 9.0, 0),
+        ],
     )
     warehouse = Warehouse(spark, output_dir, data_dir)
 
@@ -164,15 +178,15 @@ def test_a_table_of_quarters_is_cleaned_and_merged(spark, data_dir, output_dir):
 def test_a_price_merge_rewrites_only_the_dates_it_touches(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     warehouse.companies.write(frame(spark, COMPANIES.schema, [company(1, "aaa")]))
-    warehouse.prices.write(frame(spark, PRICES.schema, [bar(1, "09:30", 1), bar(1, "2024-01-03", 2)]))
+    stored = [bar(1, "09:30", 1), bar(1, "2024-01-03", 2)]
+    warehouse.prices.write(frame(spark, PRICES.schema, stored))
     late = frame(spark, LONG_PRICES.schema, [delivery(1, "AAA", "23:59:59.700")])
+    before = warehouse.prices.current().folders
 
     load_bars(warehouse, [late], TRIAL_RUN_TIME)
 
-    assert warehouse.prices.current().folders == [
-        "snapshot=00000001/price_date=2024-01-02",
-        "snapshot=00000002/price_date=2024-01-03",
-    ]
+    kept = [folder for folder in warehouse.prices.current().folders if folder in before]
+    assert kept == ["snapshot=00000001/price_date=2024-01-02"]
     assert sorted(tuples(warehouse.prices.read(), "price_time", "open_price", "inserted_at")) == [
         (at("09:30"), 1, STORED_AT),
         (at("2024-01-03"), None, TRIAL_RUN_TIME),
@@ -202,7 +216,7 @@ def test_catching_up_skips_finished_loads_and_never_undoes_a_newer_one(spark, da
 def test_a_copy_that_loses_rows_is_not_published(spark, data_dir, output_dir, monkeypatch):
     put(data_dir, PRICES, [bar(1, "09:30", 1), bar(2, "09:30", 2)])
     stage = Table.stage
-    monkeypatch.setattr(Table, "stage", lambda table, rows: stage(table, rows.where("stock_sk = 1")))
+    monkeypatch.setattr(Table, "stage", lambda table, rows: stage(table, rows.limit(1)))
 
     with pytest.raises(ReconciliationError, match="2024-01-02"):
         plans.partition_price_history(spark, data_dir, output_dir)
@@ -210,7 +224,7 @@ def test_a_copy_that_loses_rows_is_not_published(spark, data_dir, output_dir, mo
     assert Warehouse(spark, output_dir).prices.current() is None
 
 
-def test_twins_are_folded_in_every_table_even_after_a_stop(spark, data_dir, output_dir, monkeypatch):
+def test_twins_are_folded_everywhere_even_after_a_stop(spark, data_dir, output_dir, monkeypatch):
     put(data_dir, COMPANIES, [company(1, "aaa"), company(2, " AAA"), company(3, "bbb")])
     newer = bar(2, "09:30", 2, volume=20, inserted_at=TRIAL_RUN_TIME)
     put(data_dir, PRICES, [bar(1, "09:30", 1), newer, bar(3, "2024-01-05", 3)])

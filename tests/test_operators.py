@@ -13,7 +13,7 @@ from tickloom.operators.graph import connected_components
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import assign_surrogate_keys, latest_per_key, upsert
 from tickloom.operators.ranking import Order, exact_percentiles, with_ranks
-from tickloom.operators.series import look_back_bars, look_back_seconds, with_previous
+from tickloom.operators.series import crowded_days, look_back, look_back_seconds, with_previous
 
 UNMERGED_TASKS = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}
 
@@ -34,7 +34,7 @@ def lopsided(spark):
 
 
 def largest_task_share(rows) -> float:
-    sizes = Counter(row["task"] for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    sizes = Counter(tuples(rows.withColumn("task", F.spark_partition_id()), "task"))
     return max(sizes.values()) / sizes.total()
 
 
@@ -56,8 +56,9 @@ def test_lookup_join_broadcasts_only_what_fits_and_else_spreads_a_hot_key(spark,
 
 def test_ranks_equal_the_window_function(lopsided, either_size):
     orders = {"down": Order("value", F.desc_nulls_first), "up": Order("value", F.asc_nulls_last)}
+    group = Window.partitionBy("key")
     expected = {
-        name: F.rank().over(Window.partitionBy("key").orderBy(order.direction("value"))).cast("long")
+        name: F.rank().over(group.orderBy(order.direction("value"))).cast("long")
         for name, order in orders.items()
     }
     ranked = with_ranks(lopsided, ["key"], orders, ["id"])
@@ -96,7 +97,7 @@ def test_previous_row_equals_lag(lopsided, either_size):
 
 @pytest.fixture
 def uneven_bars(spark):
-    """Bursts of bars between weeks that hold one bar or none."""
+    """Bursts of bars between days that hold one bar or none."""
     random = Random(0)
     rows = []
     for key in (1, 2):
@@ -107,30 +108,33 @@ def uneven_bars(spark):
     return frame(spark, "stock_sk bigint, price_time timestamp_ntz, value bigint", rows)
 
 
-def test_row_windows_reach_across_segments(uneven_bars):
-    def total(window):
-        return {"total": F.sum("value").over(window.rowsBetween(-12, 0))}
+def add_total_of_13(rows, window):
+    return rows.withColumn("total", F.sum("value").over(window.rowsBetween(-12, 0)))
 
-    whole = Window.partitionBy("stock_sk").orderBy("price_time")
-    expected = uneven_bars.withColumns(total(whole)).orderBy("stock_sk", "price_time")
-    assert tuples(look_back_bars(uneven_bars, 12, total, sort=True)) == tuples(expected)
+
+def totals_of_13(bars, sort=False):
+    days = crowded_days(bars)
+    return look_back(bars, ["stock_sk"], "price_time", days, 12, add_total_of_13, sort)
+
+
+def test_row_windows_reach_across_segments(uneven_bars, either_size):
+    expected = add_total_of_13(uneven_bars, Window.partitionBy("stock_sk").orderBy("price_time"))
+    assert tuples(totals_of_13(uneven_bars, sort=True)) == sorted(tuples(expected))
 
 
 @pytest.mark.parametrize("seconds", [3_600, 2_000_000])
 def test_clock_windows_reach_across_segments(uneven_bars, seconds):
-    def total(window):
-        return {"total": F.sum("value").over(window.rangeBetween(-seconds, 0))}
+    def add_total(rows, window):
+        return rows.withColumn("total", F.sum("value").over(window.rangeBetween(-seconds, 0)))
 
     elapsed = F.expr("bigint(price_time - TIMESTAMP_NTZ '2024-01-01')")
-    expected = uneven_bars.withColumns(total(Window.partitionBy("stock_sk").orderBy(elapsed)))
-    assert_same_rows(look_back_seconds(uneven_bars, seconds, total), expected.toArrow())
+    expected = add_total(uneven_bars, Window.partitionBy("stock_sk").orderBy(elapsed))
+    assert_same_rows(look_back_seconds(uneven_bars, seconds, add_total), expected.toArrow())
 
 
 def test_one_stocks_history_is_spread_over_tasks(spark, uneven_bars):
     with settings(spark, UNMERGED_TASKS):
-        one_stock = uneven_bars.where("stock_sk = 1")
-        lagged = look_back_bars(one_stock, 1, lambda w: {"before": F.lag("value").over(w)})
-        assert largest_task_share(lagged) < 0.3
+        assert largest_task_share(totals_of_13(uneven_bars.where("stock_sk = 1"))) < 0.3
 
 
 def test_the_latest_row_is_kept_whole(spark):
@@ -142,7 +146,8 @@ def test_surrogate_keys_are_consecutive_whatever_the_partitioning(spark):
     rows, used = spark.range(500), frame(spark, "sk bigint", [(41,), (None,)])
     numbered = sorted(tuples(assign_surrogate_keys(rows, ["id"], "sk", used)))
     assert sorted(key for _, key in numbered) == list(range(42, 542))
-    assert sorted(tuples(assign_surrogate_keys(rows.repartition(3), ["id"], "sk", used))) == numbered
+    again = assign_surrogate_keys(rows.repartition(3), ["id"], "sk", used)
+    assert sorted(tuples(again)) == numbered
 
 
 def test_upsert_overwrites_with_null_keeps_other_columns_and_adds_new_ones(spark, either_size):
@@ -151,7 +156,9 @@ def test_upsert_overwrites_with_null_keeps_other_columns_and_adds_new_ones(spark
         "sk bigint, key string, a int, born int",
         [(1, "x", 1, 1), (2, "y", 2, 1), (3, None, 3, 1)],
     )
-    changes = frame(spark, "key string, a int, b int, born int", [("x", None, 7, 2), ("z", 9, 8, 2)])
+    changes = frame(
+        spark, "key string, a int, b int, born int", [("x", None, 7, 2), ("z", 9, 8, 2)]
+    )
     assert sorted(tuples(upsert(stored, changes, ["key"], ["a", "b"], "sk"))) == [
         (1, "x", None, 1, 7),
         (2, "y", 2, 1, None),

@@ -21,7 +21,8 @@ from tickloom.sources.landing import LONG_PRICES
 from tickloom.sources.warehouse import COMPANIES, PRICES, TRIAL_RUN_TIME, Warehouse
 
 OPENS = {
-    1: {"09:30": 10, "09:35": 20, "09:40": 30, "09:45": 40, "09:50": None, "12:00": 40, "12:05": 60},
+    1: {"09:30": 10, "09:35": 20, "09:40": 30, "09:45": 40, "09:50": None}
+    | {"12:00": 40, "12:05": 60},
     2: {"10:00": 50, "12:00": 20},
     3: {"10:00": 5, "10:05": 15},
     9: {"13:00": 999},  # No company has this key, so the latest hour is 12:00.
@@ -80,7 +81,8 @@ def test_statistics_ignore_a_load_until_they_are_refreshed(spark, market, output
     load_bars(warehouse, [landed], TRIAL_RUN_TIME)
 
     def ranked_hours():
-        return {hour for (hour,) in tuples(reports.top_performers_report(spark, output_dir), "price_hour")}
+        ranking = reports.top_performers_report(spark, output_dir)
+        return {hour for (hour,) in tuples(ranking, "price_hour")}
 
     assert reports.moving_average_report(spark, output_dir).count() == 13
     assert ranked_hours() == {"2024-01-02 10:00", "2024-01-02 12:00"}

@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import WEEK_SECONDS, period_number
+from tickloom.functions.clock import clock_seconds
 from tickloom.functions.numbers import price_ratio
-from tickloom.operators.series import look_back_bars, look_back_seconds
-from tickloom.reports.moving_average import WINDOW_BARS, with_moving_average
+from tickloom.operators.series import crowded_days, look_back, look_back_seconds, with_previous
+from tickloom.reports.moving_average import WINDOW_BARS, add_moving_average
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
-from tickloom.sources.warehouse import BAR_KEY, PRICES
+from tickloom.sources.warehouse import BAR_KEY, DAY_KEY, PRICES
 
 # A double holds e^500 times any price with room to spare, and e^-746 is zero in it.
 _SAFE_EXPONENT = 500
@@ -26,16 +26,19 @@ def moving_average_by_clock(spark: SparkSession, data_dir: str, minutes: int = 6
     """
     seconds = minutes * 60
 
-    def totals(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rangeBetween(Window.unboundedPreceding, 0)
-        too_old = window.rangeBetween(Window.unboundedPreceding, -seconds - 1)
-        return {
-            name: total.over(so_far) - F.coalesce(total.over(too_old), F.lit(0))
-            for name, total in (("opens", F.count("open_price")), ("sum", F.sum("open_price")))
-        }
+    def add_totals(bars: DataFrame, in_time: WindowSpec) -> DataFrame:
+        so_far = in_time.rangeBetween(Window.unboundedPreceding, 0)
+        too_old = in_time.rangeBetween(Window.unboundedPreceding, -seconds - 1)
+        totals = {"opens": F.count("open_price"), "open_sum": F.sum("open_price")}
+        return bars.withColumns(
+            {
+                name: total.over(so_far) - F.zeroifnull(total.over(too_old))
+                for name, total in totals.items()
+            }
+        )
 
-    return look_back_seconds(_opens(spark, data_dir), seconds, totals).select(
-        *BAR_KEY, "opens", price_ratio("sum", "opens").alias(f"mvg_avg_{minutes}min")
+    return look_back_seconds(_opens(spark, data_dir), seconds, add_totals).select(
+        *BAR_KEY, "opens", price_ratio("open_sum", "opens").alias(f"mvg_avg_{minutes}min")
     )
 
 
@@ -45,14 +48,32 @@ def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     Bars without an open, or exactly on the average, have no side and are passed over.
     """
     excess = F.expr("open_price * int(window_opens) - window_sum")
-    sided = materialize(
-        with_moving_average(_opens(spark, data_dir))
-        .withColumn("direction", F.when(excess > 0, "up").when(excess < 0, "down"))
-        .dropna(subset="direction")
-        .select(*BAR_KEY, "open_price", "mvg_avg_1hr", "direction")
+
+    def keep_possible_crossings(bars: DataFrame, in_time: WindowSpec) -> DataFrame:
+        # A segment's first rows may be lent ones, whose averages are incomplete. Leaving out their
+        # sides keeps a few bars too many; the comparison across segments below removes those.
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+        trusted_side = F.when(F.col("place") >= WINDOW_BARS, F.col("direction"))
+        return (
+            add_moving_average(bars.withColumn("place", F.row_number().over(in_time)), in_time)
+            .withColumn("direction", F.when(excess > 0, "up").when(excess < 0, "down"))
+            .withColumn("side_before", F.last(trusted_side, ignorenulls=True).over(earlier))
+            .where("direction IS NOT NULL AND direction IS DISTINCT FROM side_before")
+        )
+
+    opens = _opens(spark, data_dir)
+    shown = [*opens.columns, "mvg_avg_1hr", "direction"]
+    possible = look_back(
+        opens,
+        keys=["stock_sk"],
+        order="price_time",
+        segment=crowded_days(opens),
+        preceding=WINDOW_BARS - 1,
+        compute=keep_possible_crossings,
     )
-    compared = look_back_bars(sided, 1, lambda w: {"side_before": F.lag("direction").over(w)})
-    return compared.where("direction != side_before").drop("side_before")
+    timed = materialize(possible.select(shown)).withColumn("second", clock_seconds("price_time"))
+    compared = with_previous(timed, ["stock_sk"], "second", ["direction"])
+    return compared.where("direction != previous.direction").select(shown)
 
 
 def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFrame:
@@ -68,23 +89,23 @@ def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFr
     decay = f"{1 - weight!r}d"
     block_opens = int(_SAFE_EXPONENT / -math.log(1 - weight))
     memory = math.ceil(_VANISHING_EXPONENT / -math.log(1 - weight))
-    block_key = ["stock_sk", "week", "block"]
 
-    def running(*keys: str, order: list[str]) -> WindowSpec:
+    def running(keys: list[str], *order: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    in_week = running("stock_sk", "week", order=["price_time"])
-    in_block = running(*block_key, order=["price_time"])
-    undecayed = F.sum(F.expr(f"double(open_price) / pow({decay}, step)")).over(in_block)
+    # A block is a day, or part of one if dividing by the decay of all its opens would overflow.
+    block_key = [*DAY_KEY, "block"]
+    undecayed = F.sum(F.expr(f"double(open_price) / pow({decay}, step)"))
     steps = (
-        bars.withColumn("week", period_number("price_time", WEEK_SECONDS))
-        .withColumn("week_opens", F.count("open_price").over(in_week))
-        .withColumn("block", F.expr(f"greatest(week_opens - 1, 0) div {block_opens}"))
-        .withColumn("step", F.expr(f"week_opens - block * {block_opens}"))
-        .withColumn("own", F.zeroifnull(undecayed) * F.expr(f"pow({decay}, step)") * weight)
+        bars.withColumn("price_date", F.to_date("price_time"))
+        .withColumn("day_opens", F.count("open_price").over(running([*DAY_KEY], "price_time")))
+        .withColumn("block", F.expr(f"greatest(day_opens - 1, 0) div {block_opens}"))
+        .withColumn("step", F.expr(f"day_opens - block * {block_opens}"))
+        .withColumn("undecayed", F.zeroifnull(undecayed.over(running(block_key, "price_time"))))
+        .withColumn("own", F.expr(f"undecayed * pow({decay}, step)") * weight)
     )
 
-    in_stock = running("stock_sk", order=["week", "block"])
+    in_stock = running(["stock_sk"], "price_date", "block")
     # Blocks further back than this frame would be multiplied by exactly zero.
     remembered = (
         Window.partitionBy("stock_sk")
@@ -96,7 +117,8 @@ def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFr
         earlier,
         double(first_open) * pow({decay}, opens_before),
         (total, other) -> total + other.own * pow({decay}, opens_before - other.opens_through))"""
-    blocks = (
+    start = F.expr(f"struct(block, struct({carried} AS carried, opens_before))")
+    days = (
         steps.groupBy(block_key)
         .agg(
             F.max("step").alias("opens"),
@@ -106,10 +128,12 @@ def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFr
         .withColumn("opens_before", F.sum("opens").over(in_stock) - F.col("opens"))
         .withColumn("first_open", F.first("first_open", ignorenulls=True).over(in_stock))
         .withColumn("earlier", F.collect_list(contribution).over(remembered))
-        .selectExpr(*block_key, f"{carried} AS carried", "opens_before > 0 AS has_history")
+        .groupBy(*DAY_KEY)
+        .agg(F.map_from_entries(F.collect_list(start)).alias("starts"))
     )
-    ema = F.expr(f"if(step > 0 OR has_history, carried * pow({decay}, step) + own, NULL)")
-    return steps.join(blocks, block_key).select(*bars.columns, ema.alias("ema"))
+    ema = f"""if(starts[block].opens_before + step > 0,
+                 starts[block].carried * pow({decay}, step) + own, NULL) AS ema"""
+    return steps.join(days, list(DAY_KEY)).selectExpr(*bars.columns, ema)
 
 
 def exponential_moving_average(

@@ -84,6 +84,10 @@ def daily_sector_sketches(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
 def weekly_bands(sketches: DataFrame) -> DataFrame:
     """Per sector and week from Monday, the bands of the open, from the daily sketches alone."""
+    bands = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        for name, percent in BANDS.items()
+    }
     return (
         sketches.groupBy("sector", F.trunc("price_date", "week").alias("week_start"))
         .agg(
@@ -91,9 +95,7 @@ def weekly_bands(sketches: DataFrame) -> DataFrame:
             F.count("*").alias("days"),
             F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
         )
-        .withColumns(
-            {n: F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for n, p in BANDS.items()}
-        )
+        .withColumns(bands)
         .drop("sketch")
     )
 

@@ -61,7 +61,7 @@ def sector_cashflow_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_with_latest_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar with the cash flow of its stock's last fiscal quarter that ended before its date."""
+    """Every bar with the cash flow of its stock's last quarter that ended before its date."""
     bars = read_table(spark, data_dir, PRICES)
     quarters = latest_per_key(_keyed_quarters(spark, data_dir), QUARTER_KEY, ["cash_flow_sk"])
     joined = join_latest_before(

@@ -30,7 +30,7 @@ def hour_over_hour_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_performers_every_hour(
     spark: SparkSession, data_dir: str, top: int = 10, hours: int = TRAILING_HOURS
 ) -> DataFrame:
-    """The three-hour ranking as it stood in every hour of history, cut to the top of either rank."""
+    """The three-hour ranking as it stood in every past hour, cut to the top of either rank."""
     entries = materialize(_traded_hours(spark, data_dir).drop("bars", "open_price_p95"))
     pools = F.array(*(subtract_hours("price_hour", -later) for later in range(hours)))
     replayed = materialize(entries.selectExpr("price_hour AS as_of_hour").distinct())

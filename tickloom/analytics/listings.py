@@ -29,7 +29,8 @@ def link_related_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("holders > 1")
     )
     links = lookup_join(contacts, shared, ["kind", "contact"], ["stock_sk"])
-    members = connected_components(links.select("stock_sk", "first_sk")).toDF("stock_sk", "group_sk")
+    roots = connected_components(links.select("stock_sk", "first_sk"))
+    members = roots.toDF("stock_sk", "group_sk")
     sizes = members.groupBy("group_sk").agg((F.count("*") + 1).alias("group_size"))
     grouped = companies.join(members, "stock_sk", "left").withColumn(
         "group_sk", F.coalesce("group_sk", "stock_sk")

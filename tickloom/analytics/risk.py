@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR_SECONDS, WEEK_SECONDS, period_number
+from tickloom.functions.clock import HOUR_SECONDS, period_number
 from tickloom.functions.numbers import log_return, price_ratio
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
-from tickloom.sources.warehouse import PRICES
+from tickloom.sources.warehouse import DAY_KEY, PRICES
 
 
 def hourly_log_returns(bars: DataFrame) -> DataFrame:
@@ -31,17 +31,16 @@ def hourly_log_returns(bars: DataFrame) -> DataFrame:
 def stock_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's bar-to-bar volatility, worst fall from a peak and total return.
 
-    Every week of a stock is summarized on its own. The summaries then supply what lies between
-    weeks: the return across each weekend, and the peak that a week starts under.
+    Every day of a stock is summarized on its own. The summaries then supply what lies between
+    days: the return across each night, and the peak that a day starts under.
     """
-    in_week = Window.partitionBy("stock_sk", "week").orderBy("price_time")
-    step = log_return("close_price", F.lag("close_price").over(in_week))
-    weeks = (
+    in_day = Window.partitionBy(*DAY_KEY).orderBy("price_time")
+    step = log_return("close_price", F.lag("close_price").over(in_day))
+    days = (
         read_table(spark, data_dir, PRICES)
         .where("close_price > 0")
-        .withColumn("week", period_number("price_time", WEEK_SECONDS))
-        .withColumns({"step": step, "peak": F.max("close_price").over(in_week)})
-        .groupBy("stock_sk", "week")
+        .withColumns({"step": step, "peak": F.max("close_price").over(in_day)})
+        .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("closes"),
             F.min_by("close_price", "price_time").alias("first_close"),
@@ -54,14 +53,15 @@ def stock_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    in_stock = Window.partitionBy("stock_sk").orderBy("week")
+    in_stock = Window.partitionBy("stock_sk").orderBy("price_date")
     earlier = in_stock.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_stock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chained = weeks.withColumns(
+    growth = price_ratio(F.last("last_close").over(whole), F.first("first_close").over(whole))
+    chained = days.withColumns(
         {
             "entry_step": log_return("first_close", F.lag("last_close").over(in_stock)),
             "share_of_old_peak": price_ratio("lowest", F.max("highest").over(earlier)),
-            "growth": price_ratio(F.last("last_close").over(whole), F.first("first_close").over(whole)),
+            "growth": growth,
             "steps": F.sum("closes").over(whole) - 1,
         }
     ).withColumn("overall_mean", F.try_divide(F.log("growth"), "steps"))

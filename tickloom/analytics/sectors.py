@@ -70,7 +70,7 @@ def top_movers_by_sector(
 
 
 def sector_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly mean and exact bands of the open at ``industry``, ``sector`` and ``market`` grain."""
+    """The hourly mean and exact bands of the open per industry, per sector and for the market."""
     group = ["price_hour", "grain", "sector", "industry"]
     companies = read_table(spark, data_dir, COMPANIES).select("stock_sk", "sector", "industry")
     hours = materialize(

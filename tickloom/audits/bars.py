@@ -1,15 +1,17 @@
 """Whether the stored bars are sound, complete and current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.analytics.bars import split_ratio
 from tickloom.feeds.prices import company_symbols
 from tickloom.functions.clock import BAR_SECONDS, HOUR_SECONDS, period_number, period_start
+from tickloom.functions.numbers import price_ratio
 from tickloom.functions.text import normalize_symbol
 from tickloom.sources.landing import WATCHLIST, read_feed
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
-from tickloom.sources.warehouse import BAR_KEY, BAR_PRICES, COMPANIES, PRICES
+from tickloom.sources.warehouse import BAR_KEY, BAR_PRICES, COMPANIES, DAY_KEY, PRICES
 
 # Each fault and its SQL condition. ``least`` and ``greatest`` skip nulls.
 BAR_FAULTS = {
@@ -37,7 +39,7 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         read_table(spark, data_dir, PRICES)
         .withColumn("slot", period_number("price_time", BAR_SECONDS))
-        .groupBy("stock_sk", "price_date")
+        .groupBy(*DAY_KEY)
         .agg(F.sort_array(F.collect_set("slot")).alias("slot"))  # A day has 288 slots.
         .withColumn("next_slot", F.expr("slice(slot, 2, size(slot))"))
     )
@@ -53,6 +55,38 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_record_audit(spark: SparkSession, data_dir: str, tolerance: float = 1.4) -> DataFrame:
+    """Every recorded split, and every day whose price moves like one, checked against each other.
+
+    ``implied_ratio`` is the previous day's last close over this day's. The ``finding`` is
+    ``confirmed`` if it is within the ``tolerance`` factor of the ``recorded_ratio``. Otherwise
+    adjusted prices and indexes would jump, and it is ``mismatch``, or ``unrecorded`` if the day
+    has no split. A stock's first day has nothing to be compared with.
+    """
+    # One row per date: the calendar bounds this window.
+    previous_close = F.lag("close").over(Window.partitionBy("stock_sk").orderBy("price_date"))
+    implied, expected = F.col("implied_ratio"), F.coalesce("recorded_ratio", F.lit(1.0))
+    disagree = (implied > expected * tolerance) | (expected > implied * tolerance)
+    finding = (
+        F.when(F.isnull("recorded_ratio"), F.when(disagree, "unrecorded"))
+        .when(disagree, "mismatch")
+        .when(~disagree, "confirmed")
+    )
+    return (
+        read_table(spark, data_dir, PRICES)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.expr("max_by(close_price, price_time) FILTER (WHERE close_price > 0)").alias("close"),
+            F.product(split_ratio()).alias("recorded_ratio"),
+        )
+        .dropna(subset="close")
+        .withColumn("implied_ratio", price_ratio(previous_close, "close"))
+        .withColumn("finding", finding)
+        .dropna(subset="finding")
+        .drop("close")
+    )
+
+
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested symbol, how far its bars are behind the latest hour of any company.
 

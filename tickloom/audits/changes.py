@@ -61,7 +61,8 @@ def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def change(name: str) -> Column:
-        return F.expr(f"struct('{name}' AS attribute, old.{name} AS old_value, {name} AS new_value)")
+        fields = f"'{name}' AS attribute, old.{name} AS old_value, {name} AS new_value"
+        return F.expr(f"struct({fields})")
 
     return (
         lookup_join(profiles, stored, ["stock_symbol"], ["ingest_seq"], "left")

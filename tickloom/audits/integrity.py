@@ -1,13 +1,13 @@
-"""Checks on keys and sums across the stored tables."""
+"""Checks on keys, sums and completeness across the stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds.prices import company_symbols
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.reshape import stack_by_name
 from tickloom.sources.tables import read_table
-from tickloom.sources.warehouse import CASHFLOW, COMPANIES, PRICES
+from tickloom.sources.warehouse import CASHFLOW, COMPANIES, PRICES, QUARTER_KEY
 
 # Each reported total of a statement, and the lines that must add up to it. Outflows are negative.
 CASHFLOW_IDENTITIES = {
@@ -72,6 +72,26 @@ def cashflow_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_fiscal_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in each stock's cash-flow history, which leave its trailing-year sums empty.
+
+    Distances are counted in calendar months and rounded to quarters, so a company that moves its
+    fiscal year by a month shows no hole.
+    """
+    # One row per fiscal date: the calendar bounds this window.
+    in_time = Window.partitionBy("stock_sk").orderBy("fiscal_date")
+    months = F.months_between(F.trunc("next_date", "month"), F.trunc("fiscal_date", "month"))
+    return (
+        read_table(spark, data_dir, CASHFLOW)
+        .select(*QUARTER_KEY)
+        .dropna()
+        .distinct()
+        .withColumn("next_date", F.lead("fiscal_date").over(in_time))
+        .withColumn("missing_quarters", F.round(months / 3).cast("bigint") - 1)
+        .where("missing_quarters > 0")
+    )
+
+
 def _tally(groups: DataFrame, **checks: tuple[str, str]) -> DataFrame:
     """A row per check, given as SQL for how many rows a group stands for and for when it fails."""
     results = [

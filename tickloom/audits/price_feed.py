@@ -1,14 +1,17 @@
-"""How the price feed behaves: how late it is, how much it repeats itself, and who floods it."""
+"""How the price feeds behave: how late they are, whether they agree, and who floods them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds.prices import LANDED_BAR_KEY, keyed_bars
+from tickloom.feeds.prices import LANDED_BAR_KEY, keyed_bars, melt_prices
+from tickloom.feeds.watchlist import only_listed
 from tickloom.functions.clock import truncate_to_hour
 from tickloom.functions.text import is_blank, normalize_symbol
+from tickloom.operators.cleaning import nan_to_null
+from tickloom.operators.merge import latest_per_key
 from tickloom.operators.ranking import exact_percentiles
 from tickloom.operators.series import with_previous
-from tickloom.sources.landing import LONG_PRICES, read_feed
+from tickloom.sources.landing import BAR_METRICS, LONG_PRICES, read_feed
 from tickloom.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 percent.
@@ -52,6 +55,39 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day that both price feeds cover, how far their last deliveries agree.
+
+    The whole load lets the long feed override the wide one, so ``conflicting`` counts the bars
+    for which that choice matters, and ``max_open_gap`` says by how much at most.
+    """
+
+    def last_deliveries(landed: DataFrame, name: str) -> DataFrame:
+        bars = nan_to_null(keyed_bars(landed)).select(
+            *LANDED_BAR_KEY, "ingest_seq", F.struct(*BAR_METRICS).alias(name)
+        )
+        return latest_per_key(bars, LANDED_BAR_KEY, ["ingest_seq"]).drop("ingest_seq")
+
+    wide = materialize(last_deliveries(melt_prices(spark, data_dir), "wide"))
+    covered = wide.selectExpr("symbol AS stock_symbol").distinct()
+    landed = only_listed(read_feed(spark, data_dir, LONG_PRICES), "ticker", covered)
+    outcomes = {
+        "agreeing": "wide = long",
+        "conflicting": "wide != long",
+        "wide_only": "long IS NULL",
+        "long_only": "wide IS NULL",
+    }
+    return (
+        wide.join(last_deliveries(landed, "long"), list(LANDED_BAR_KEY), "full")
+        .groupBy("symbol", F.to_date("price_time").alias("price_date"))
+        .agg(
+            *(F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()),
+            F.expr("max(abs(wide.open - long.open))").alias("max_open_gap"),
+        )
+        .where("agreeing + conflicting + least(wide_only, long_only) > 0")
+    )
+
+
 def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct symbols and bars per fetch date and in ``all``, in one pass."""
 

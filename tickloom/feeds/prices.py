@@ -49,8 +49,8 @@ def resolve_bars(landed: DataFrame, companies: DataFrame, *carried: Column | str
     A bar comes once for every company whose symbol equals its ticker ignoring case and outer
     spaces, and not at all if there is none. Several deliveries of one bar all stay.
     """
-    matched = lookup_join(keyed_bars(landed), company_symbols(companies), ["symbol"], ["ingest_seq"])
-    return matched.select(
+    known = company_symbols(companies)
+    return lookup_join(keyed_bars(landed), known, ["symbol"], ["ingest_seq"]).select(
         *BAR_KEY,
         *(storable_price(m).alias(f"{m}_price") for m in ("open", "high", "low", "close")),
         storable_volume("volume").alias("volume"),

@@ -12,14 +12,13 @@ from tickloom.functions.columns import ColumnOrName, as_column
 BAR_SECONDS = 300
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
-WEEK_SECONDS = 604_800
 
-# A Monday at midnight that precedes every timestamp, so integer division always rounds down.
+# A midnight that precedes every timestamp, so integer division always rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def clock_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds since a fixed Monday midnight."""
+    """Whole seconds since a fixed midnight."""
     return (as_column(time) - F.expr(_ORIGIN)).cast("bigint")
 
 
@@ -29,7 +28,7 @@ def from_clock_seconds(seconds: ColumnOrName) -> Column:
 
 
 def period_number(time: ColumnOrName, length_seconds: int) -> Column:
-    """The number of the bar, hour, day or week that holds the time; neighbours differ by one."""
+    """The number of the bar, hour or day that holds the time; neighbours differ by one."""
     return F.call_function("div", clock_seconds(time), F.lit(length_seconds))
 
 

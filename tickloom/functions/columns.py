@@ -1,4 +1,10 @@
-"""Naming columns safely. Tickers and line items become names, so any character can occur."""
+"""Naming columns safely, and lists as constants.
+
+Tickers and line items become column names, so any character can occur in one.
+"""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +20,8 @@ def quoted(name: str) -> str:
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the top-level column of exactly that name."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A list as one typed constant. ``lit`` would make a call into the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

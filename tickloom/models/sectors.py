@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import quoted
+from tickloom.functions.columns import as_column, constant_array
 from tickloom.operators.ranking import Order, with_ranks
 from tickloom.operators.reshape import column_labels
 from tickloom.sources.scratch import materialize
@@ -21,13 +21,13 @@ def cashflow_profiles(cashflow: DataFrame) -> DataFrame:
     For each metric it holds the mean as a share of operating cash flow, with large shares damped,
     and a flag for a metric that the company never reports.
     """
-    means = ", ".join(f"avg(double({quoted(metric)}))" for metric in metric_columns(cashflow))
+    means = [F.avg(as_column(metric).cast("double")) for metric in metric_columns(cashflow)]
     shares = "transform(means, mean -> coalesce(tanh(try_divide(mean, scale)), 0d))"
     flags = "transform(means, mean -> double(mean IS NULL))"
     return (
         cashflow.groupBy("stock_sk")
         .agg(
-            F.expr(f"array({means})").alias("means"),
+            F.array(*means).alias("means"),
             F.expr("avg(abs(double(operating_cash_flow)))").alias("scale"),
         )
         .selectExpr("stock_sk", f"concat({shares}, {flags}) AS profile")
@@ -56,7 +56,7 @@ def predict_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     training = examples.where("role = 'train'")
     sectors = column_labels(training, "sector")
-    labels = F.lit(sectors).cast("array<string>")
+    labels = constant_array(sectors, "string")
     if len(sectors) > 1:
         classifier = LogisticRegression(family="multinomial", regParam=0.02, tol=1e-4)
         model = classifier.fit(

@@ -16,7 +16,7 @@ _ROUNDING_NOISE = 1e-11
 
 
 def cluster_stocks(spark: SparkSession, data_dir: str, tiers: int = 5, seed: int = 1) -> DataFrame:
-    """Each stock's standardized log price, log volume and log bars per day, and its k-means tier."""
+    """Each stock's standardized logs of price, volume and bars per day, and its k-means tier."""
     stocks = materialize(
         read_table(spark, data_dir, PRICES)
         .where("open_price > 0 AND volume > 0")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column, quoted
+from tickloom.functions.columns import ColumnOrName, as_column, constant_array, quoted
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.skew import shuffle_partitions
+from tickloom.operators.reshape import stack_by_name
+from tickloom.operators.skew import bucket_sizes, most_pieces
 from tickloom.sources.scratch import materialize
 
 # Helper columns have a space in their name, which no column made from a line item can have.
@@ -44,14 +45,11 @@ def assign_surrogate_keys(
     The outcome depends on the data alone, so a repeated task hands out the same numbers.
     ``used_keys`` is scanned only if there is a row to number.
     """
-    buckets = shuffle_partitions(new_rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    sizes = dict(new_rows.groupBy(bucket).count().collect())
+    bucket, sizes = bucket_sizes(new_rows, keys, most_pieces(new_rows.sparkSession))
     highest = 0
-    if sizes and used_keys is not None:
+    if any(sizes) and used_keys is not None:
         highest = used_keys.agg(F.greatest(F.max(surrogate_key), F.lit(0))).first()[0]
-    starts = accumulate((sizes.get(number, 0) for number in range(buckets)), initial=highest)
-    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[bucket]
+    start = constant_array(accumulate(sizes, initial=highest), "bigint")[bucket]
     number = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys))
     return new_rows.withColumn(surrogate_key, start + number)
 
@@ -80,15 +78,17 @@ def upsert(
     inserted = assign_surrogate_keys(
         unmatched, keys, surrogate_key, stored if used_keys is None else used_keys
     )
-    widened = stored.unionByName(changes.limit(0), allowMissingColumns=True)
-    incoming = changes.select(*keys, F.struct(*map(quoted, update)).alias(_INCOMING))
-    new, is_match = as_column(_INCOMING), as_column(_INCOMING).isNotNull()
-    updated = lookup_join(widened, incoming, keys, [surrogate_key], "left").select(
-        *(
-            F.when(is_match, new[name]).otherwise(as_column(name)).alias(name)
-            if name in update
-            else quoted(name)
-            for name in widened.columns
-        )
+    widened = stack_by_name(stored, changes.limit(0))
+    fields = {name: f"field_{place}" for place, name in enumerate(update)}
+    incoming = F.struct(*(as_column(name).alias(field) for name, field in fields.items()))
+    matched = lookup_join(
+        widened, changes.select(*keys, incoming.alias(_INCOMING)), keys, [surrogate_key], "left"
     )
-    return updated.unionByName(inserted, allowMissingColumns=True)
+    new, is_match = as_column(_INCOMING), as_column(_INCOMING).isNotNull()
+
+    def merged(name: str) -> Column:
+        if name not in fields:
+            return as_column(name)
+        return F.when(is_match, new[fields[name]]).otherwise(as_column(name)).alias(name)
+
+    return stack_by_name(matched.select(*map(merged, widened.columns)), inserted)

@@ -1,9 +1,9 @@
 """Exact ranks and percentiles within groups of any size, such as a sector or the whole market.
 
-A window or a ``percentile`` aggregate handles each group in one task. Here a group is cut into
-cells that cover separate ranges of the value, and each cell is ordered on its own. Adding the
-number of rows in the cells ahead turns a place in the cell into a place in the group. Only the
-cells' sizes, never their rows, meet in one task.
+A window or a ``percentile`` aggregate handles each group in one task. That is done here only if all
+groups are counted and found small. Otherwise a group is cut into cells that cover separate ranges
+of the value, and each cell is ordered on its own. Adding the number of rows in the cells ahead
+turns a place in the cell into a place in the group, so only the cells' sizes meet in one task.
 """
 
 from collections import Counter
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import interpolate, percentile_of_sorted
-from tickloom.operators.skew import most_pieces, quantile_cuts, with_range
+from tickloom.operators.skew import has_large_group, most_pieces, quantile_cuts, with_range
 from tickloom.sources.scratch import materialize
 
 
@@ -35,23 +35,24 @@ def with_ranks(
     ``spread_by`` names columns that tell tied rows apart, so that a huge tie can be divided.
     The rows are read several times.
     """
-    cuts = quantile_cuts(rows, [order.column for order in orders.values()])
+    if not has_large_group(rows, keys):
+        group = Window.partitionBy(*keys)
+        ranks = {n: F.rank().over(group.orderBy(o.direction(o.column))) for n, o in orders.items()}
+        return rows.withColumns({name: rank.cast("bigint") for name, rank in ranks.items()})
+
+    all_cuts = quantile_cuts(rows, [order.column for order in orders.values()])
     ranked = rows
-    for name, order in orders.items():
-        value, in_order = order.column, order.direction(order.column)
-        if cuts[value] is None:
-            rank = F.rank().over(Window.partitionBy(*keys).orderBy(in_order))
-            ranked = ranked.withColumn(name, rank.cast("bigint"))
-            continue
+    for (name, order), cuts in zip(orders.items(), all_cuts):
+        value = order.column
         # The cells of one divided tie are peers in this order, so none counts as ahead of another.
         cells = Window.partitionBy("_cell.group").orderBy(order.direction("_least"))
         up_to_here = F.sum("_size").over(cells.rangeBetween(Window.unboundedPreceding, 0))
         level_with = F.sum("_size").over(cells.rangeBetween(0, 0))
-        sizes = _cell_sizes(_with_cell(rows, keys, value, cuts[value], spread_by), value)
+        sizes = _cell_sizes(_with_cell(rows, keys, value, cuts, spread_by), value)
         offsets = sizes.select("_cell", (up_to_here - level_with).alias("_ahead"))
-        in_cell = F.rank().over(Window.partitionBy("_cell").orderBy(in_order))
+        in_cell = F.rank().over(Window.partitionBy("_cell").orderBy(order.direction(value)))
         ranked = (
-            _with_cell(ranked, keys, value, cuts[value], spread_by)
+            _with_cell(ranked, keys, value, cuts, spread_by)
             .join(offsets, "_cell")
             .withColumn(name, F.col("_ahead") + in_cell)
             .drop("_cell", "_ahead")
@@ -73,8 +74,7 @@ def exact_percentiles(
     position are sorted. The rows are read several times.
     """
     rows = rows.where(F.col(value).isNotNull())
-    cuts = quantile_cuts(rows, [value])[value]
-    if cuts is None:
+    if not has_large_group(rows, keys):
         groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_sorted"))
         return groups.select(
             *keys,
@@ -93,6 +93,7 @@ def exact_percentiles(
         return interpolate(lower, upper, F.expr(f"{percent} * (`values` - 1) % 100"))
 
     places = [place for percent in percents.values() for place in neighbours(percent)]
+    (cuts,) = quantile_cuts(rows, [value])
     in_cells = _with_cell(rows, keys, value, cuts, spread_by).select("_cell", value)
     group = Window.partitionBy("_cell.group")
     so_far = group.orderBy("_least", "_cell.salt").rowsBetween(Window.unboundedPreceding, 0)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import quoted
+from tickloom.functions.columns import constant_array, quoted
 from tickloom.functions.numbers import finite
 from tickloom.sources.landing import WIDE_SEPARATOR
 
@@ -87,7 +87,7 @@ def pivot_largest(
     The struct keeps labels from clashing with the keys. Where ``GroupedData.pivot`` aggregates
     twice, this needs one shuffle, of rows that are already wide.
     """
-    slot = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col(label))
+    slot = F.array_position(constant_array(labels, "string"), F.col(label))
     largest = [
         F.expr(f"max(if(_slot = {number}, {quoted(value)}, NULL))").alias(name)
         for number, name in enumerate(labels, start=1)
@@ -95,9 +95,23 @@ def pivot_largest(
     return rows.withColumn("_slot", slot).groupBy(*keys).agg(F.struct(*largest).alias("pivoted"))
 
 
-def stack_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows of all frames, with columns aligned by name and null where a frame lacks one."""
-    return reduce(lambda left, right: left.unionByName(right, True), others, first)
+def stack_by_name(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, with columns aligned by name and null where a frame lacks one.
+
+    Names must match exactly. ``unionByName`` ignores case so broadly that it would mix up the
+    lower-case line items ``payi`` and ``payı``.
+    """
+    types = {field.name: field.dataType for frame in frames for field in frame.schema}
+
+    def aligned(frame: DataFrame) -> DataFrame:
+        present = set(frame.columns)
+        columns = [
+            quoted(name) if name in present else F.lit(None).cast(kind).alias(name)
+            for name, kind in types.items()
+        ]
+        return frame.select(columns)
+
+    return reduce(DataFrame.union, map(aligned, frames))
 
 
 def _value(column: str | None) -> str:

@@ -1,8 +1,8 @@
-"""Windows over a key's whole history that never bring that history into one task.
+"""Windows over a key's whole history that never bring a crowded key into one task.
 
-The history is cut into segments, each segment is lent copies of the rows just before it, and an
-ordinary window then runs per segment. For bars a segment is a week: times are whole seconds and
-unique per stock, so it holds at most 604,800 rows however much a stock trades.
+Such a key's history is cut into segments, each segment is lent copies of the rows just before it,
+and an ordinary window then runs per segment. For bars a segment is a day: times are whole seconds
+and unique per stock, so it holds at most 86,400 rows however much a stock trades.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import WEEK_SECONDS, clock_seconds, period_number
+from tickloom.functions.clock import DAY_SECONDS, clock_seconds
 from tickloom.operators.skew import fan_out, quantile_cuts, with_range
 
-WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+# Adds columns to rows, given the ordered window to compute them over. It may add a frame.
+Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 _SEGMENT = "_segment"
 _IS_LENT = "_is_lent"
@@ -23,72 +24,54 @@ def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    segment: Column,
+    segment: Column | None,
     preceding: int,
-    columns: WindowColumns,
+    compute: Compute,
     sort: bool = False,
 ) -> DataFrame:
     """Add window columns that look at most ``preceding`` rows back within each key.
 
     Args:
-        rows: The input. It is read twice, so materialize it if it is costly.
+        rows: The input. It is read twice if there are segments.
         keys: The columns that identify a series.
         order: The column that orders a series, unique within it.
-        segment: A number that never falls as ``order`` rises, or null for all rows of a series
-            that needs no cutting.
+        segment: A value that never falls as ``order`` rises, or is null throughout a series that
+            needs no cutting. None if no series needs it.
         preceding: How far the window functions reach.
-        columns: Builds the new columns from the ordered window; it may add a row frame.
+        compute: Adds the new columns.
         sort: Deliver the rows sorted by keys and order. The window's shuffle does this too.
     """
-    rows = rows.withColumn(_SEGMENT, segment)
-    within = Window.partitionBy(*keys, _SEGMENT)
-    tails = (
-        rows.where(F.col(_SEGMENT).isNotNull())
-        .withColumn("_from_end", F.row_number().over(within.orderBy(F.desc(order))))
-        .where(F.col("_from_end") <= preceding)
-    )
-    # A row can be needed by several later segments if those hold only a few rows each.
-    following = Window.partitionBy(*keys).orderBy(order).rowsBetween(1, preceding)
-    lent = (
-        tails.withColumn("_reached", F.collect_set(_SEGMENT).over(following))
-        .withColumn(_SEGMENT, F.explode(F.array_remove("_reached", F.col(_SEGMENT))))
-        .drop("_from_end", "_reached")
-    )
-    padded = rows.withColumn(_IS_LENT, F.lit(False)).unionByName(
-        lent.withColumn(_IS_LENT, F.lit(True))
-    )
+    piece = list(keys) if segment is None else [*keys, _SEGMENT]
+    padded = rows.withColumn(_IS_LENT, F.lit(False))
+    if segment is not None:
+        padded = padded.withColumn(_SEGMENT, segment)
+        padded = padded.unionByName(_lent_rows(padded, keys, order, preceding))
     if sort:
-        padded = padded.repartitionByRange(*keys, _SEGMENT)
-    result = padded.withColumns(columns(within.orderBy(order))).where(~F.col(_IS_LENT))
+        padded = padded.repartitionByRange(*piece)
+    result = compute(padded, Window.partitionBy(*piece).orderBy(order)).where(~F.col(_IS_LENT))
     if sort:
-        result = result.orderBy(*keys, _SEGMENT, order)
+        result = result.orderBy(*piece, order)
     return result.drop(_SEGMENT, _IS_LENT)
 
 
-def look_back_bars(
-    bars: DataFrame,
-    preceding: int,
-    columns: WindowColumns,
-    keys: Sequence[str] = ("stock_sk",),
-    sort: bool = False,
-) -> DataFrame:
-    """:func:`look_back` over each stock's bars in time order, across gaps and nights."""
-    week = period_number("price_time", WEEK_SECONDS)
-    return look_back(bars, keys, "price_time", week, preceding, columns, sort)
+def crowded_days(bars: DataFrame) -> Column | None:
+    """The segments for :func:`look_back` over bars: the date, for crowded stocks only."""
+    pieces = fan_out(bars, ["stock_sk"])
+    return None if pieces is None else F.when(pieces > 1, F.to_date("price_time"))
 
 
-def look_back_seconds(bars: DataFrame, seconds: int, columns: WindowColumns) -> DataFrame:
+def look_back_seconds(bars: DataFrame, seconds: int, compute: Compute) -> DataFrame:
     """Add window columns that look at most ``seconds`` back on each stock's wall clock.
 
-    The window handed to ``columns`` is ordered by whole seconds, ready for a range frame.
+    The window handed to ``compute`` is ordered by whole seconds, ready for a range frame.
     """
-    weeks = f"sequence(_second div {WEEK_SECONDS}, (_second + {seconds}) div {WEEK_SECONDS})"
-    window = Window.partitionBy("stock_sk", _SEGMENT).orderBy("_second")
+    days = f"sequence(_second div {DAY_SECONDS}, (_second + {seconds}) div {DAY_SECONDS})"
+    padded = bars.withColumn("_second", clock_seconds("price_time")).withColumn(
+        _SEGMENT, F.explode(F.expr(days))
+    )
     return (
-        bars.withColumn("_second", clock_seconds("price_time"))
-        .withColumn(_SEGMENT, F.explode(F.expr(weeks)))
-        .withColumns(columns(window))
-        .where(f"{_SEGMENT} = _second div {WEEK_SECONDS}")
+        compute(padded, Window.partitionBy("stock_sk", _SEGMENT).orderBy("_second"))
+        .where(f"{_SEGMENT} = _second div {DAY_SECONDS}")
         .drop("_second", _SEGMENT)
     )
 
@@ -98,17 +81,32 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of the values on the key's row before, or null on its first.
 
-    This is for orders with no natural segments, such as delivery numbers. Crowded keys are cut at
-    quantiles of ``order``; other keys stay whole. The rows are read several times.
+    ``order`` is a number, such as that of a delivery, and crowded keys are cut at its quantiles.
+    The rows are read several times.
     """
 
-    def previous(window: WindowSpec) -> dict[str, Column]:
-        return {"previous": F.lag(F.struct(*values)).over(window)}
+    def add_previous(padded: DataFrame, window: WindowSpec) -> DataFrame:
+        return padded.withColumn("previous", F.lag(F.struct(*values)).over(window))
+
+    segment, pieces = None, fan_out(rows, keys)
+    if pieces is not None:
+        (cuts,) = quantile_cuts(rows.where(pieces > 1), [order])
+        rows = with_range(rows, order, cuts, "_range")
+        segment = F.when(pieces > 1, F.col("_range"))
+    return look_back(rows, keys, order, segment, 1, add_previous).drop("_range")
+
 
-    pieces = fan_out(rows, keys)
-    if pieces is None:
-        return rows.withColumns(previous(Window.partitionBy(*keys).orderBy(order)))
-    cuts = quantile_cuts(rows.where(pieces > 1), [order])[order]
-    ranged = with_range(rows, order, cuts, "_range")
-    segment = F.when(pieces > 1, F.col("_range"))
-    return look_back(ranged, keys, order, segment, 1, previous).drop("_range")
+def _lent_rows(rows: DataFrame, keys: Sequence[str], order: str, preceding: int) -> DataFrame:
+    """The last rows of each segment, copied into the later segments that look back on them."""
+    from_end = F.row_number().over(Window.partitionBy(*keys, _SEGMENT).orderBy(F.desc(order)))
+    # A row is needed by several later segments if those hold only a few rows each.
+    following = Window.partitionBy(*keys).orderBy(order).rowsBetween(1, preceding)
+    return (
+        rows.where(F.col(_SEGMENT).isNotNull())
+        .withColumn("_from_end", from_end)
+        .where(F.col("_from_end") <= preceding)
+        .withColumn("_reached", F.collect_set(_SEGMENT).over(following))
+        .withColumn(_SEGMENT, F.explode(F.array_remove("_reached", F.col(_SEGMENT))))
+        .withColumn(_IS_LENT, F.lit(True))
+        .drop("_from_end", "_reached")
+    )

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import constant_array
+
 # A group of at most this many rows is quicker to handle in one task than to divide.
 PIECE_ROWS_SETTING = "spark.tickloom.minRowsPerPiece"
-DEFAULT_PIECE_ROWS = 20_000
+DEFAULT_PIECE_ROWS = 50_000
 
 # Pieces reach tasks by hash, so there must be several per task for the load to even out.
 _PIECES_PER_PARTITION = 4
@@ -32,42 +33,48 @@ def piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
+def bucket_sizes(rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[Column, list[int]]:
+    """The hash bucket of a row's key, and the number of rows in each bucket.
+
+    This takes one pass over the key columns, and its size doesn't depend on the number of keys.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    return bucket, [counts.get(number, 0) for number in range(buckets)]
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces each row's key should be cut, or None if no key is crowded.
 
-    Rows are counted per hash bucket of the key. That takes one pass over the key columns and
-    returns a fixed number of counts, however many keys there are. A bucket is crowded if it
-    holds more than one piece's share of the rows.
+    A key counts as crowded if its hash bucket holds more than one piece's share of the rows.
     """
     spark = rows.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(most_pieces(spark) * _BUCKETS_PER_PIECE)).cast("int")
-    counts = dict(rows.groupBy(bucket).count().collect())
-    piece = max(sum(counts.values()) / most_pieces(spark), piece_rows(spark))
-    crowded = {number: math.ceil(size / piece) for number, size in counts.items() if size > piece}
-    if not crowded:
+    bucket, sizes = bucket_sizes(rows, keys, most_pieces(spark) * _BUCKETS_PER_PIECE)
+    piece = max(sum(sizes) / most_pieces(spark), piece_rows(spark))
+    if max(sizes) <= piece:
         return None
-    pieces = F.create_map(*map(F.lit, chain.from_iterable(crowded.items())))
-    return F.coalesce(F.try_element_at(pieces, bucket), F.lit(1))
+    return constant_array([max(math.ceil(size / piece), 1) for size in sizes], "int")[bucket]
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any one group has too many rows to be left undivided."""
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > piece_rows(rows.sparkSession)
 
 
-def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float] | None]:
+def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
     """Per numeric column, the values that cut it into ranges of about equal size.
 
-    A value that fills more than a range appears several times. The entries are None if the rows
-    are too few to be worth dividing. The cuts only balance work; no result depends on them.
+    A value that fills more than a range appears several times. The cuts only balance work; no
+    result depends on them.
     """
     ranges = most_pieces(rows.sparkSession)
     shares = F.expr(f"array({', '.join(f'{step / ranges}d' for step in range(1, ranges))})")
-    accuracy = max(10 * ranges, 1_000)
-    count, *cuts = rows.agg(
-        F.count("*"),
-        *(F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in columns),
-    ).first()
-    pieces = math.ceil(count / piece_rows(rows.sparkSession))
-    if pieces <= 1:
-        return dict.fromkeys(columns)
-    stride = max(ranges // pieces, 1)
-    return {name: (found or [])[stride - 1 :: stride] for name, found in zip(columns, cuts)}
+    accuracy = max(4 * ranges, 1_000)
+    cuts = rows.agg(
+        *(F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in columns)
+    )
+    return [found or [] for found in cuts.first()]
 
 
 def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:

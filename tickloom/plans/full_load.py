@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds.prices import melt_prices
 from tickloom.feeds.watchlist import only_listed
+from tickloom.functions.columns import constant_array
 from tickloom.plans.cashflow import load_statements
 from tickloom.plans.companies import load_profiles
 from tickloom.plans.prices import load_bars
@@ -36,9 +37,7 @@ def run_load(
     """
     spark = warehouse.spark
     if symbols is not None and not isinstance(symbols, DataFrame):
-        symbols = spark.range(1).select(
-            F.explode(F.lit(list(symbols)).cast("array<string>")).alias("stock_symbol")
-        )
+        symbols = spark.tvf.explode(constant_array(symbols, "string")).toDF("stock_symbol")
 
     def requested(landed: DataFrame, symbol_column: str) -> DataFrame:
         return landed if symbols is None else only_listed(landed, symbol_column, symbols)

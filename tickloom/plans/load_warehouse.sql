@@ -51,7 +51,10 @@ quarter_totals AS (
         symbol AS stock_symbol,
         count(*) AS quarters,
         sum(
-            if(winners.symbol IS NOT NULL AND 'free_cash_flow' IN (FROM named), flow, free_cash_flow)
+            CASE
+                WHEN winners.symbol IS NOT NULL AND 'free_cash_flow' IN (FROM named) THEN flow
+                ELSE free_cash_flow
+            END
         )::DOUBLE AS free_cash_flow_sum
     FROM stored_quarters
     FULL JOIN winners USING (symbol, fiscal_date)

@@ -15,23 +15,31 @@ from tickloom.sources.warehouse import BAR_KEY, BAR_MEASURES, TRIAL_RUN_TIME, Wa
 
 
 def stage_bar_merge(
-    table: Table, bars: DataFrame, lineage: Sequence[str] = (), then_by: Sequence[str] = ()
+    table: Table, bars: DataFrame, order_by: Sequence[str], version: str | None = None
 ) -> Snapshot:
     """Stage the table with the bars merged in. Only the dates that they touch are read or written.
 
-    Stored and incoming rows compete in a single aggregate, and the winner of each key is kept
-    whole. A correction of any age therefore costs one more date.
-
     Args:
         table: A table of bars, divided by date.
-        bars: Incoming rows in the table's shape; a key may come many times.
-        lineage: Columns that decide first. They are stored, so that they also decide against
-            bars that arrive in later merges.
-        then_by: Columns that decide next. They are not stored, so incoming bars win on them.
+        bars: Incoming rows in the table's shape. A key may come many times.
+        order_by: The columns by which the last incoming row of a key wins, whole.
+        version: A column that is stored with the bars, so that a stored bar can hold off an older
+            one that arrives after it. Without it, incoming bars always win. The other columns of
+            ``order_by`` are not stored.
     """
-    dates = table.dates_of(bars)
-    winners = latest_per_key(stack_by_name(table.read(dates), bars), BAR_KEY, [*lineage, *then_by])
-    return table.stage(winners.drop(*then_by), dates)
+    winners = latest_per_key(bars, BAR_KEY, order_by).drop(*(set(order_by) - {version}))
+    if version and version in table.read(dates=[]).columns:
+        oldest, dates = bars.agg(
+            F.min(version), F.collect_set(F.expr(f"string({table.spec.partition_from})"))
+        ).first()
+        # While a feed arrives in order, Parquet's statistics show that nothing passes this filter.
+        newer = table.read(dates).where(F.col(version) > F.lit(oldest))
+        winners = (
+            winners.join(newer.selectExpr(*BAR_KEY, f"{version} AS stored"), list(BAR_KEY), "left")
+            .where(f"stored IS NULL OR stored <= {version}")
+            .drop("stored")
+        )
+    return table.stage_upsert(winners, BAR_KEY)
 
 
 def load_bars(warehouse: Warehouse, feeds: Sequence[DataFrame], run_time: datetime) -> None:
@@ -43,7 +51,7 @@ def load_bars(warehouse: Warehouse, feeds: Sequence[DataFrame], run_time: dateti
         "feed_number",
         F.lit(run_time).alias("inserted_at"),
     )
-    merged = stage_bar_merge(warehouse.prices, bars, then_by=["feed_number", "ingest_seq"])
+    merged = stage_bar_merge(warehouse.prices, bars, ["feed_number", "ingest_seq"])
     warehouse.prices.publish(merged)
 
 

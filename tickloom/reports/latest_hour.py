@@ -24,7 +24,7 @@ def latest_hour(stats: DataFrame) -> Column:
 
 
 def trailing_hours(stats: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
-    """The rows of the last clock hours, whether or not each has data, with ``latest_hour`` added."""
+    """The rows of the last clock hours, with or without data in each, plus ``latest_hour``."""
     first_hour = format_timestamp(subtract_hours(parse_hour("latest_hour"), hours - 1))
     anchored = stats.withColumn("latest_hour", latest_hour(stats))
     return anchored.where(F.col("price_hour") >= first_hour)

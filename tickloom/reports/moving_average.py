@@ -1,14 +1,14 @@
 """The moving average of the open over a stock's last 13 bars."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import format_timestamp
 from tickloom.functions.numbers import price_ratio
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.series import look_back_bars
+from tickloom.operators.series import crowded_days, look_back
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, COMPANIES, PRICES
 
@@ -16,40 +16,41 @@ from tickloom.sources.warehouse import BAR_KEY, COMPANIES, PRICES
 WINDOW_BARS = 13
 
 
-def with_moving_average(
-    bars: DataFrame,
-    window_bars: int = WINDOW_BARS,
-    keys: Sequence[str] = ("stock_sk",),
-    sort: bool = False,
+def add_moving_average(
+    bars: DataFrame, in_time: WindowSpec, window_bars: int = WINDOW_BARS
 ) -> DataFrame:
     """Add ``mvg_avg_1hr``, and the exact ``window_sum`` and ``window_opens`` behind it.
 
     The window counts bars, not minutes, so it runs across gaps and nights. A bar without an open
-    takes up a place in it but is left out of the mean.
+    takes up a place in it but is left out of the mean. Each bar adds its own open to a running
+    total and takes out the one that leaves, where a sliding frame would add up all 13 again.
     """
-
-    def totals(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - window_bars, 0)
-        return {
-            "window_sum": F.sum("open_price").over(frame),
-            "window_opens": F.count("open_price").over(frame),
-        }
-
-    windowed = look_back_bars(bars, window_bars - 1, totals, keys, sort)
-    return windowed.withColumn("mvg_avg_1hr", price_ratio("window_sum", "window_opens"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    added, removed = (F.sum(name).over(so_far) for name in ("open_price", "leaving"))
+    entered, left = (F.count(name).over(so_far) for name in ("open_price", "leaving"))
+    return (
+        bars.withColumn("leaving", F.lag("open_price", window_bars).over(in_time))
+        .withColumns({"window_sum": added - F.zeroifnull(removed), "window_opens": entered - left})
+        .withColumn("mvg_avg_1hr", price_ratio("window_sum", "window_opens"))
+        .drop("leaving")
+    )
 
 
 def moving_averages(
     bars: DataFrame, companies: DataFrame, window_bars: int = WINDOW_BARS
 ) -> DataFrame:
     """Every bar of every company with its moving average, sorted by symbol and time."""
-    named = lookup_join(
-        bars.select(*BAR_KEY, "open_price"),
-        companies.select("stock_sk", "stock_symbol", "company_name"),
-        ["stock_sk"],
-        ["price_time"],
+    names = companies.select("stock_sk", "stock_symbol", "company_name")
+    averaged = look_back(
+        lookup_join(bars.select(*BAR_KEY, "open_price"), names, ["stock_sk"], ["price_time"]),
+        keys=["stock_symbol", "stock_sk"],
+        order="price_time",
+        segment=crowded_days(bars),
+        preceding=window_bars - 1,
+        compute=partial(add_moving_average, window_bars=window_bars),
+        sort=True,
     )
-    return with_moving_average(named, window_bars, ["stock_symbol", "stock_sk"], sort=True).select(
+    return averaged.select(
         "stock_symbol",
         "company_name",
         format_timestamp("price_time", seconds=True).alias("price_time"),

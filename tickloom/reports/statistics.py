@@ -77,8 +77,7 @@ def refresh_hours(stats: Table, bars: Table, companies: DataFrame, changed: Data
     touched = materialize(changed.select("stock_sk", hour).distinct())
     dates = stats.dates_of(touched)
     affected = bars.read(dates).select("*", hour).join(touched, HOUR_KEY, "left_semi")
-    kept = stats.read(dates).drop("price_date").join(touched, HOUR_KEY, "left_anti")
-    stats.write(company_hours(affected, companies).unionByName(kept), dates)
+    stats.publish(stats.stage_upsert(company_hours(affected, companies), HOUR_KEY))
 
 
 def refresh_since(warehouse: Warehouse, since: datetime) -> None:

@@ -3,6 +3,9 @@
 Executors fill a staging table in parallel, and one ``MERGE`` inside the database then applies it.
 Only statements, never rows, pass through the process that coordinates the job. The database's
 JDBC jar must be on Spark's class path.
+
+Wall-clock times go in as text and come out as a date and a number of seconds. As JDBC timestamps
+they would pass through the JVM's time zone, which shifts an hour that daylight saving skips.
 """
 
 import re
@@ -11,8 +14,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from tickloom.functions.columns import as_column, quoted
 from tickloom.sources.scratch import scratch_dir
 
 URL_SETTING = "spark.tickloom.jdbc.url"
@@ -89,35 +94,52 @@ class Database:
 
         ``rows`` must hold each key once.
         """
+        times = _wall_clock_columns(rows.schema)
+        as_text = rows.withColumns({name: as_column(name).cast("string") for name in times})
+        writer = as_text.write.options(batchsize=10_000, numPartitions=self.connections)
+        if times:
+            texts = ", ".join(f"{quoted(name)} VARCHAR(32)" for name in times)
+            writer = writer.option("createTableColumnTypes", texts)
         with self._staging_table() as staging:
-            writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
             writer.jdbc(self.url, staging, properties=self.properties)
             if self._row_count(staging) == rows.count():
-                self._merge(staging, table, rows.columns, keys)
+                self._merge(staging, table, rows.schema, keys)
                 return
             # A task that was lost after it had committed has written its rows twice.
             with self._staging_table() as distinct:
-                self._copy_distinct(staging, distinct, rows.schema)
-                self._merge(distinct, table, rows.columns, keys)
+                self._copy_distinct(staging, distinct, as_text.schema)
+                self._merge(distinct, table, rows.schema, keys)
 
     def read(self, table: str, columns: StructType, spread_by: str) -> DataFrame:
         """A table's columns, read in parallel by the remainder of a non-null SQL integer."""
+        selected, times = ["t.*"], {}
+        for place, name in enumerate(_wall_clock_columns(columns)):
+            time, date, seconds = _identifier(name), f"date_{place}", f"seconds_{place}"
+            hour, minute, second = (f"{{fn {f}({time})}}" for f in ("HOUR", "MINUTE", "SECOND"))
+            clock = f"{hour} * 3600 + {minute} * 60 + {second}"
+            selected += [f"CAST({time} AS DATE) AS {date}", f"{clock} AS {seconds}"]
+            times[name] = F.expr(
+                f"cast(date({date}) AS timestamp_ntz) + make_dt_interval(0, 0, 0, {seconds})"
+            )
+        query = f"(SELECT {', '.join(selected)} FROM {self._qualified(table)} t) s"
         count = self.connections
         slices = [f"ABS({{fn MOD({spread_by}, {count})}}) = {n}" for n in range(count)]
-        reader = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=True)
-        rows = reader.jdbc(
-            self.url, self._qualified(table), predicates=slices, properties=self.properties
-        )
-        return rows.to(columns.toNullable())
-
-    def _merge(self, source: str, table: str, columns: Sequence[str], keys: Sequence[str]) -> None:
-        pairs = {name: f"{_identifier(name)} = s.{_in_quotes(name)}" for name in columns}
+        reader = self.spark.read.option("fetchsize", 10_000)
+        rows = reader.jdbc(self.url, query, predicates=slices, properties=self.properties)
+        return rows.withColumns(times).to(columns.toNullable())
+
+    def _merge(self, source: str, table: str, columns: StructType, keys: Sequence[str]) -> None:
+        values = {name: f"s.{_in_quotes(name)}" for name in columns.names}
+        # Derby runs in a JVM, and its cast consults that time zone while its function doesn't.
+        parse = "TIMESTAMP({})" if self.url.startswith("jdbc:derby:") else "CAST({} AS TIMESTAMP)"
+        values |= {name: parse.format(values[name]) for name in _wall_clock_columns(columns)}
+        pairs = {name: f"{_identifier(name)} = {value}" for name, value in values.items()}
         self._execute(
             f"MERGE INTO {self._qualified(table)} t USING {source} s "
             f"ON ({' AND '.join(f't.{pairs[key]}' for key in keys)}) "
-            f"WHEN MATCHED THEN UPDATE SET {', '.join(pairs[n] for n in columns if n not in keys)} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_identifier, columns))}) "
-            f"VALUES ({', '.join(f's.{_in_quotes(name)}' for name in columns)})"
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(pairs[n] for n in pairs if n not in keys)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_identifier, values))}) "
+            f"VALUES ({', '.join(values.values())})"
         )
 
     def _copy_distinct(self, source: str, target: str, columns: StructType) -> None:
@@ -182,6 +204,10 @@ class Database:
         return ".".join(_identifier(part) for part in (self.schema, table) if part)
 
 
+def _wall_clock_columns(columns: StructType) -> list[str]:
+    return [column.name for column in columns if column.dataType == TimestampNTZType()]
+
+
 def _identifier(name: str) -> str:
     """Plain names stay bare, so that they match in any letter case; all others are quoted."""
     return name if _PLAIN_NAME.fullmatch(name) else _in_quotes(name)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
@@ -67,8 +68,12 @@ def read_wide_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
     """A feed as a stream of its files, old and new, with its declared schema."""
     path = feed.path(landing_dir)
-    if any(not name.startswith(("_", ".")) for name in files.list_names(spark, path)):
+    try:
         _checked_schema(feed, spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        # A stream may start before its first file has landed.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if files.is_file(spark, path):
         # A file stream takes folders and patterns only; braces make a pattern of the one name.
         path = f"{landing_dir}/{{{feed.name}.parquet}}"

@@ -14,13 +14,14 @@ A table has one writer at a time. Nothing is ever deleted here; see
 """
 
 import json
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.joins import fits_broadcast
 from tickloom.sources import files
 
 _SNAPSHOT = "snapshot"
@@ -62,6 +63,15 @@ class Snapshot:
     schema: dict
     folders: list[str]
 
+    @property
+    def dates(self) -> list[str]:
+        """The dates that hold rows, oldest first."""
+        return sorted(set(map(_date_of, self.folders)))
+
+    def folders_outside(self, dates: Collection[str]) -> list[str]:
+        """The folders of all other dates."""
+        return [folder for folder in self.folders if _date_of(folder) not in dates]
+
 
 class Table:
     """One table under a warehouse root.
@@ -86,12 +96,18 @@ class Table:
                 return Snapshot(**json.loads(files.read_text(self.spark, marker)))
         return None
 
+    def exists(self) -> bool:
+        """Whether the table has been written, or has a seed to start from."""
+        if self.current():
+            return True
+        seed = f"{self.seed_dir}/{self.spec.name}"
+        places = [seed, f"{seed}.parquet"] if self.seed_dir else []
+        return any(files.exists(self.spark, place) for place in places)
+
     def dates(self) -> list[str]:
         """The dates that hold rows, oldest first."""
         snapshot = self.current()
-        if snapshot is None:
-            return self.dates_of(self._initial_rows())
-        return sorted(set(map(_date_of, snapshot.folders)))
+        return snapshot.dates if snapshot else self.dates_of(self._initial_rows())
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The dates under which the rows would be stored. The calendar bounds their number."""
@@ -128,18 +144,36 @@ class Table:
 
     def stage(self, rows: DataFrame, dates: Collection[str] | None = None) -> Snapshot:
         """Do the work of :meth:`write`, but leave the outcome invisible until it is published."""
-        kept = []
-        if dates is not None:
-            base = self.current()
-            if base:
-                kept = [folder for folder in base.folders if _date_of(folder) not in dates]
-            elif self.seed_dir is not None:
-                others = self._initial_rows().where(f"NOT {self._is_on(dates)}")
-                rows = others.unionByName(rows, allowMissingColumns=True)
-        rows = self.spec.with_partition(rows)
-        name = self._next_snapshot_name()
-        self._write_files(rows, f"{self.path}/{name}")
-        return Snapshot(name, rows.schema.jsonValue(), kept + self._folders_in(name))
+        if dates is None:
+            return self._write_snapshot(rows)
+        if base := self.current():
+            written = self._write_snapshot(rows)
+            return replace(written, folders=base.folders_outside(dates) + written.folders)
+        others = self._initial_rows().where(f"NOT {self._is_on(dates)}")
+        return self._write_snapshot(others.unionByName(rows, allowMissingColumns=True))
+
+    def stage_upsert(self, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+        """Stage the table with the rows in place of the stored ones that have the same keys.
+
+        The keys must determine the date. The new rows are written first, which reveals the dates
+        they touch and their true size. Only those dates' other rows are then written again. Where
+        the new rows are mere corrections, that happens without shuffling the stored ones at all.
+        """
+        base, added = self.current(), self._write_snapshot(rows)
+        if base is None and self.seed_dir is None:
+            return added
+        shared = set(added.dates) & set(base.dates) if base else None
+        stored, replacing = self.read(shared), self.read_snapshot(added, shared)
+        schema = stored.unionByName(replacing, allowMissingColumns=True).schema.jsonValue()
+        folders = (base.folders_outside(shared) if base else []) + added.folders
+        if base and not shared:
+            return Snapshot(added.name, schema, folders)
+        replaced = replacing.select(*keys)
+        rest = self._write_snapshot(
+            stored.join(replaced, list(keys), "left_anti"),
+            is_laid_out=base is not None and fits_broadcast(replaced),
+        )
+        return Snapshot(rest.name, schema, folders + rest.folders)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a staged snapshot the table that readers see."""
@@ -152,11 +186,12 @@ class Table:
         if snapshot is None:
             return []
         in_use = set(snapshot.folders)
+        partly_used = {folder.partition("/")[0] for folder in in_use}
         return [
             f"{self.path}/{folder}"
             for name in self._snapshot_names()
             if name < snapshot.name
-            for folder in self._folders_in(name)
+            for folder in (self._date_folders(name) if name in partly_used else [name])
             if folder not in in_use
         ]
 
@@ -171,14 +206,19 @@ class Table:
         literals = ", ".join(f"DATE '{date}'" for date in dates)
         return f"{self.spec.partition_by} IN ({literals})" if dates else "false"
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        date = self.spec.partition_by
+    def _write_snapshot(self, rows: DataFrame, is_laid_out: bool = False) -> Snapshot:
+        """Write the rows to a new folder, as a snapshot that holds nothing else."""
+        rows, name = self.spec.with_partition(rows), self._next_snapshot_name()
+        date, schema = self.spec.partition_by, rows.schema.jsonValue()
         if date is None:
-            rows.write.parquet(path)
-        else:
+            rows.write.parquet(f"{self.path}/{name}")
+            return Snapshot(name, schema, [name])
+        if not is_laid_out:
             # Rebalancing spreads a busy date over many tasks and gives a quiet one a single file.
-            laid_out = rows.hint("rebalance", date).sortWithinPartitions(date, *self.spec.sort_by)
-            laid_out.write.partitionBy(date).parquet(path)
+            rows = rows.hint("rebalance", date)
+        in_order = rows.sortWithinPartitions(date, *self.spec.sort_by)
+        in_order.write.partitionBy(date).parquet(f"{self.path}/{name}")
+        return Snapshot(name, schema, self._date_folders(name))
 
     def _snapshot_names(self) -> list[str]:
         return files.list_names(self.spark, self.path, f"{_SNAPSHOT}=")
@@ -187,11 +227,8 @@ class Table:
         last = max((int(name.partition("=")[2]) for name in self._snapshot_names()), default=0)
         return f"{_SNAPSHOT}={last + 1:08d}"
 
-    def _folders_in(self, name: str) -> list[str]:
-        """A snapshot's date folders, or the snapshot's own folder if it holds its files itself."""
+    def _date_folders(self, name: str) -> list[str]:
         entries = files.list_names(self.spark, f"{self.path}/{name}")
-        if any(entry.endswith(".parquet") for entry in entries):
-            return [name]
         return [f"{name}/{entry}" for entry in entries if "=" in entry]
 
 

@@ -1,11 +1,12 @@
 """The star schema: one company dimension, a price fact and a cash-flow fact."""
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import quoted
+from tickloom.functions.columns import constant_array, quoted
 from tickloom.functions.numbers import AMOUNT_TYPE, PRICE_TYPE
 from tickloom.sources import files
 from tickloom.sources.scratch import scratch_dir
@@ -70,7 +71,7 @@ def metric_rows(cashflow: DataFrame) -> DataFrame:
     """The cash-flow fact as one row per quarter and ``metric``, null amounts included."""
     metrics = metric_columns(cashflow)
     amounts = F.map_from_arrays(
-        F.lit(metrics).cast("array<string>"),
+        constant_array(metrics, "string"),
         F.array(*map(quoted, metrics)).cast(f"array<{AMOUNT_TYPE}>"),
     )
     cells = F.explode(amounts).alias("metric", "amount")
@@ -107,11 +108,9 @@ class Warehouse:
 
     def used_stock_keys(self) -> DataFrame:
         """Every ``stock_sk`` in the star schema, those of facts without a company included."""
-        companies, prices, cashflow = (
-            table.read().select("stock_sk")
-            for table in (self.companies, self.prices, self.cashflow)
-        )
-        return companies.union(prices).union(cashflow)
+        facts = (table for table in (self.prices, self.cashflow) if table.exists())
+        keys = (table.read().select("stock_sk") for table in (self.companies, *facts))
+        return reduce(DataFrame.union, keys)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table under the root uses any more."""

@@ -39,7 +39,7 @@ LIVE_RANKING = TableSpec(
 def update_hourly_stats(warehouse: Warehouse, landed: DataFrame) -> None:
     """Merge a batch's opens, then recompute the company-hours that it touched."""
     state, opens = warehouse.table(ALL_OPENS), _batch_opens(warehouse, landed)
-    state.publish(stage_bar_merge(state, opens, [STREAM_SEQ]))
+    state.publish(stage_bar_merge(state, opens, [STREAM_SEQ], STREAM_SEQ))
     refresh_hours(warehouse.table(LIVE_STATS), state, warehouse.companies.read(), opens)
 
 

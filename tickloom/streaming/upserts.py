@@ -45,7 +45,7 @@ def merge_price_batch(warehouse: Warehouse, landed: DataFrame) -> None:
     """Merge bars into the price fact, unless a later delivery of them is already stored."""
     now = F.lit(datetime.now(timezone.utc))
     bars = streamed_bars(warehouse, landed).withColumn("inserted_at", now)
-    warehouse.prices.publish(stage_bar_merge(warehouse.prices, bars, [STREAM_SEQ]))
+    warehouse.prices.publish(stage_bar_merge(warehouse.prices, bars, [STREAM_SEQ], STREAM_SEQ))
 
 
 def merge_profile_batch(warehouse: Warehouse, profiles: DataFrame) -> None:
