@@ -150,9 +150,15 @@ def sorted_opens(data_dir, group):
     return {tuple(key): (opens, dates) for *key, opens, dates in rows}
 
 
-def test_company_bands_are_within_one_percent_in_rank(spark):
-    expected = sorted_opens(sample_dir("sf0.1"), "stock_symbol")
-    for symbol, count, *bands in tuples(analytics.approx_price_bands(spark, sample_dir("sf0.1"))):
+@pytest.fixture(params=["largest_sample", "odd"])
+def sketched_dir(request, odd_dir):
+    """Sketches hold small inputs exactly, so only the largest sample shows their error."""
+    return odd_dir if request.param == "odd" else sample_dir("sf0.1")
+
+
+def test_company_bands_are_within_one_percent_in_rank(spark, sketched_dir):
+    expected = sorted_opens(sketched_dir, "stock_symbol")
+    for symbol, count, *bands in tuples(analytics.approx_price_bands(spark, sketched_dir)):
         opens, _ = expected.pop((symbol,))
         assert count == len(opens)
         for estimate, share in zip(bands, (0.05, 0.5, 0.95), strict=True):
@@ -160,9 +166,9 @@ def test_company_bands_are_within_one_percent_in_rank(spark):
     assert not expected
 
 
-def test_weekly_bands_come_from_the_sketches_and_are_within_two_percent(spark, output_dir):
-    expected = sorted_opens(sample_dir("sf0.1"), "sector, date_trunc('week', price_time)::DATE")
-    result = analytics.approx_weekly_sector_bands(spark, sample_dir("sf0.1"), output_dir)
+def test_weekly_bands_from_the_sketches_are_within_two_percent(spark, sketched_dir, output_dir):
+    expected = sorted_opens(sketched_dir, "sector, date_trunc('week', price_time)::DATE")
+    result = analytics.approx_weekly_sector_bands(spark, sketched_dir, output_dir)
     for sector, week, count, days, low, high in tuples(result):
         opens, dates = expected.pop((sector, week))
         assert (count, days) == (len(opens), dates)

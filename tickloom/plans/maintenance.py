@@ -109,7 +109,8 @@ def merge_twin_companies(
 
     Where their bars coincide, the one written last stays. Returns every bar with the key it had
     before, ``source_sk``, and the number of ``copies`` it stands for. The dimension is written
-    last, so a run that stops early finds the same twins again.
+    last, so a run that stops early finds the same twins again. Cash-flow rows keep their keys;
+    the table ``company_key_map`` leads from those to the surviving ones.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     companies, fact = warehouse.companies.read(), warehouse.prices.read()

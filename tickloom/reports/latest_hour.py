@@ -90,4 +90,4 @@ def top_performers_report(
 def _stored_stats(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
     """The statistics published in ``data_dir``, however old; if there are none, new ones."""
     stats = Warehouse(spark, data_dir).table(HOURLY_STATS)
-    return stats if stats.current() else refresh_stats(Warehouse(spark, output_dir, data_dir))
+    return stats if stats.exists() else refresh_stats(Warehouse(spark, output_dir, data_dir))

@@ -83,10 +83,14 @@ def refresh_hours(stats: Table, bars: Table, companies: DataFrame, changed: Data
 def refresh_since(warehouse: Warehouse, since: datetime) -> None:
     """Recompute only the company-hours that hold a bar written at or after an instant.
 
-    This equals a complete refresh if the last one was no earlier and no company has changed.
+    This equals a complete refresh if the last one was no earlier and no company has changed. If
+    there are no statistics yet, all are computed.
     """
-    changed = warehouse.prices.read().where(F.col("inserted_at") >= since)
     stats = warehouse.table(HOURLY_STATS)
+    if not stats.exists():
+        refresh_stats(warehouse)
+        return
+    changed = warehouse.prices.read().where(F.col("inserted_at") >= since)
     refresh_hours(stats, warehouse.prices, warehouse.companies.read(), changed)
 
 

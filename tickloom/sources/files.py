@@ -25,7 +25,10 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined inside the JVM, a listing of any length crosses into Python in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if name.startswith(prefix))
 
 
