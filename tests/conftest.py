@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tests.odd_tables import write_odd_tables
@@ -8,10 +10,15 @@ from tickloom.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("scratch")
+    # Thousands of tiny Spark jobs finish sooner if the JVM doesn't try to optimize each of them.
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_compiler)
     session = build_session(
         **{
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's zone.

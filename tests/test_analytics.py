@@ -91,6 +91,14 @@ def test_clipping_keeps_opens_exactly_on_the_limit_and_repeats_as_needed(spark,
     assert tuples(result, "kept", "removed", "rounds") == [(19, 0, 0), (20, 5, 5)]
 
 
+def test_daily_volume_is_null_only_if_the_total_itself_overflows(spark, data_dir):
+    volumes = {1: [2**62, 2**62, -(2**62)], 2: [2**62, 2**62]}
+    bars = [bar(key, f"1{n}:00", volume=v) for key in volumes for n, v in enumerate(volumes[key])]
+    put(data_dir, PRICES, bars)
+    totals = dict(tuples(analytics.daily_bars(spark, data_dir), "stock_sk", "volume"))
+    assert totals == {1: 2**62, 2: None}
+
+
 def test_listings_are_grouped_by_any_chain_of_shared_contacts(spark, tables_dir):
     companies = input_table(tables_dir, COMPANIES).to_pylist()
     group = {row["stock_sk"]: row["stock_sk"] for row in companies}

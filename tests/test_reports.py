@@ -58,6 +58,14 @@ def test_top_performers_pool_three_clock_hours_and_come_in_rank_order(spark, mar
     ]
 
 
+def test_ranks_separate_prices_that_are_the_same_double(spark, market, either_size):
+    ticks = {1: 9, 2: 8, 3: 9}
+    put(market, PRICES, [bar(key, "20:00", f"999999999999.99999{ticks[key]}") for key in ticks])
+    ranking = reports.top_performers_report(spark, market)
+    ranks = tuples(ranking, "stock_symbol", "rank_highest_avg", "rank_lowest_p5")
+    assert sorted(ranks) == [("aaa", 1, 2), ("bbb", 3, 1), ("ccc", 1, 2)]
+
+
 def test_moving_averages_skip_null_opens(spark, market):
     averages = [row[-1] for row in tuples(reports.moving_average_report(spark, market))]
     assert averages == [10, 15, 20, 25, 25, 28, 200 / 6, 50, 35, 5, 10]
@@ -75,7 +83,7 @@ def test_statistics_ignore_a_load_until_they_are_refreshed(spark, market, output
     warehouse = Warehouse(spark, output_dir, market)
     warehouse.companies.write(warehouse.companies.read())
     stats = refresh_stats(warehouse)
-    days = ["2024-01-04 23:00", "2024-01-05 01:00"]
+    days = ["2024-02-29 23:00", "2024-03-01 01:00"]
     landed = frame(spark, LONG_PRICES.schema, [delivery(1, "DDD", day, 1.0) for day in days])
 
     load_bars(warehouse, [landed], TRIAL_RUN_TIME)
@@ -90,6 +98,6 @@ def test_statistics_ignore_a_load_until_they_are_refreshed(spark, market, output
     refresh_since(warehouse, TRIAL_RUN_TIME)
 
     assert ranked_hours() == set(days)
-    assert "snapshot=00000001/price_date=2024-01-02" in stats.current().folders
-    assert not any("2024-01-02" in path for path in read_recent(stats).inputFiles())
+    assert "snapshot=00000001/price_month=2024-01-01" in stats.current().folders
+    assert not any("2024-01-01" in path for path in read_recent(stats).inputFiles())
     assert_same_rows(stats.read(), refresh_stats(warehouse).read().toArrow())

@@ -98,6 +98,8 @@ def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFr
     undecayed = F.sum(F.expr(f"double(open_price) / pow({decay}, step)"))
     steps = (
         bars.withColumn("price_date", F.to_date("price_time"))
+        # The join below implies this filter. Stated here, it lets both sides share one shuffle.
+        .where("stock_sk IS NOT NULL AND price_date IS NOT NULL")
         .withColumn("day_opens", F.count("open_price").over(running([*DAY_KEY], "price_time")))
         .withColumn("block", F.expr(f"greatest(day_opens - 1, 0) div {block_opens}"))
         .withColumn("step", F.expr(f"day_opens - block * {block_opens}"))

@@ -3,35 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.bars import split_ratio, total_volume
 from tickloom.functions.clock import BAR_SECONDS, clock_seconds, period_start
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, DAY_KEY, PRICES
 
 
-def split_ratio() -> Column:
-    """The new shares per old one that a bar records, or null if it records no split."""
-    return F.expr("if(stock_splits > 0, double(stock_splits), NULL)")
-
-
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily open, high, low, close, volume, dividends and volume-weighted price.
 
     Nulls are skipped throughout. A volume that doesn't fit 64 bits is null.
     """
-    traded = "if(close_price IS NOT NULL AND volume > 0, double(volume), NULL)"
-    measures = {
-        "bars": "count(*)",
-        "open_price": "min_by(open_price, price_time) FILTER (WHERE open_price IS NOT NULL)",
-        "high_price": "max(high_price)",
-        "low_price": "min(low_price)",
-        "close_price": "max_by(close_price, price_time) FILTER (WHERE close_price IS NOT NULL)",
-        "volume": "try_sum(volume)",
-        "dividends": "sum(dividends)",
-        "vwap": f"sum(close_price * {traded}) / sum({traded})",
-    }
-    days = read_table(spark, data_dir, PRICES).groupBy(*DAY_KEY)
-    return days.agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
+    traded = F.expr("if(close_price IS NOT NULL AND volume > 0, double(volume), NULL)")
+
+    def time_if_present(price: str) -> Column:
+        return F.when(F.isnotnull(price), F.col("price_time"))
+
+    return (
+        read_table(spark, data_dir, PRICES)
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count("*").alias("bars"),
+            F.min_by("open_price", time_if_present("open_price")).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", time_if_present("close_price")).alias("close_price"),
+            total_volume().alias("volume"),
+            F.sum("dividends").alias("dividends"),
+            (F.sum(F.col("close_price") * traded) / F.sum(traded)).alias("vwap"),
+        )
+    )
 
 
 def fill_bar_grid(spark: SparkSession, data_dir: str, step_seconds: int = BAR_SECONDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.bars import split_ratio
+from tickloom.functions.bars import last_positive, split_ratio
 from tickloom.functions.clock import subtract_hours, truncate_to_hour
 from tickloom.functions.numbers import percent_difference, price_ratio
 from tickloom.operators.joins import lookup_join
@@ -108,7 +108,7 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, PRICES)
         .groupBy(*DAY_KEY)
         .agg(
-            F.expr("max_by(close_price, price_time) FILTER (WHERE close_price > 0)").alias("close"),
+            last_positive("close_price").alias("close"),
             F.sum(F.greatest("dividends", F.lit(0))).alias("dividends"),
             F.coalesce(F.product(split_ratio()), F.lit(1.0)).alias("splits"),
         )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.bars import split_ratio
 from tickloom.feeds.prices import company_symbols
+from tickloom.functions.bars import last_positive, split_ratio
 from tickloom.functions.clock import BAR_SECONDS, HOUR_SECONDS, period_number, period_start
 from tickloom.functions.numbers import price_ratio
 from tickloom.functions.text import normalize_symbol
@@ -76,7 +76,7 @@ def split_record_audit(spark: SparkSession, data_dir: str, tolerance: float = 1.
         read_table(spark, data_dir, PRICES)
         .groupBy(*DAY_KEY)
         .agg(
-            F.expr("max_by(close_price, price_time) FILTER (WHERE close_price > 0)").alias("close"),
+            last_positive("close_price").alias("close"),
             F.product(split_ratio()).alias("recorded_ratio"),
         )
         .dropna(subset="close")

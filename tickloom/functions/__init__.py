@@ -1 +1 @@
-"""Column expressions for wall-clock times, exact numbers and symbols."""
+"""Column expressions for wall-clock times, exact numbers, symbols and bars."""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.bars import last_positive
 from tickloom.functions.clock import BAR_SECONDS, DAY_SECONDS, period_number, truncate_to_hour
 from tickloom.functions.numbers import clamp, price_ratio
 from tickloom.models.regression import fit_linear
@@ -39,8 +40,8 @@ def forecast_next_hour_open(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("sum(open_price) FILTER (WHERE open_price > 0)").alias("open_sum"),
             F.expr("count_if(open_price > 0)").alias("opens"),
-            F.expr("max_by(open_price, price_time) FILTER (WHERE open_price > 0)").alias("open"),
-            F.expr("max_by(close_price, price_time) FILTER (WHERE close_price > 0)").alias("close"),
+            last_positive("open_price").alias("open"),
+            last_positive("close_price").alias("close"),
         )
         .where("opens > 0")
         .withColumn("avg_open", price_ratio("open_sum", "opens"))

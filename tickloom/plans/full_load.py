@@ -12,6 +12,7 @@ from tickloom.functions.columns import constant_array
 from tickloom.plans.cashflow import load_statements
 from tickloom.plans.companies import load_profiles
 from tickloom.plans.prices import load_bars
+from tickloom.session import run_together
 from tickloom.sources.landing import LONG_PRICES, PROFILES, STATEMENTS, WATCHLIST, read_feed
 from tickloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
@@ -23,7 +24,7 @@ def run_load(
     run_time: datetime,
     with_wide_prices: bool = True,
 ) -> None:
-    """Load profiles, then statements, then bars, so that facts reach companies that are new.
+    """Load profiles, and then statements and bars, so that facts reach companies that are new.
 
     All feeds are checked before anything is written. Each table is published whole and each merge
     can be repeated, so a stopped load is finished by running it again.
@@ -48,8 +49,11 @@ def run_load(
     price_feeds.append(read_feed(spark, landing_dir, LONG_PRICES))
 
     load_profiles(warehouse, requested(profiles, "stock_symbol"), run_time)
-    load_statements(warehouse, requested(statements, "stock_symbol"), run_time)
-    load_bars(warehouse, [requested(feed, "ticker") for feed in price_feeds], run_time)
+    run_together(
+        spark,
+        lambda: load_statements(warehouse, requested(statements, "stock_symbol"), run_time),
+        lambda: load_bars(warehouse, [requested(feed, "ticker") for feed in price_feeds], run_time),
+    )
 
 
 def summarize_companies(warehouse: Warehouse) -> DataFrame:

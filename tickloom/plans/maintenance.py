@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds.prices import company_symbols
+from tickloom.functions.bars import total_volume
 from tickloom.functions.columns import quoted
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import latest_per_key
@@ -25,7 +26,7 @@ def control_totals(bars: DataFrame) -> DataFrame:
         F.max("price_time").alias("last_time"),
         F.count_if(F.isnull("open_price")).alias("null_opens"),
         F.sum("open_price").alias("open_sum"),
-        F.try_sum("volume").alias("volume"),
+        total_volume().alias("volume"),
     )
 
 

@@ -17,6 +17,8 @@ from tickloom.sources.warehouse import Warehouse
 
 TRAILING_HOURS = 3
 
+_HOURS_IN_SHORTEST_MONTH = 28 * 24
+
 
 def latest_hour(stats: DataFrame) -> Column:
     """The greatest ``price_hour``, as a subquery that Spark evaluates once."""
@@ -31,8 +33,9 @@ def trailing_hours(stats: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
 
 
 def read_recent(stats: Table, hours: int = TRAILING_HOURS) -> DataFrame:
-    """The stored statistics of just those dates that the last hours can lie in."""
-    return stats.read(stats.dates()[-(math.ceil((hours - 1) / 24) + 1) :])
+    """The stored statistics of just those months that the last hours can lie in."""
+    months = math.ceil((hours - 1) / _HOURS_IN_SHORTEST_MONTH) + 1
+    return stats.read(stats.dates()[-months:])
 
 
 def with_performance_ranks(hours: DataFrame, pool: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The scheduled run: from landed data to published reports."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tickloom.plans.prices import load_bars
 from tickloom.reports.latest_hour import hourly_returns, read_recent, top_performers
 from tickloom.reports.moving_average import moving_averages
 from tickloom.reports.statistics import HOURLY_STATS, refresh_stats
+from tickloom.session import run_together
 from tickloom.sources.landing import LONG_PRICES, PROFILES, read_feed
 from tickloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
@@ -18,11 +20,16 @@ def publish_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     stats = warehouse.table(HOURLY_STATS)
     bars, companies = warehouse.prices.read(), warehouse.companies.read()
     reports = {
-        "report_moving_average": moving_averages(bars, companies),
-        "report_hourly_return": hourly_returns(stats.read()),
-        "report_top_performers": top_performers(read_recent(stats)),
+        "report_moving_average": lambda: moving_averages(bars, companies),
+        "report_hourly_return": lambda: hourly_returns(stats.read()),
+        "report_top_performers": lambda: top_performers(read_recent(stats)),
     }
-    return {name: warehouse.save(name, rows) for name, rows in reports.items()}
+
+    def publish(name: str) -> DataFrame:
+        return warehouse.save(name, reports[name]())
+
+    written = run_together(warehouse.spark, *(partial(publish, name) for name in reports))
+    return dict(zip(reports, written))
 
 
 def load_refresh_report(

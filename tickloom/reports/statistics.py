@@ -24,8 +24,9 @@ HOURLY_STATS = TableSpec(
     "stock_sk bigint, stock_symbol string, company_name string, price_hour string, bars bigint, "
     "opens bigint, open_sum decimal(28,6), avg_open double, "
     + ", ".join(f"{band} {BAND_TYPE}" for band in BANDS),
-    partition_by="price_date",
-    partition_from="to_date(price_hour)",
+    # A month of hourly rows is about as large as two days of bars.
+    partition_by="price_month",
+    partition_from="trunc(to_date(price_hour), 'month')",
     sort_by=("price_hour", "stock_sk"),
 )
 # The statistics as reports show them. The table keeps sums and decimals, which tie exactly.
@@ -71,11 +72,11 @@ def refresh_stats(warehouse: Warehouse) -> Table:
 def refresh_hours(stats: Table, bars: Table, companies: DataFrame, changed: DataFrame) -> None:
     """Recompute the company-hours in which a ``changed`` bar lies, from all their stored bars.
 
-    Dates without such an hour are neither read nor written. Repeating the call changes nothing.
+    Folders without such an hour are neither read nor written. Repeating the call changes nothing.
     """
-    hour = format_timestamp(truncate_to_hour("price_time")).alias("price_hour")
+    hour = truncate_to_hour("price_time").alias("price_hour")
     touched = materialize(changed.select("stock_sk", hour).distinct())
-    dates = stats.dates_of(touched)
+    dates = bars.dates_of(touched.withColumnRenamed("price_hour", "price_time"))
     affected = bars.read(dates).select("*", hour).join(touched, HOUR_KEY, "left_semi")
     stats.publish(stats.stage_upsert(company_hours(affected, companies), HOUR_KEY))
 

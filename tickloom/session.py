@@ -1,5 +1,9 @@
-"""Starting Spark for the command line. The library itself works with any session it is given."""
+"""Starting Spark, and sharing it between steps. The jobs work with any session they are given."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -12,3 +16,13 @@ def build_session(**settings: str) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     return SparkSession.builder.appName("tickloom").config(map=defaults | settings).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that a small one doesn't leave the cluster idle.
+
+    All steps run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -39,6 +39,8 @@ class TableSpec:
         partition_by: The date column that divides it into folders, if any.
         partition_from: The SQL expression that gives that date from the other columns.
         sort_by: The order of rows within each date's files.
+        rebalance: Whether a write first gathers each date's rows. That shuffle pays off where
+            writes span many dates, for each of which every task would otherwise leave a file.
     """
 
     name: str
@@ -47,6 +49,7 @@ class TableSpec:
     partition_by: str | None = None
     partition_from: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows with the date column that names their folder."""
@@ -213,7 +216,7 @@ class Table:
         if date is None:
             rows.write.parquet(f"{self.path}/{name}")
             return Snapshot(name, schema, [name])
-        if not is_laid_out:
+        if self.spec.rebalance and not is_laid_out:
             # Rebalancing spreads a busy date over many tasks and gives a quiet one a single file.
             rows = rows.hint("rebalance", date)
         in_order = rows.sortWithinPartitions(date, *self.spec.sort_by)

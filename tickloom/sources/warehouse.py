@@ -47,6 +47,7 @@ PRICES = TableSpec(
     partition_by="price_date",
     partition_from="to_date(price_time)",
     sort_by=BAR_KEY,
+    rebalance=True,
 )
 
 # Every other column of the cash-flow fact is a metric, added when its line item first arrives.

@@ -21,7 +21,13 @@ from tickloom.streaming.upserts import streamed_bars
 _OPENS = f"stock_sk bigint, price_time timestamp_ntz, open_price {PRICE_TYPE}, {STREAM_SEQ} bigint"
 
 ALL_OPENS = replace(PRICES, name="live_opens", schema=_OPENS)
-LIVE_STATS = replace(HOURLY_STATS, name="live_hourly_stats")
+# By day rather than by month, since every batch rewrites the folder that it touches.
+LIVE_STATS = replace(
+    HOURLY_STATS,
+    name="live_hourly_stats",
+    partition_by="price_date",
+    partition_from="to_date(price_hour)",
+)
 WINDOW_OPENS = TableSpec("live_window_opens", _OPENS)
 LIVE_AVERAGES = TableSpec(
     "live_moving_averages",

@@ -28,8 +28,8 @@ from tickloom.streaming.runner import STREAM_SEQ, run_stream
 CASHFLOW_CELLS = TableSpec(
     "live_cashflow_cells",
     f"stock_sk bigint, fiscal_date date, metric string, amount {AMOUNT_TYPE}, ingest_seq bigint",
-    partition_by="year_start",
-    partition_from="trunc(fiscal_date, 'year')",
+    partition_by="quarter_start",
+    partition_from="trunc(fiscal_date, 'quarter')",
     sort_by=QUARTER_KEY,
 )
 _CELL_COLUMNS = (*QUARTER_KEY, "metric", "amount", "ingest_seq")
@@ -69,8 +69,8 @@ def merge_statement_batch(warehouse: Warehouse, statements: DataFrame) -> None:
     lines = metric_lines(statements).withColumn("stock_symbol", stored_text("stock_symbol"))
     keyed = with_stock_key(lines, warehouse.companies.read(), ["ingest_seq"])
     cells = statement_cells(keyed).withColumn("amount", storable_amount("amount"))
-    years = table.dates_of(cells)
-    both = table.read(years).select(*_CELL_COLUMNS).union(cells.select(*_CELL_COLUMNS))
+    quarters = table.dates_of(cells)
+    both = table.read(quarters).select(*_CELL_COLUMNS).union(cells.select(*_CELL_COLUMNS))
     # By now a quarter has one row per metric, so this window is small.
     winning_seq = F.max("ingest_seq").over(Window.partitionBy(*QUARTER_KEY))
     merged = (
@@ -78,7 +78,7 @@ def merge_statement_batch(warehouse: Warehouse, statements: DataFrame) -> None:
         .withColumn("winning_seq", winning_seq)
         .where("ingest_seq = winning_seq")
     )
-    table.write(merged.select(*_CELL_COLUMNS), years)
+    table.write(merged.select(*_CELL_COLUMNS), quarters)
 
 
 def stream_upsert_prices(
