@@ -145,9 +145,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows in any order. Doubles may differ in their last digits."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert list(map(_type_name, actual.schema)) == list(map(_type_name, expected.schema))
     assert actual.num_rows == expected.num_rows

@@ -1,8 +1,20 @@
 """Every job whose result SQL can state is compared with that SQL, as DuckDB runs it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, frame, plan_of, run_sql
+from tests.support import (
+    AS_IF_LARGE,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    sample_dir,
+    settings,
+)
+from tickloom import streaming
 from tickloom.jobs import all_jobs, equivalent_sql
 
 JOBS = all_jobs()
@@ -10,18 +22,59 @@ JOBS_WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 ROWS_WITHOUT_INPUT = {"warehouse_integrity_audit": 7, "approx_feed_distincts": 1}
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_equals_its_sql(spark, tables_dir, name):
-    result = JOBS[name](spark, tables_dir)
+def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
+    """The rows and plan of each job that a selected test needs. Small jobs run best together."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    # Streams take turns, because PySpark cannot start a session's first two at the same moment.
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name in streaming.__all__ else batches).submit(run, name)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark):
+    return run_selected_jobs(request, spark, sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_as_if_large(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, odd_dir)
+
 
-    assert_same_rows(result, run_sql(tables_dir, equivalent_sql(JOBS[name])))
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
+def assert_equals_sql(name, outcomes, data_dir):
+    rows, plan = outcomes[name].result()
+    assert_same_rows(rows, run_sql(data_dir, equivalent_sql(JOBS[name])))
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert unwanted not in plan
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_equals_its_sql_on_the_sample(on_sample, name):
+    assert_equals_sql(name, on_sample, sample_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_equals_its_sql_on_odd_tables(on_odd_as_if_large, odd_dir, name):
+    assert_equals_sql(name, on_odd_as_if_large, odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_accepts_empty_tables(on_empty, name):
+    rows, _ = on_empty[name].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("other", [[], [("b", 1.0)], [("a", 1.00001)], [("a", None)]])
