@@ -1,5 +1,7 @@
 """The command line, from landed feeds to published reports."""
 
+import pytest
+
 from tests.support import sample_dir
 from tickloom.cli import main
 from tickloom.jobs import all_jobs
@@ -13,6 +15,11 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_a_mistyped_warehouse_is_refused_rather_than_reported_as_empty(spark, output_dir):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["report", "--warehouse", output_dir])
+
+
 def test_from_landed_feeds_to_reports_and_queries(spark, output_dir, tmp_path, capsys):
     warehouse, result = ["--warehouse", output_dir], str(tmp_path / "result")
 

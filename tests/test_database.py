@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import STORED_AT, at, bar, company, frame, put, tuples
+from tests.support import STORED_AT, assert_same_rows, at, bar, company, frame, put, tuples
 from tickloom.plans.cashflow import load_statements
 from tickloom.plans.export import export_warehouse
 from tickloom.sources.database import Database
@@ -69,6 +69,16 @@ def test_wall_clock_times_survive_a_jvm_that_keeps_daylight_saving(spark, databa
         zones.setDefault(usual)
 
 
+def test_an_export_and_its_repeat_read_back_as_the_tables(spark, database, odd_dir):
+    warehouse = Warehouse(spark, seed_dir=odd_dir)
+    for _ in range(2):
+        export_warehouse(warehouse, database)
+        for table in (warehouse.companies, warehouse.cashflow, warehouse.prices):
+            stored = table.read().drop("price_date")
+            exported = database.read(table.spec.name, stored.schema, "stock_sk")
+            assert_same_rows(exported, stored.toArrow())
+
+
 def test_an_exported_star_schema_gains_new_line_items(spark, database, data_dir, output_dir):
     put(data_dir, COMPANIES, [company(1, "aaa", city="øslo")])
     put(data_dir, CASHFLOW, [(5, 1, "aaa", date(2024, 3, 31), STORED_AT)])

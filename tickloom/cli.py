@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Merge landed profiles, statements and bars into the warehouse."""
-    warehouse = _open(arguments)
+    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.seed)
     symbols = arguments.symbols or read_feed(warehouse.spark, arguments.landing, WATCHLIST)
     run_load(arguments.landing, warehouse, symbols, arguments.run_time, not arguments.no_wide_feed)
 
@@ -88,7 +88,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _open(arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse, arguments.seed)
+    """The warehouse, which must be loaded or seeded: a mistyped path would read as empty."""
+    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.seed)
+    if not warehouse.companies.exists():
+        raise SystemExit(f"There is no warehouse at {arguments.warehouse}; run `load` first")
+    return warehouse
 
 
 def _instant(text: str) -> datetime:

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ class Database:
             return cls(spark, url)
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        folder = scratch_dir(spark, "database").removeprefix("file:")
+        folder = urlparse(scratch_dir(spark, "database")).path
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def prepare_table(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
@@ -102,16 +103,18 @@ class Database:
             writer = writer.option("createTableColumnTypes", texts)
         with self._staging_table() as staging:
             writer.jdbc(self.url, staging, properties=self.properties)
-            if self._row_count(staging) == rows.count():
+            has_text = any(kind == "string" for _, kind in rows.dtypes)
+            if not has_text and self._row_count(staging) == rows.count():
                 self._merge(staging, table, rows.schema, keys)
                 return
-            # A task that was lost after it had committed has written its rows twice.
+            # Spark stages text as large objects, which merge badly, and a task that was lost after
+            # it had committed has written its rows twice. A typed, distinct copy cures both.
             with self._staging_table() as distinct:
                 self._copy_distinct(staging, distinct, as_text.schema)
                 self._merge(distinct, table, rows.schema, keys)
 
     def read(self, table: str, columns: StructType, spread_by: str) -> DataFrame:
-        """A table's columns, read in parallel by the remainder of a non-null SQL integer."""
+        """A table's columns, read in parallel by the remainder of a SQL integer expression."""
         selected, times = ["t.*"], {}
         for place, name in enumerate(_wall_clock_columns(columns)):
             time, date, seconds = _identifier(name), f"date_{place}", f"seconds_{place}"
@@ -122,8 +125,8 @@ class Database:
                 f"cast(date({date}) AS timestamp_ntz) + make_dt_interval(0, 0, 0, {seconds})"
             )
         query = f"(SELECT {', '.join(selected)} FROM {self._qualified(table)} t) s"
-        count = self.connections
-        slices = [f"ABS({{fn MOD({spread_by}, {count})}}) = {n}" for n in range(count)]
+        remainder = f"COALESCE(ABS({{fn MOD({spread_by}, {self.connections})}}), 0)"
+        slices = [f"{remainder} = {number}" for number in range(self.connections)]
         reader = self.spark.read.option("fetchsize", 10_000)
         rows = reader.jdbc(self.url, query, predicates=slices, properties=self.properties)
         return rows.withColumns(times).to(columns.toNullable())
