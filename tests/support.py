@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,12 @@ def input_table(data_dir: str, table: Feed | TableSpec) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{table.name}.parquet")
 
 
+def stored_bars(data_dir: str) -> pd.DataFrame:
+    """The price fact in key order, with each bar's ``day`` and its ``open`` as a float."""
+    bars = input_table(data_dir, warehouse.PRICES).to_pandas().sort_values(list(warehouse.BAR_KEY))
+    return bars.assign(day=bars.price_time.dt.normalize(), open=bars.open_price.astype(float))
+
+
 def records(result: DataFrame) -> list[dict]:
     """A result's rows as dictionaries, in the order delivered."""
     return result.toArrow().to_pylist()

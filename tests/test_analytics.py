@@ -20,6 +20,7 @@ from tests.support import (
     records,
     run_sql,
     sample_dir,
+    stored_bars,
     tuples,
 )
 from tickloom import analytics, audits
@@ -149,13 +150,17 @@ def assert_rank_within(opens, estimate, share, error):
     assert bisect_right(opens, estimate) >= (share - error) * len(opens) - 1
 
 
-def sorted_opens(data_dir, group):
-    sql = f"""SELECT {group}, list(open_price::DOUBLE ORDER BY open_price) AS opens,
-                  count(DISTINCT price_time::DATE) AS dates
-              FROM fact_price_intraday JOIN dim_company USING (stock_sk)
-              WHERE open_price IS NOT NULL GROUP BY ALL"""
-    rows = (list(row.values()) for row in run_sql(data_dir, sql).to_pylist())
-    return {tuple(key): (opens, dates) for *key, opens, dates in rows}
+def sorted_opens(data_dir, group_of):
+    """Per group of a company and a date, the sorted opens and the number of dates with one."""
+    companies = {row["stock_sk"]: row for row in input_table(data_dir, COMPANIES).to_pylist()}
+    opens, dates = defaultdict(list), defaultdict(set)
+    bars = stored_bars(data_dir).dropna(subset="open")
+    for key, day, price in zip(bars.stock_sk, bars.day.dt.date, bars.open):
+        if key in companies:
+            group = group_of(companies[key], day)
+            opens[group].append(price)
+            dates[group].add(day)
+    return {group: (sorted(opens[group]), len(dates[group])) for group in opens}
 
 
 @pytest.fixture(params=["largest_sample", "odd"])
@@ -165,9 +170,9 @@ def sketched_dir(request, odd_dir):
 
 
 def test_company_bands_are_within_one_percent_in_rank(spark, sketched_dir):
-    expected = sorted_opens(sketched_dir, "stock_symbol")
+    expected = sorted_opens(sketched_dir, lambda owner, _: owner["stock_symbol"])
     for symbol, count, *bands in tuples(analytics.approx_price_bands(spark, sketched_dir)):
-        opens, _ = expected.pop((symbol,))
+        opens, _ = expected.pop(symbol)
         assert count == len(opens)
         for estimate, share in zip(bands, (0.05, 0.5, 0.95), strict=True):
             assert_rank_within(opens, estimate, share, 0.01)
@@ -175,7 +180,9 @@ def test_company_bands_are_within_one_percent_in_rank(spark, sketched_dir):
 
 
 def test_weekly_bands_from_the_sketches_are_within_two_percent(spark, sketched_dir, output_dir):
-    expected = sorted_opens(sketched_dir, "sector, date_trunc('week', price_time)::DATE")
+    expected = sorted_opens(
+        sketched_dir, lambda owner, day: (owner["sector"], day - timedelta(day.weekday()))
+    )
     result = analytics.approx_weekly_sector_bands(spark, sketched_dir, output_dir)
     for sector, week, count, days, low, high in tuples(result):
         opens, dates = expected.pop((sector, week))
@@ -187,12 +194,14 @@ def test_weekly_bands_from_the_sketches_are_within_two_percent(spark, sketched_d
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables_dir):
-    sql = """SELECT coalesce(fetch_date, 'all'), count(*), count(DISTINCT symbol),
-                 count(DISTINCT (symbol, date_trunc('second', datetime + INTERVAL 500 MILLISECOND)))
-             FROM (SELECT *, upper(trim(ticker, ' ')) AS symbol,
-                       fetched_at::DATE::VARCHAR AS fetch_date FROM prices_long)
-             WHERE symbol <> '' AND datetime IS NOT NULL GROUP BY ROLLUP (fetch_date) ORDER BY 1"""
-    exact = [tuple(row.values()) for row in run_sql(tables_dir, sql).to_pylist()]
+    periods = defaultdict(list)
+    for row in input_table(tables_dir, LONG_PRICES).to_pylist():
+        symbol = (row["ticker"] or "").strip(" ").upper()
+        if symbol and row["datetime"]:
+            time = (row["datetime"] + timedelta(seconds=0.5)).replace(microsecond=0)
+            for period in (str(row["fetched_at"].date()), "all"):
+                periods[period].append((symbol, time))
+    exact = sorted((p, len(bars), len(dict(bars)), len(set(bars))) for p, bars in periods.items())
     estimated = sorted(tuples(audits.approx_feed_distincts(spark, tables_dir)))
     for found, wanted in zip(estimated, exact, strict=True):
         assert found[:2] == wanted[:2]

@@ -1,12 +1,15 @@
 """The command line, from landed feeds to published reports."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
-from tests.support import sample_dir
+from tests.support import company, put, sample_dir, tuples
 from tickloom.cli import main
 from tickloom.jobs import all_jobs
 from tickloom.sources.tables import TableSpec, read_table
-from tickloom.sources.warehouse import PRICES
+from tickloom.sources.warehouse import CASHFLOW, COMPANIES, PRICES
 
 
 def test_every_job_is_listed_with_a_summary(capsys):
@@ -20,6 +23,23 @@ def test_a_mistyped_warehouse_is_refused_rather_than_reported_as_empty(spark, ou
         main(["report", "--warehouse", output_dir])
 
 
+def test_a_csv_of_quarters_is_loaded_to_the_cent(spark, data_dir, output_dir, tmp_path):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, CASHFLOW, [])
+    export = tmp_path / "quarters.csv"
+    export.write_text(
+        "Line,Stock Symbol,Fiscal Date,Net Income\n"
+        "10,AAA,31.03.2024,12345678901234567.89\n"
+        "9,AAA,2024-03-31,1\n"
+    )
+    options = ["--order-by", "Line", "--date-format", "dd.MM.yyyy", "--seed", data_dir]
+
+    main(["load-quarters", str(export), "--warehouse", output_dir, *options])
+
+    stored = tuples(read_table(spark, output_dir, CASHFLOW), "fiscal_date", "net_income")
+    assert stored == [(date(2024, 3, 31), Decimal("12345678901234567.89"))]
+
+
 def test_from_landed_feeds_to_reports_and_queries(spark, output_dir, tmp_path, capsys):
     warehouse, result = ["--warehouse", output_dir], str(tmp_path / "result")
 

@@ -5,10 +5,21 @@ from decimal import Decimal
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import add_file, at, bar, company, input_table, put, run_sql, sample_dir, tuples
+from tests.support import (
+    add_file,
+    at,
+    bar,
+    company,
+    input_table,
+    put,
+    sample_dir,
+    stored_bars,
+    tuples,
+)
 from tickloom import models
 from tickloom.sources.warehouse import CASHFLOW, COMPANIES, PRICES
 
@@ -27,16 +38,13 @@ def copy_changed(source_dir, target_dir, spec, change):
 
 def test_the_open_forecast_beats_repeating_the_previous_hour(spark):
     rows = run(spark, models.forecast_next_hour_open, sample_dir(LARGEST_SAMPLE))
-    expected = run_sql(
-        sample_dir(LARGEST_SAMPLE),
-        """SELECT *, lag(mean) OVER (PARTITION BY stock_sk ORDER BY price_hour) AS previous
-           FROM (SELECT stock_sk, date_trunc('hour', price_time) AS price_hour, avg(open_price) mean
-                 FROM fact_price_intraday WHERE open_price > 0 GROUP BY ALL)
-           QUALIFY price_hour::DATE = max(price_hour::DATE) OVER () ORDER BY 1, 2""",
-    )
+    bars = stored_bars(sample_dir(LARGEST_SAMPLE)).query("open > 0")
+    means = bars.groupby(["stock_sk", bars.price_time.dt.floor("h")]).open.mean()
+    hours = means.to_frame().assign(previous=means.groupby("stock_sk").shift()).reset_index()
+    expected = hours[hours.price_time >= bars.day.max()].dropna()
     in_order = rows.sort_values(["stock_sk", "price_hour"])
-    np.testing.assert_allclose(in_order.avg_open, expected["mean"])
-    np.testing.assert_allclose(in_order.previous_avg_open, expected["previous"])
+    np.testing.assert_allclose(in_order.avg_open, expected.open)
+    np.testing.assert_allclose(in_order.previous_avg_open, expected.previous)
 
     def error(forecast):
         return (forecast / rows.avg_open - 1).abs().median()
@@ -46,15 +54,11 @@ def test_the_open_forecast_beats_repeating_the_previous_hour(spark):
 
 def test_the_volume_forecast_beats_the_stocks_usual_level(spark):
     rows = run(spark, models.forecast_bar_volume, sample_dir(LARGEST_SAMPLE))
-    expected = run_sql(
-        sample_dir(LARGEST_SAMPLE),
-        """SELECT exp(avg(ln(volume)) FILTER (NOT is_test) OVER (PARTITION BY stock_sk)) AS usual
-           FROM (SELECT *, price_time::DATE = max(price_time::DATE) OVER () AS is_test
-                 FROM fact_price_intraday WHERE volume > 0)
-           QUALIFY is_test AND usual IS NOT NULL ORDER BY stock_sk, price_time""",
-    )
+    bars = stored_bars(sample_dir(LARGEST_SAMPLE)).query("volume > 0")
+    earlier, latest = bars[bars.day < bars.day.max()], bars[bars.day == bars.day.max()]
+    usual = np.exp(np.log(earlier.volume).groupby(earlier.stock_sk).mean())
     in_order = rows.sort_values(["stock_sk", "price_time"])
-    np.testing.assert_allclose(in_order.baseline_volume, expected["usual"])
+    np.testing.assert_allclose(in_order.baseline_volume, latest.stock_sk.map(usual).dropna())
 
     def error(forecast):
         return np.sqrt((np.log(forecast / rows.volume) ** 2).mean())
@@ -93,16 +97,14 @@ def test_with_nothing_to_learn_from_the_previous_mean_is_repeated(spark, data_di
     assert tuples(models.forecast_next_hour_open(spark, data_dir)) == [(1, at("10:00"), 13, 10, 10)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", LARGEST_SAMPLE])
-def test_tiers_are_tight_and_stocks_lie_nearest_their_own(spark, scale):
-    rows = run(spark, models.cluster_stocks, sample_dir(scale)).sort_values("stock_sk")
-    features = run_sql(
-        sample_dir(scale),
-        """SELECT avg(ln(open_price)), avg(ln(volume)),
-               ln(count(*) / count(DISTINCT price_time::DATE))
-           FROM fact_price_intraday WHERE open_price > 0 AND volume > 0
-           GROUP BY stock_sk ORDER BY stock_sk""",
-    ).to_pandas()
+@pytest.mark.parametrize("tables", ["odd", "sf0.001", LARGEST_SAMPLE])
+def test_tiers_are_tight_and_stocks_lie_nearest_their_own(spark, odd_dir, tables):
+    folder = odd_dir if tables == "odd" else sample_dir(tables)
+    rows = run(spark, models.cluster_stocks, folder).sort_values("stock_sk")
+    features = pd.DataFrame(
+        [*np.log(bars[["open", "volume"]]).mean(), np.log(len(bars) / bars.day.nunique())]
+        for _, bars in stored_bars(folder).query("open > 0 and volume > 0").groupby("stock_sk")
+    )
     points = rows.filter(like="z_")
     np.testing.assert_allclose(points, (features - features.mean()) / features.std(ddof=0))
 

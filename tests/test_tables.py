@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bar, frame, put, tuples
-from tickloom.sources.scratch import scratch_dir
+from tickloom.scratch import scratch_dir
 from tickloom.sources.tables import TableSpec, read_table
 from tickloom.sources.warehouse import PRICES, Warehouse
 

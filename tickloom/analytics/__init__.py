@@ -1,10 +1,6 @@
 """Exact and sketched analyses of prices, sectors and cash flow."""
 
-from tickloom.analytics.averages import (
-    exponential_moving_average,
-    moving_average_by_clock,
-    moving_average_crossings,
-)
+from tickloom.analytics.averages import moving_average_by_clock, moving_average_crossings
 from tickloom.analytics.bars import daily_bars, fill_bar_grid, split_adjusted_prices
 from tickloom.analytics.distributions import (
     approx_price_bands,
@@ -25,6 +21,7 @@ from tickloom.analytics.listings import link_related_listings
 from tickloom.analytics.peers import closest_industry_peers
 from tickloom.analytics.risk import market_beta, stock_risk_summary
 from tickloom.analytics.sectors import sector_index, sector_stats_rollup, top_movers_by_sector
+from tickloom.analytics.smoothing import exponential_moving_average
 
 __all__ = [
     "approx_price_bands",

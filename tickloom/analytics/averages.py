@@ -1,6 +1,4 @@
-"""Other moving averages of the open than the 13-bar one, and the signals where it is crossed."""
-
-import math
+"""The moving average over a true clock hour, and the signals where the 13-bar one is crossed."""
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,13 +7,9 @@ from tickloom.functions.clock import clock_seconds
 from tickloom.functions.numbers import price_ratio
 from tickloom.operators.series import crowded_days, look_back, look_back_seconds, with_previous
 from tickloom.reports.moving_average import WINDOW_BARS, add_moving_average
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
-from tickloom.sources.warehouse import BAR_KEY, DAY_KEY, PRICES
-
-# A double holds e^500 times any price with room to spare, and e^-746 is zero in it.
-_SAFE_EXPONENT = 500
-_VANISHING_EXPONENT = 746
+from tickloom.sources.warehouse import BAR_KEY, PRICES
 
 
 def moving_average_by_clock(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
@@ -76,74 +70,5 @@ def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where("direction != previous.direction").select(shown)
 
 
-def with_exponential_average(bars: DataFrame, span: int = WINDOW_BARS) -> DataFrame:
-    """Add ``ema``, which starts at a stock's first open and stands still on bars without one.
-
-    The recurrence is linear, so a history splits into blocks that are computed side by side:
-    ``ema = carried * decay^step + own``, where ``own`` is what the block's opens contribute and
-    ``carried``, the average before the block, follows from one summary row per block.
-    """
-    if span < 2:
-        raise ValueError("The span must be at least 2")
-    weight = 2 / (span + 1)
-    decay = f"{1 - weight!r}d"
-    block_opens = int(_SAFE_EXPONENT / -math.log(1 - weight))
-    memory = math.ceil(_VANISHING_EXPONENT / -math.log(1 - weight))
-
-    def running(keys: list[str], *order: str) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    # A block is a day, or part of one if dividing by the decay of all its opens would overflow.
-    block_key = [*DAY_KEY, "block"]
-    undecayed = F.sum(F.expr(f"double(open_price) / pow({decay}, step)"))
-    steps = (
-        bars.withColumn("price_date", F.to_date("price_time"))
-        # The join below implies this filter. Stated here, it lets both sides share one shuffle.
-        .where("stock_sk IS NOT NULL AND price_date IS NOT NULL")
-        .withColumn("day_opens", F.count("open_price").over(running([*DAY_KEY], "price_time")))
-        .withColumn("block", F.expr(f"greatest(day_opens - 1, 0) div {block_opens}"))
-        .withColumn("step", F.expr(f"day_opens - block * {block_opens}"))
-        .withColumn("undecayed", F.zeroifnull(undecayed.over(running(block_key, "price_time"))))
-        .withColumn("own", F.expr(f"undecayed * pow({decay}, step)") * weight)
-    )
-
-    in_stock = running(["stock_sk"], "price_date", "block")
-    # Blocks further back than this frame would be multiplied by exactly zero.
-    remembered = (
-        Window.partitionBy("stock_sk")
-        .orderBy("opens_before")
-        .rangeBetween(-memory - block_opens, -1)
-    )
-    contribution = F.expr("struct(own, opens_before + opens AS opens_through)")
-    carried = f"""aggregate(
-        earlier,
-        double(first_open) * pow({decay}, opens_before),
-        (total, other) -> total + other.own * pow({decay}, opens_before - other.opens_through))"""
-    start = F.expr(f"struct(block, struct({carried} AS carried, opens_before))")
-    days = (
-        steps.groupBy(block_key)
-        .agg(
-            F.max("step").alias("opens"),
-            F.max_by("own", "step").alias("own"),
-            F.max(F.expr("if(step = 1, open_price, NULL)")).alias("first_open"),
-        )
-        .withColumn("opens_before", F.sum("opens").over(in_stock) - F.col("opens"))
-        .withColumn("first_open", F.first("first_open", ignorenulls=True).over(in_stock))
-        .withColumn("earlier", F.collect_list(contribution).over(remembered))
-        .groupBy(*DAY_KEY)
-        .agg(F.map_from_entries(F.collect_list(start)).alias("starts"))
-    )
-    ema = f"""if(starts[block].opens_before + step > 0,
-                 starts[block].carried * pow({decay}, step) + own, NULL) AS ema"""
-    return steps.join(days, list(DAY_KEY)).selectExpr(*bars.columns, ema)
-
-
-def exponential_moving_average(
-    spark: SparkSession, data_dir: str, span: int = WINDOW_BARS
-) -> DataFrame:
-    """Every bar with the exponential moving average of its stock's opens."""
-    return with_exponential_average(_opens(spark, data_dir), span)
-
-
 def _opens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICES).select(*BAR_KEY, "open_price")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bars import split_ratio, total_volume
 from tickloom.functions.clock import BAR_SECONDS, clock_seconds, period_start
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, DAY_KEY, PRICES
 

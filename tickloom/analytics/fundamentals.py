@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.joins import join_latest_before, lookup_join
 from tickloom.operators.merge import latest_per_key
 from tickloom.operators.ranking import Order, exact_percentiles, with_ranks
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, CASHFLOW, COMPANIES, PRICES, QUARTER_KEY
 

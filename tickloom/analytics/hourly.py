@@ -8,7 +8,7 @@ from tickloom.functions.numbers import mean_percent_difference
 from tickloom.operators.joins import lookup_join
 from tickloom.reports.latest_hour import TRAILING_HOURS, with_performance_ranks
 from tickloom.reports.statistics import HOUR_KEY, stock_hours
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import COMPANIES, PRICES
 

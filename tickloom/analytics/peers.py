@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics.risk import hourly_log_returns
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.skew import shuffle_partitions
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import COMPANIES, PRICES
 

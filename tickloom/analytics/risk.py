@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR_SECONDS, period_number
 from tickloom.functions.numbers import log_return, price_ratio
 from tickloom.operators.joins import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import DAY_KEY, PRICES
 

@@ -10,7 +10,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.ranking import exact_percentiles
 from tickloom.reports.latest_hour import TRAILING_HOURS
 from tickloom.reports.statistics import BANDS
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import COMPANIES, DAY_KEY, PRICES
 

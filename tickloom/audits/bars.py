@@ -8,8 +8,8 @@ from tickloom.functions.bars import last_positive, split_ratio
 from tickloom.functions.clock import BAR_SECONDS, HOUR_SECONDS, period_number, period_start
 from tickloom.functions.numbers import price_ratio
 from tickloom.functions.text import normalize_symbol
+from tickloom.scratch import materialize
 from tickloom.sources.landing import WATCHLIST, read_feed
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, BAR_PRICES, COMPANIES, DAY_KEY, PRICES
 

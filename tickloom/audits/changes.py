@@ -10,8 +10,8 @@ from tickloom.functions.numbers import AMOUNT_LIMIT, finite, storable_amount
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import latest_per_key
 from tickloom.operators.series import with_previous
+from tickloom.scratch import materialize
 from tickloom.sources.landing import LONG_PRICES, PROFILES, STATEMENTS, read_feed
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table, read_table
 from tickloom.sources.warehouse import (
     BAR_KEY,

@@ -11,8 +11,8 @@ from tickloom.operators.cleaning import nan_to_null
 from tickloom.operators.merge import latest_per_key
 from tickloom.operators.ranking import exact_percentiles
 from tickloom.operators.series import with_previous
+from tickloom.scratch import materialize
 from tickloom.sources.landing import BAR_METRICS, LONG_PRICES, read_feed
-from tickloom.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 percent.
 _HLL_BITS = 14

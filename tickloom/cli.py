@@ -5,7 +5,10 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tickloom.jobs import all_jobs
+from tickloom.plans.cashflow import load_quarter_table
 from tickloom.plans.catch_up import catch_up
 from tickloom.plans.export import export_warehouse
 from tickloom.plans.full_load import run_load
@@ -30,6 +33,17 @@ def _load(arguments: argparse.Namespace) -> None:
     run_load(arguments.landing, warehouse, symbols, arguments.run_time, not arguments.no_wide_feed)
 
 
+def _load_quarters(arguments: argparse.Namespace) -> None:
+    """Merge a CSV export with a row per quarter and a column per line item."""
+    warehouse = _open(arguments)
+    # Amounts stay text until they are stored, so that no digit is lost in a double.
+    export = warehouse.spark.read.csv(arguments.csv, header=True, mode="FAILFAST")
+    quarters = export.withColumnRenamed(arguments.order_by, "ingest_seq").withColumn(
+        "ingest_seq", F.col("ingest_seq").cast("bigint")
+    )
+    load_quarter_table(warehouse, quarters, arguments.run_time, date_formats=arguments.date_format)
+
+
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Merge the price feed one fetch date at a time, skipping the loads that are finished."""
     warehouse = _open(arguments)
@@ -128,6 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, landed, stored, timed)
     load.add_argument("--symbols", nargs="+", help="the symbols to load; the watchlist by default")
     load.add_argument("--no-wide-feed", action="store_true", help="load the long price feed only")
+    quarters = add("load-quarters", _load_quarters, stored, timed)
+    quarters.add_argument("csv", help="a file or folder with a stock symbol and a fiscal date")
+    quarters.add_argument("--order-by", required=True, help="the column that numbers the rows")
+    quarters.add_argument("--date-format", nargs="+", default=[], help="patterns besides ISO")
     add("catch-up", _catch_up, landed, stored, timed)
     add("refresh", _refresh, stored, partial)
     add("report", _report, stored)

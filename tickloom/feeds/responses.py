@@ -10,8 +10,8 @@ from tickloom.feeds.statements import statement_cells
 from tickloom.feeds.watchlist import only_listed
 from tickloom.functions.text import normalize_symbol
 from tickloom.operators.merge import latest_per_key
+from tickloom.scratch import materialize
 from tickloom.sources.landing import RESPONSES, WATCHLIST, read_feed
-from tickloom.sources.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
 
 _STRICT_JSON = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.audits.bars import BAR_FAULTS
 from tickloom.operators.joins import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, BAR_PRICES, DAY_KEY, PRICES
 

@@ -12,7 +12,7 @@ from tickloom.models.regression import normal_equations
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import assign_surrogate_keys
 from tickloom.operators.skew import shuffle_partitions
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import PRICES
 

@@ -8,7 +8,7 @@ from tickloom.functions.clock import BAR_SECONDS, DAY_SECONDS, period_number, tr
 from tickloom.functions.numbers import clamp, price_ratio
 from tickloom.models.regression import fit_linear
 from tickloom.operators.joins import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, DAY_KEY, PRICES
 

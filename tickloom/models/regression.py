@@ -30,7 +30,8 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Col
     if moments[0] is None:
         return F.lit(0.0)
     weights = np.linalg.lstsq(np.reshape(gram, (len(features), -1)), moments, rcond=1e-12)[0]
-    return sum(F.col(feature) * float(weight) for feature, weight in zip(features, weights))
+    # Rounding hides the order in which tasks added up their sums, so reruns give the same model.
+    return sum(F.col(name) * weight for name, weight in zip(features, weights.round(6).tolist()))
 
 
 def fit_price_trends(spark: SparkSession, data_dir: str, min_opens: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import as_column, constant_array
 from tickloom.operators.ranking import Order, with_ranks
 from tickloom.operators.reshape import column_labels
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import CASHFLOW, COMPANIES, metric_columns
 

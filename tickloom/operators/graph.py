@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tickloom.functions.columns import ColumnOrName, as_column, constant_array,
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.reshape import stack_by_name
 from tickloom.operators.skew import bucket_sizes, most_pieces
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 
 # Helper columns have a space in their name, which no column made from a line item can have.
 _WINNER = "winning row"

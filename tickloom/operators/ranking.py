@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import interpolate, percentile_of_sorted
 from tickloom.operators.skew import has_large_group, most_pieces, quantile_cuts, with_range
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from tickloom.functions.bars import total_volume
 from tickloom.functions.columns import quoted
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import latest_per_key
-from tickloom.sources.scratch import materialize
+from tickloom.scratch import materialize
 from tickloom.sources.tables import Table, read_table
 from tickloom.sources.warehouse import BAR_KEY, PRICES, QUARTER_KEY, Warehouse
 

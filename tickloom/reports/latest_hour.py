@@ -20,16 +20,16 @@ TRAILING_HOURS = 3
 _HOURS_IN_SHORTEST_MONTH = 28 * 24
 
 
-def latest_hour(stats: DataFrame) -> Column:
-    """The greatest ``price_hour``, as a subquery that Spark evaluates once."""
-    return stats.agg(F.max("price_hour")).scalar()
+def latest_hour(stats: DataFrame, hours_before: int = 0) -> Column:
+    """The greatest ``price_hour``, or one before it, as a subquery that Spark evaluates once."""
+    hour = subtract_hours(parse_hour(F.max("price_hour")), hours_before)
+    return stats.agg(format_timestamp(hour)).scalar()
 
 
 def trailing_hours(stats: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
-    """The rows of the last clock hours, with or without data in each, plus ``latest_hour``."""
-    first_hour = format_timestamp(subtract_hours(parse_hour("latest_hour"), hours - 1))
-    anchored = stats.withColumn("latest_hour", latest_hour(stats))
-    return anchored.where(F.col("price_hour") >= first_hour)
+    """The rows of the last clock hours, with or without data in each, and their ``first_hour``."""
+    anchored = stats.withColumn("first_hour", latest_hour(stats, hours - 1))
+    return anchored.where("price_hour >= first_hour")
 
 
 def read_recent(stats: Table, hours: int = TRAILING_HOURS) -> DataFrame:
@@ -53,7 +53,7 @@ def with_performance_ranks(hours: DataFrame, pool: str) -> DataFrame:
 
 def top_performers(stats: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
     """All company-hours of the last hours, ranked by price level in one pool and sorted by rank."""
-    ranked = with_performance_ranks(trailing_hours(stats, hours), "latest_hour")
+    ranked = with_performance_ranks(trailing_hours(stats, hours), "first_hour")
     ranks = ("rank_highest_avg", "rank_lowest_p5")
     return ranked.selectExpr(*SHOWN_COLUMNS, *ranks).drop("open_price_p95").orderBy(*ranks)
 

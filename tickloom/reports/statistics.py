@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY_SECONDS, format_timestamp, truncate_to_hour
 from tickloom.functions.numbers import percentile_of_sorted, price_ratio
 from tickloom.plans.prices import load_bars
+from tickloom.scratch import materialize
 from tickloom.sources.landing import LONG_PRICES, read_feed
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table, TableSpec
 from tickloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 

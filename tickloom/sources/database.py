@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tickloom.functions.columns import as_column, quoted
-from tickloom.sources.scratch import scratch_dir
+from tickloom.scratch import scratch_dir
 
 URL_SETTING = "spark.tickloom.jdbc.url"
 
@@ -69,10 +69,11 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = urlparse(scratch_dir(spark, "database"))
+        is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if not is_one_process or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(scratch_dir(spark, "database")).path
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
 
     def prepare_table(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
         """Create the table with the keys as its primary key, or add the columns that it lacks."""

@@ -6,10 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
+from tickloom.operators.reshape import WIDE_SEPARATOR
 from tickloom.sources import files
 
 BAR_METRICS = ("close", "dividends", "high", "low", "open", "stock_splits", "volume")
-WIDE_SEPARATOR = "__"
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import constant_array, quoted
 from tickloom.functions.numbers import AMOUNT_TYPE, PRICE_TYPE
+from tickloom.scratch import scratch_dir
 from tickloom.sources import files
-from tickloom.sources.scratch import scratch_dir
 from tickloom.sources.tables import Table, TableSpec
 
 # What a load writes to ``inserted_at`` unless it is told its run time. It is fixed so that trial
