@@ -11,11 +11,13 @@ from tickloom.functions.clock import HOUR_SECONDS, period_start
 from tickloom.models.regression import normal_equations
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.merge import assign_surrogate_keys
-from tickloom.operators.skew import shuffle_partitions
 from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import PRICES
 
+# ALS holds a block in memory and exchanges data between all pairs of blocks.
+_RETURNS_PER_BLOCK = 20_000_000
+
 
 def return_factor_model(
     spark: SparkSession, data_dir: str, factor_count: int = 3, iterations: int = 8
@@ -50,7 +52,7 @@ def return_factor_model(
 def _learn_loadings(returns: DataFrame, factor_count: int, iterations: int) -> DataFrame:
     """``stock_sk`` and one column of loadings per factor."""
     stocks = returns.select("stock_sk").distinct()
-    typical_return = returns.agg(F.sqrt(F.avg(F.col("log_return") ** 2))).first()[0]
+    count, typical_return = returns.selectExpr("count(*)", "sqrt(avg(pow(log_return, 2)))").first()
     if not typical_return:
         return stocks.selectExpr("stock_sk", *(f"0d AS none_{n}" for n in range(factor_count)))
     # ALS takes 32-bit ids, and its penalty suits values of about unit size.
@@ -61,7 +63,8 @@ def _learn_loadings(returns: DataFrame, factor_count: int, iterations: int) -> D
         (F.col("log_return") / typical_return).alias("rating"),
     )
     learner = ALS(rank=factor_count, maxIter=iterations, regParam=0.01, seed=1)
-    model = learner.setNumBlocks(shuffle_partitions(returns.sparkSession)).fit(ratings)
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    model = learner.setNumBlocks(max(cores, count // _RETURNS_PER_BLOCK)).fit(ratings)
     columns = (f"double(features[{n}]) AS loading_{n}" for n in range(factor_count))
     return materialize(model.userFactors.join(numbered, "id").selectExpr("stock_sk", *columns))
 

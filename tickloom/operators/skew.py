@@ -69,12 +69,16 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
     result depends on them.
     """
     ranges = most_pieces(rows.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{step / ranges}d' for step in range(1, ranges))})")
+    shares = constant_array((step / ranges for step in range(1, ranges)), "double")
     accuracy = max(4 * ranges, 1_000)
-    cuts = rows.agg(
-        *(F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in columns)
-    )
-    return [found or [] for found in cuts.first()]
+    count, *cuts = rows.agg(
+        F.count("*"),
+        *(F.percentile_approx(F.col(name).cast("double"), shares, accuracy) for name in columns),
+    ).first()
+    # Where the rows are few for the number of tasks, only every so many of the cuts are needed.
+    tasks = max(math.ceil(count / piece_rows(rows.sparkSession)), 1)
+    stride = max(shuffle_partitions(rows.sparkSession) // tasks, 1)
+    return [(found or [])[stride - 1 :: stride] for found in cuts]
 
 
 def with_range(rows: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:

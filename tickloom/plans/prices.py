@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds.prices import melt_prices, resolve_bars
 from tickloom.operators.merge import latest_per_key
 from tickloom.operators.reshape import stack_by_name
+from tickloom.scratch import materialize
 from tickloom.sources.landing import LONG_PRICES, read_feed
 from tickloom.sources.tables import Snapshot, Table
 from tickloom.sources.warehouse import BAR_KEY, BAR_MEASURES, TRIAL_RUN_TIME, Warehouse
@@ -43,7 +44,7 @@ def stage_bar_merge(
 
 
 def load_bars(warehouse: Warehouse, feeds: Sequence[DataFrame], run_time: datetime) -> None:
-    """Merge feeds of landed bars into the fact, as if one after another but in a single write."""
+    """Merge feeds of landed bars into the fact, as if one after another but in one merge."""
     numbered = (feed.withColumn("feed_number", F.lit(number)) for number, feed in enumerate(feeds))
     bars = resolve_bars(
         stack_by_name(*numbered),
@@ -79,7 +80,7 @@ def load_wide_prices(
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     landed = melt_prices(spark, data_dir)
-    keys = resolve_bars(landed, warehouse.companies.read()).select(*BAR_KEY).distinct()
+    keys = materialize(resolve_bars(landed, warehouse.companies.read()).select(*BAR_KEY).distinct())
     dates = warehouse.prices.dates_of(keys)
     before = warehouse.prices.read(dates).select(*BAR_KEY, F.lit("update").alias("action"))
     load_bars(warehouse, [landed], run_time)
