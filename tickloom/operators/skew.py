@@ -1,6 +1,7 @@
 """Measuring how rows are distributed, so that no task is handed a whole crowded key."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -51,9 +52,15 @@ def fan_out(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     bucket, sizes = bucket_sizes(rows, keys, most_pieces(spark) * _BUCKETS_PER_PIECE)
     piece = max(sum(sizes) / most_pieces(spark), piece_rows(spark))
-    if max(sizes) <= piece:
+    # Only crowded buckets enter the plan, as a few sets: the counts are rounded to powers of two.
+    crowded = defaultdict(list)
+    for number, size in enumerate(sizes):
+        if size > piece:
+            crowded[2 ** math.ceil(math.log2(size / piece))].append(number)
+    if not crowded:
         return None
-    return constant_array([max(math.ceil(size / piece), 1) for size in sizes], "int")[bucket]
+    cases = (F.when(bucket.isin(numbers), pieces) for pieces, numbers in crowded.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -1,36 +1,61 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_of_block: ContextVar[list[str]] = ContextVar("scratch tables")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, inside one folder per application."""
+    """An unused path inside one folder per application.
+
+    That lies under ``spark.checkpoint.dir`` or, where none is set, ``spark.sql.warehouse.dir``.
+    """
     application = spark.sparkContext.applicationId
     return f"{_shared_root(spark)}/tickloom-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return them without their lineage.
 
-    Unlike a cache this survives the loss of executors. Later steps can prune its columns, and
-    Spark knows its true size when it decides whether to broadcast it.
+    Unlike a cache this survives the loss of executors. Later steps can prune its columns, and the
+    folders of ``partition_by``; Spark knows its true size when it decides whether to broadcast it.
     """
     path = scratch_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    _tables_of_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """At the end of the block, delete the tables that :func:`materialize` made within it.
+
+    It yields the list of their paths; taking one out of it keeps that table.
+    """
+    made: list[str] = []
+    outer = _tables_of_block.set(made)
+    try:
+        yield made
+    finally:
+        _tables_of_block.reset(outer)
+        for path in made:
+            files.delete_tree(spark, path)

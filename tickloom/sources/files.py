@@ -55,3 +55,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(unfinished, location):
         raise OSError(f"Could not create {path}")
+
+
+def delete_tree(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds. Only for scratch folders that this run has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)

@@ -1,19 +1,21 @@
 """Parquet tables whose writes appear whole or not at all.
 
 Overwriting Parquet in place loses rows if the job stops between deleting and writing. So every
-write goes to a new numbered folder, and a small file written last says which folders now make
-up the table::
+write goes to a new numbered folder, and a small file written last says which folders and files now
+make up the table::
 
-    fact_price_intraday/snapshot=00000001/price_date=2024-03-11/...
-    fact_price_intraday/snapshot=00000001/price_date=2024-03-12/...
-    fact_price_intraday/snapshot=00000002/price_date=2024-03-12/...   <- one date rewritten
-    fact_price_intraday/snapshot=00000002/_published.json
+    fact_price_intraday/snapshot-00000001/price_date=2024-03-11/...
+    fact_price_intraday/snapshot-00000001/price_date=2024-03-12/...
+    fact_price_intraday/snapshot-00000002/price_date=2024-03-12/...   <- new and corrected bars
+    fact_price_intraday/snapshot-00000002/_published.json
 
-A table has one writer at a time. Nothing is ever deleted here; see
-:meth:`Table.superseded_folders`.
+Use :func:`read_table`: a plain Parquet read of the table's folder is refused by Spark rather than
+adding snapshots together. A table has one writer at a time. Nothing is ever deleted here; see
+:meth:`Table.superseded_paths`.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -24,7 +26,9 @@ from pyspark.sql.types import StructType
 from tickloom.operators.joins import fits_broadcast
 from tickloom.sources import files
 
-_SNAPSHOT = "snapshot"
+MOST_WRITES_PER_DATE = 64
+
+_SNAPSHOT = "snapshot-"
 _MARKER = "_published.json"
 
 
@@ -41,6 +45,8 @@ class TableSpec:
         sort_by: The order of rows within each date's files.
         rebalance: Whether a write first gathers each date's rows. That shuffle pays off where
             writes span many dates, for each of which every task would otherwise leave a file.
+        file_rows: The most rows in a file, and so what one corrected row can cost to rewrite.
+            ``spark.sql.files.maxRecordsPerFile`` overrides it.
     """
 
     name: str
@@ -50,6 +56,7 @@ class TableSpec:
     partition_from: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = False
+    file_rows: int = 2_000_000
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows with the date column that names their folder."""
@@ -60,20 +67,25 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema, and the folders that hold its rows."""
+    """One state of a table: its schema, and the folders and single files that hold its rows."""
 
     name: str
     schema: dict
-    folders: list[str]
+    paths: list[str]
 
     @property
     def dates(self) -> list[str]:
         """The dates that hold rows, oldest first."""
-        return sorted(set(map(_date_of, self.folders)))
+        return sorted(set(map(_date_of, self.paths)))
+
+    def paths_outside(self, dates: Collection[str]) -> list[str]:
+        """The paths of all other dates."""
+        return [path for path in self.paths if _date_of(path) not in dates]
 
-    def folders_outside(self, dates: Collection[str]) -> list[str]:
-        """The folders of all other dates."""
-        return [folder for folder in self.folders if _date_of(folder) not in dates]
+    def scattered_dates(self) -> set[str]:
+        """The dates that so many writes have added to that their files are worth gathering."""
+        writes = Counter(map(_date_of, set(map(_folder_of, self.paths))))
+        return {date for date, count in writes.items() if count >= MOST_WRITES_PER_DATE}
 
 
 class Table:
@@ -128,14 +140,14 @@ class Table:
     def read_snapshot(self, snapshot: Snapshot, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of one snapshot, published or not. Other dates' folders are not even listed."""
         schema = StructType.fromJson(snapshot.schema)
-        wanted = (f for f in snapshot.folders if dates is None or _date_of(f) in dates)
-        paths = [f"{self.path}/{folder}" for folder in wanted]
+        wanted = (path for path in snapshot.paths if dates is None or _date_of(path) in dates)
+        paths = [f"{self.path}/{path}" for path in wanted]
         if not paths:
             return _no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         if self.spec.partition_by is None:
             return reader.parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).drop(_SNAPSHOT)
+        return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*paths)
 
     def write(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Replace the whole table with the rows, or only the given dates of it."""
@@ -151,52 +163,75 @@ class Table:
             return self._write_snapshot(rows)
         if base := self.current():
             written = self._write_snapshot(rows)
-            return replace(written, folders=base.folders_outside(dates) + written.folders)
+            return replace(written, paths=base.paths_outside(dates) + written.paths)
         others = self._initial_rows().where(f"NOT {self._is_on(dates)}")
         return self._write_snapshot(others.unionByName(rows, allowMissingColumns=True))
 
     def stage_upsert(self, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
         """Stage the table with the rows in place of the stored ones that have the same keys.
 
-        The keys must determine the date. The new rows are written first, which reveals the dates
-        they touch and their true size. Only those dates' other rows are then written again. Where
-        the new rows are mere corrections, that happens without shuffling the stored ones at all.
+        The keys must determine the date; several rows may share them. The new rows are written
+        first, which reveals the dates they touch and their true size. Only the files that hold a
+        replaced key are then written again, so rows with new keys are simply added. Where the new
+        rows are mere corrections, the stored ones are not shuffled at all.
         """
-        base, added = self.current(), self._write_snapshot(rows)
+        keys, base, added = list(keys), self.current(), self._write_snapshot(rows)
         if base is None and self.seed_dir is None:
             return added
         shared = set(added.dates) & set(base.dates) if base else None
         stored, replacing = self.read(shared), self.read_snapshot(added, shared)
         schema = stored.unionByName(replacing, allowMissingColumns=True).schema.jsonValue()
-        folders = (base.folders_outside(shared) if base else []) + added.folders
-        if base and not shared:
-            return Snapshot(added.name, schema, folders)
-        replaced = replacing.select(*keys)
-        rest = self._write_snapshot(
-            stored.join(replaced, list(keys), "left_anti"),
-            is_laid_out=base is not None and fits_broadcast(replaced),
-        )
-        return Snapshot(rest.name, schema, folders + rest.folders)
+        replaced, kept, is_laid_out = replacing.select(keys), [], False
+        if base:
+            gathered = base.scattered_dates() & shared
+            holding = self._files_holding(stored, replaced) if shared else set()
+            kept, stale = self._set_apart(base, holding, gathered)
+            if not stale:
+                return Snapshot(added.name, schema, kept + added.paths)
+            stored = self.read_snapshot(replace(base, paths=stale))
+            is_laid_out = not gathered and fits_broadcast(replaced)
+        rest = self._write_snapshot(stored.join(replaced, keys, "left_anti"), is_laid_out)
+        return Snapshot(rest.name, schema, kept + added.paths + rest.paths)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a staged snapshot the table that readers see."""
         marker = f"{self.path}/{snapshot.name}/{_MARKER}"
         files.create_text(self.spark, marker, json.dumps(asdict(snapshot), sort_keys=True))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They can expire once older readers are done."""
+    def superseded_paths(self) -> list[str]:
+        """Folders and files no longer in use. They can expire once older readers are done."""
         snapshot = self.current()
         if snapshot is None:
             return []
-        in_use = set(snapshot.folders)
-        partly_used = {folder.partition("/")[0] for folder in in_use}
-        return [
-            f"{self.path}/{folder}"
-            for name in self._snapshot_names()
-            if name < snapshot.name
-            for folder in (self._date_folders(name) if name in partly_used else [name])
-            if folder not in in_use
-        ]
+        in_use = set(snapshot.paths)
+        partly_used = {part for path in in_use for part in (path.split("/")[0], _folder_of(path))}
+
+        def unused(path: str) -> list[str]:
+            if path in partly_used and path not in in_use:
+                return [found for entry in self._entries(path) for found in unused(entry)]
+            return [] if path in in_use else [f"{self.path}/{path}"]
+
+        older = (name for name in self._snapshot_names() if name < snapshot.name)
+        return [path for name in older for path in unused(name)]
+
+    def _files_holding(self, stored: DataFrame, keys: DataFrame) -> set[str]:
+        """The files of the stored rows in which any of the keys occurs."""
+        depth = 2 if self.spec.partition_by is None else 3
+        file = F.substring_index("_metadata.file_path", "/", -depth).alias("file")
+        found = stored.select(*keys.columns, file).join(keys, keys.columns, "left_semi")
+        return {row.file for row in found.select("file").distinct().collect()}
+
+    def _set_apart(
+        self, base: Snapshot, stale_files: set[str], stale_dates: set[str]
+    ) -> tuple[list[str], list[str]]:
+        """A snapshot's paths as those that stay and those that are to be written again."""
+        opened = set(map(_folder_of, stale_files))
+        kept, stale = [], []
+        for path in base.paths:
+            for part in self._entries(path) if path in opened else [path]:
+                is_stale = part in stale_files or _date_of(part) in stale_dates
+                (stale if is_stale else kept).append(part)
+        return kept, stale
 
     def _initial_rows(self) -> DataFrame:
         if self.seed_dir is not None:
@@ -213,26 +248,27 @@ class Table:
         """Write the rows to a new folder, as a snapshot that holds nothing else."""
         rows, name = self.spec.with_partition(rows), self._next_snapshot_name()
         date, schema = self.spec.partition_by, rows.schema.jsonValue()
-        if date is None:
-            rows.write.parquet(f"{self.path}/{name}")
-            return Snapshot(name, schema, [name])
         if self.spec.rebalance and not is_laid_out:
             # Rebalancing spreads a busy date over many tasks and gives a quiet one a single file.
             rows = rows.hint("rebalance", date)
-        in_order = rows.sortWithinPartitions(date, *self.spec.sort_by)
-        in_order.write.partitionBy(date).parquet(f"{self.path}/{name}")
-        return Snapshot(name, schema, self._date_folders(name))
+        if order := [column for column in (date, *self.spec.sort_by) if column]:
+            rows = rows.sortWithinPartitions(order)
+        limit = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or self.spec.file_rows
+        writer = rows.write.option("maxRecordsPerFile", limit)
+        writer.parquet(f"{self.path}/{name}", partitionBy=date)
+        return Snapshot(name, schema, self._entries(name) if date else [name])
 
     def _snapshot_names(self) -> list[str]:
-        return files.list_names(self.spark, self.path, f"{_SNAPSHOT}=")
+        return files.list_names(self.spark, self.path, _SNAPSHOT)
 
     def _next_snapshot_name(self) -> str:
-        last = max((int(name.partition("=")[2]) for name in self._snapshot_names()), default=0)
-        return f"{_SNAPSHOT}={last + 1:08d}"
+        numbers = (int(name.removeprefix(_SNAPSHOT)) for name in self._snapshot_names())
+        return f"{_SNAPSHOT}{max(numbers, default=0) + 1:08d}"
 
-    def _date_folders(self, name: str) -> list[str]:
-        entries = files.list_names(self.spark, f"{self.path}/{name}")
-        return [f"{name}/{entry}" for entry in entries if "=" in entry]
+    def _entries(self, folder: str) -> list[str]:
+        """The date folders or data files in one of the table's folders."""
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -241,12 +277,20 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     snapshot = table.current()
     if snapshot:
         return table.read_snapshot(snapshot)
-    reader = spark.read if spec.open_ended or not spec.schema else spark.read.schema(spec.schema)
+    if spec.open_ended or not spec.schema:
+        reader = spark.read.option("mergeSchema", True)
+    else:
+        reader = spark.read.schema(spec.schema)
     return spec.with_partition(reader.parquet(f"{table.path}.parquet"))
 
 
-def _date_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0] if path.endswith(".parquet") else path
+
+
+def _date_of(path: str) -> str:
+    """The date in a path, or no text at all for a table that is not divided."""
+    return _folder_of(path).partition("=")[2]
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

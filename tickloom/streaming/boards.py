@@ -15,24 +15,26 @@ from tickloom.reports.statistics import HOURLY_STATS, SHOWN_COLUMNS, company_hou
 from tickloom.sources.landing import LONG_PRICES
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import BAR_KEY, PRICES, Warehouse
-from tickloom.streaming.runner import STREAM_SEQ, run_stream
+from tickloom.streaming.runner import STATE_FILE_ROWS, STREAM_SEQ, run_stream
 from tickloom.streaming.upserts import streamed_bars
 
 _OPENS = f"stock_sk bigint, price_time timestamp_ntz, open_price {PRICE_TYPE}, {STREAM_SEQ} bigint"
 
-ALL_OPENS = replace(PRICES, name="live_opens", schema=_OPENS)
-# By day rather than by month, since every batch rewrites the folder that it touches.
+ALL_OPENS = replace(PRICES, name="live_opens", schema=_OPENS, file_rows=STATE_FILE_ROWS)
+# By day rather than by month, since every batch searches the folder that it touches.
 LIVE_STATS = replace(
     HOURLY_STATS,
     name="live_hourly_stats",
     partition_by="price_date",
     partition_from="to_date(price_hour)",
+    file_rows=STATE_FILE_ROWS,
 )
-WINDOW_OPENS = TableSpec("live_window_opens", _OPENS)
+WINDOW_OPENS = TableSpec("live_window_opens", _OPENS, sort_by=BAR_KEY, file_rows=STATE_FILE_ROWS)
 LIVE_AVERAGES = TableSpec(
     "live_moving_averages",
     f"stock_sk bigint, stock_symbol string, price_time timestamp_ntz, open_price {PRICE_TYPE}, "
     "bars bigint, mvg_avg_1hr double",
+    file_rows=STATE_FILE_ROWS,
 )
 RECENT_OPENS = TableSpec("live_recent_opens", _OPENS)
 LIVE_RANKING = TableSpec(
@@ -53,12 +55,14 @@ def update_moving_averages(warehouse: Warehouse, landed: DataFrame) -> None:
     """Merge a batch into each company's 13 latest bars, and publish the companies that it names."""
     state, board = warehouse.table(WINDOW_OPENS), warehouse.table(LIVE_AVERAGES)
     opens = _batch_opens(warehouse, landed)
+    changed = opens.select("stock_sk").distinct()
+    known = state.read().join(changed, "stock_sk", "left_semi")
     # Spark applies a limit on row numbers before the shuffle, so no stock's bars travel whole.
     age = F.row_number().over(Window.partitionBy("stock_sk").orderBy(F.desc("price_time")))
-    merged = latest_per_key(state.read().unionByName(opens), BAR_KEY, [STREAM_SEQ])
-    state.write(merged.withColumn("age", age).where(F.col("age") <= WINDOW_BARS).drop("age"))
+    merged = latest_per_key(known.unionByName(opens), BAR_KEY, [STREAM_SEQ])
+    windows = merged.withColumn("age", age).where(F.col("age") <= WINDOW_BARS).drop("age")
+    state.publish(state.stage_upsert(windows, ["stock_sk"]))
 
-    changed = opens.select("stock_sk").distinct()
     averages = (
         state.read()
         .join(changed, "stock_sk", "left_semi")
@@ -71,8 +75,7 @@ def update_moving_averages(warehouse: Warehouse, landed: DataFrame) -> None:
         )
     )
     symbols = warehouse.companies.read().select("stock_sk", "stock_symbol")
-    unchanged = board.read().join(changed, "stock_sk", "left_anti")
-    board.write(unchanged.unionByName(averages.join(symbols, "stock_sk")))
+    board.publish(board.stage_upsert(symbols.join(averages, "stock_sk"), ["stock_sk"]))
 
 
 def update_ranking(warehouse: Warehouse, landed: DataFrame) -> None:

@@ -1,20 +1,23 @@
 """Running a merge on every micro-batch of a landed feed.
 
 A correction may be of any age, so no stream here has a watermark. Spark's state stores would then
-grow for ever; the state lives in warehouse tables instead, of which a batch reads only the part
-it touches. Every merge gives the same outcome when repeated, which turns Spark's replay of an
-unfinished batch into exactly-once results.
+grow for ever; the state lives in warehouse tables instead, of which a batch reads only the dates
+it touches and rewrites only the files it changes. Every merge gives the same outcome when repeated,
+which turns Spark's replay of an unfinished batch into exactly-once results.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tickloom.scratch import temporary_tables
 from tickloom.sources.landing import Feed, stream_feed
 from tickloom.sources.warehouse import Warehouse
 
 # The stored copy of ``ingest_seq``, by which a row holds off an older one that arrives after it.
 STREAM_SEQ = "stream_seq"
+# A batch rewrites the files in which it replaces a row, so state is kept in small ones.
+STATE_FILE_ROWS = 100_000
 
 
 def run_stream(
@@ -30,10 +33,15 @@ def run_stream(
     It returns once the feed is drained. Given an interval such as ``"1 minute"`` in ``every``, it
     keeps looking for new files until it is stopped.
     """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        with temporary_tables(warehouse.spark):
+            merge_batch(warehouse, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream_feed(warehouse.spark, landing_dir, feed)
-        .writeStream.foreachBatch(lambda batch, _: merge_batch(warehouse, batch))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -8,7 +8,7 @@ from tickloom.functions.clock import clock_seconds, from_clock_seconds
 from tickloom.sources.landing import LONG_PRICES
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import run_stream
+from tickloom.streaming.runner import STATE_FILE_ROWS, run_stream
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 
@@ -20,6 +20,7 @@ DAILY_ACTIVITY = TableSpec(
     partition_by="price_date",
     partition_from="price_date",
     sort_by=("symbol",),
+    file_rows=STATE_FILE_ROWS // 50,
 )
 
 # The positions in ``times`` at which a stretch starts, and then the position after the last.
@@ -40,16 +41,18 @@ def update_activity(warehouse: Warehouse, landed: DataFrame) -> None:
         F.to_date("price_time").alias("price_date"),
         clock_seconds("price_time").alias("time"),
     )
-    dates = table.dates_of(arrived)
-    known = table.read(dates).select("symbol", "price_date", F.explode("times").alias("time"))
+    day = ["symbol", "price_date"]
+    touched = arrived.select(day).distinct()
+    stored = table.read(table.dates_of(arrived)).join(touched, day, "left_semi")
     days = (
-        known.union(arrived)
-        .groupBy("symbol", "price_date")
+        stored.select(*day, F.explode("times").alias("time"))
+        .union(arrived)
+        .groupBy(day)
         .agg(F.sort_array(F.collect_set("time")).alias("times"))
         .withColumn("bounds", F.expr(_BOUNDS))
         .withColumn("stretches", F.expr(_STRETCHES))
     )
-    table.write(days.drop("bounds"), dates)
+    table.publish(table.stage_upsert(days.drop("bounds"), day))
 
 
 def activity_sessions(days: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tickloom.sources.warehouse import (
     QUARTER_KEY,
     Warehouse,
 )
-from tickloom.streaming.runner import STREAM_SEQ, run_stream
+from tickloom.streaming.runner import STATE_FILE_ROWS, STREAM_SEQ, run_stream
 
 # Long rather than wide, so that a new line item needs no new column while the stream runs.
 CASHFLOW_CELLS = TableSpec(
@@ -31,6 +31,7 @@ CASHFLOW_CELLS = TableSpec(
     partition_by="quarter_start",
     partition_from="trunc(fiscal_date, 'quarter')",
     sort_by=QUARTER_KEY,
+    file_rows=STATE_FILE_ROWS,
 )
 _CELL_COLUMNS = (*QUARTER_KEY, "metric", "amount", "ingest_seq")
 
@@ -69,8 +70,9 @@ def merge_statement_batch(warehouse: Warehouse, statements: DataFrame) -> None:
     lines = metric_lines(statements).withColumn("stock_symbol", stored_text("stock_symbol"))
     keyed = with_stock_key(lines, warehouse.companies.read(), ["ingest_seq"])
     cells = statement_cells(keyed).withColumn("amount", storable_amount("amount"))
-    quarters = table.dates_of(cells)
-    both = table.read(quarters).select(*_CELL_COLUMNS).union(cells.select(*_CELL_COLUMNS))
+    touched = cells.select(*QUARTER_KEY).distinct()
+    stored = table.read(table.dates_of(cells)).join(touched, list(QUARTER_KEY), "left_semi")
+    both = stored.select(*_CELL_COLUMNS).union(cells.select(*_CELL_COLUMNS))
     # By now a quarter has one row per metric, so this window is small.
     winning_seq = F.max("ingest_seq").over(Window.partitionBy(*QUARTER_KEY))
     merged = (
@@ -78,7 +80,7 @@ def merge_statement_batch(warehouse: Warehouse, statements: DataFrame) -> None:
         .withColumn("winning_seq", winning_seq)
         .where("ingest_seq = winning_seq")
     )
-    table.write(merged.select(*_CELL_COLUMNS), quarters)
+    table.publish(table.stage_upsert(merged.select(*_CELL_COLUMNS), QUARTER_KEY))
 
 
 def stream_upsert_prices(
