@@ -58,6 +58,9 @@ def write_odd_tables(folder: str, seed: int) -> None:
     wide = [f"{m}__{ticker}" for m in landing.BAR_METRICS for ticker in ("aaa", "c.b", "zzz")][2:]
     columns = ", ".join(f"`{name}` double" for name in wide)
     put(folder, landing.WIDE_PRICES, _with_repeats(random, _polls(random, wide)), columns)
+    put(folder, landing.PROFILE_ARCHIVE, _with_repeats(random, _archived_profiles(random)))
+    items = "`Net Income` double, Reason double, `Gain/Loss.` double, CASH_FLOW_SK bigint"
+    put(folder, landing.QUARTER_EXPORT, _with_repeats(random, _exported_quarters(random)), items)
 
 
 def _with_repeats(random: Random, rows: list) -> list:
@@ -171,6 +174,23 @@ def _profiles(random: Random) -> list[tuple]:
     return [(seq * 3, random.choice(LANDED_SYMBOLS), _info(random)) for seq in range(-5, 80)]
 
 
+def _archived_profiles(random: Random) -> list[tuple]:
+    sectors = [{"sector": sector} for sector in ("Tech", "TECH", "Energy", "")]
+    return [
+        (seq, _landed_time(random), symbol, random.choice([*sectors, _info(random)]))
+        for seq, symbol in enumerate(random.choices(LANDED_SYMBOLS, k=500))
+    ]
+
+
+def _exported_quarters(random: Random) -> list[tuple]:
+    dates = [*QUARTERS, "2023-06-30 23:59:59", "20231231", "03/30/2023", "30-JUN-2023", None]
+    dates += ["06/31/2023", "3/30/2023", "2023", "0000-03-31", "-2023-03-31", "30-June-2023"]
+    return [
+        (seq, symbol, random.choice(dates), *random.choices(AMOUNTS, k=3), seq)
+        for seq, symbol in enumerate(random.choices(LANDED_SYMBOLS, k=250))
+    ]
+
+
 def _statements(random: Random) -> list[tuple]:
     return [
         (seq, symbol, item, _amounts(random, AMOUNTS))

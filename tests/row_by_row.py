@@ -3,12 +3,13 @@
 import math
 import re
 from collections import defaultdict
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from operator import itemgetter
 
 from tests.support import input_table
-from tickloom.sources.landing import PROFILES, STATEMENTS
+from tickloom.sources.landing import PROFILES, QUARTER_EXPORT, STATEMENTS
 from tickloom.sources.warehouse import CASHFLOW_RESERVED_COLUMNS, COMPANY_ATTRIBUTES
 
 
@@ -41,16 +42,56 @@ def merge_statements(data_dir: str, stored: list[dict], keys: dict, run_time) ->
 
     rows = [dict.fromkeys(metrics) | row for row in stored]
     for (_, symbol, day), amounts in sorted(quarters.items()):
-        matches = [r for r in rows if (r["stock_sk"], r["fiscal_date"]) == (keys[symbol], day)]
-        if not matches:
-            new = {"stock_sk": keys[symbol], "stock_symbol": symbol, "fiscal_date": day}
-            matches = [new | {"inserted_at": run_time}]
-            rows += matches
-        for row in matches:
+        for row in _quarter_rows(rows, keys[symbol], symbol, day, run_time):
             row.update({metric: max(amounts[metric], default=None) for metric in metrics})
     return rows
 
 
+def merge_export(data_dir: str, stored: list[dict], keys: dict, run_time) -> tuple[list, dict]:
+    """The cash-flow rows after loading exported quarters, and why each other row was rejected."""
+    rows, reasons = list(map(dict, stored)), {}
+    for landed in input_table(data_dir, QUARTER_EXPORT).sort_by("ingest_seq").to_pylist():
+        values = {name.lower().replace(" ", "_"): value for name, value in landed.items()}
+        seq, symbol = values.pop("ingest_seq"), (values["stock_symbol"] or "").lower()
+        day = _exported_date((values["fiscal_date"] or "").strip(" "))
+        if not day or symbol not in keys:
+            reasons[seq] = "unknown_symbol" if day else "bad_date"
+            continue
+        for row in _quarter_rows(rows, keys[symbol], symbol, day, run_time):
+            for metric in values.keys() - CASHFLOW_RESERVED_COLUMNS:
+                row[metric] = max(_cents(values[metric]), default=None)
+    return rows, reasons
+
+
+def merge_single_lines(lines: list[dict], stored: list[dict], keys: dict, run_time) -> list[dict]:
+    """The cash-flow rows after each parsed statement line has set its own cells."""
+    rows = list(map(dict, stored))
+    for line in sorted(lines, key=itemgetter("ingest_seq")):
+        metric, symbol = line["line_item"].lower().replace(" ", "_"), line["stock_symbol"].lower()
+        for label, amount in line["amounts"] or []:
+            if _real_date(label) and symbol in keys and metric not in CASHFLOW_RESERVED_COLUMNS:
+                for row in _quarter_rows(rows, keys[symbol], symbol, _real_date(label), run_time):
+                    row[metric] = max(_cents(amount), default=None)
+    return rows
+
+
+def _quarter_rows(rows: list[dict], key: int, symbol: str, day: date, run_time) -> list[dict]:
+    """The rows of a company's quarter; one is added if there is none."""
+    if matches := [row for row in rows if (row["stock_sk"], row["fiscal_date"]) == (key, day)]:
+        return matches
+    rows.append({"stock_sk": key, "stock_symbol": symbol, "fiscal_date": day})
+    rows[-1]["inserted_at"] = run_time
+    return rows[-1:]
+
+
+def _exported_date(text: str) -> date | None:
+    for pattern in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y%m%d", "%m/%d/%Y", "%d-%b-%Y"):
+        with suppress(ValueError):
+            if (time := datetime.strptime(text, pattern)).strftime(pattern).lower() == text.lower():
+                return time.date()
+    return None
+
+
 def _real_date(label: str) -> date | None:
     try:
         return date.fromisoformat(label) if re.fullmatch(r"\d{4}-\d\d-\d\d", label) else None

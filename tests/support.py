@@ -28,6 +28,8 @@ INPUTS = (
     landing.PROFILES,
     landing.STATEMENTS,
     landing.RESPONSES,
+    landing.PROFILE_ARCHIVE,
+    landing.QUARTER_EXPORT,
     warehouse.COMPANIES,
     warehouse.PRICES,
     warehouse.CASHFLOW,
@@ -41,6 +43,8 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", PIECE_ROWS_SETTING:
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -54,4 +54,4 @@ def test_from_landed_feeds_to_reports_and_queries(spark, output_dir, tmp_path, c
     assert bars > 0
     assert read_table(spark, output_dir, TableSpec("report_moving_average")).count() == bars
     assert spark.read.parquet(result).groupBy().sum("bars").first()[0] == bars
-    assert "mv_price_intraday_stats/snapshot=00000001" in capsys.readouterr().out
+    assert "mv_price_intraday_stats/snapshot-00000001" in capsys.readouterr().out

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import STORED_AT, assert_same_rows, at, bar, company, frame, put, tuples
 from tickloom.plans.cashflow import load_statements
-from tickloom.plans.export import export_warehouse
+from tickloom.plans.export import export_warehouse, send_star_schema
 from tickloom.sources.database import Database
-from tickloom.sources.landing import STATEMENTS
+from tickloom.sources.landing import PROFILES, STATEMENTS
 from tickloom.sources.warehouse import CASHFLOW, COMPANIES, PRICES, TRIAL_RUN_TIME, Warehouse
 
 ITEMS = "id bigint, amount decimal(5,2)"
@@ -43,6 +43,32 @@ def test_a_batch_with_one_bad_row_changes_nothing(spark, database, items):
     assert items() == [(-1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("excess", ["x", " "])
+def test_a_long_text_is_kept_whole_or_refused(spark, database, excess):
+    text = "é" * 4_000 + excess * 1_000
+    rows = frame(spark, "id int, text string", [(1, text), (2, None)])
+    database.prepare_table("narrow", rows.schema, ["id"])
+    roomy = Database(spark, database.url, "market", column_types={"string": "VARCHAR(5000)"})
+    roomy.prepare_table("wide", rows.schema, ["id"])
+
+    database.upsert(rows, "wide", ["id"])
+    with pytest.raises(ValueError, match="holds 4000 characters"):
+        database.upsert(rows, "narrow", ["id"])
+
+    assert sorted(tuples(database.read("wide", rows.schema, "id"))) == [(1, text), (2, None)]
+    assert tuples(database.read("narrow", rows.schema, "id")) == []
+
+
+def test_a_table_is_read_in_ranges_of_its_key(spark, database):
+    rows = spark.range(80).selectExpr("id", "1 AS amount")
+    database.prepare_table("items", rows.schema, ["id"])
+    database.upsert(rows, "items", ["id"])
+    parts = database.read("items", rows.schema, "id").selectExpr("id", "spark_partition_id()")
+    in_key_order = [part for _, part in sorted(tuples(parts))]
+    assert len(in_key_order) == 80
+    assert in_key_order == sorted(in_key_order) and len(set(in_key_order)) == database.connections
+
+
 def test_rows_that_a_repeated_task_wrote_twice_count_once(spark, database, items, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -72,7 +98,7 @@ def test_wall_clock_times_survive_a_jvm_that_keeps_daylight_saving(spark, databa
 def test_an_export_and_its_repeat_read_back_as_the_tables(spark, database, odd_dir):
     warehouse = Warehouse(spark, seed_dir=odd_dir)
     for _ in range(2):
-        export_warehouse(warehouse, database)
+        send_star_schema(warehouse, database)
         for table in (warehouse.companies, warehouse.cashflow, warehouse.prices):
             stored = table.read().drop("price_date")
             exported = database.read(table.spec.name, stored.schema, "stock_sk")
@@ -88,12 +114,30 @@ def test_an_exported_star_schema_gains_new_line_items(spark, database, data_dir,
     def exported(spec, columns):
         return tuples(database.read(spec.name, frame(spark, columns, []).schema, "stock_sk"))
 
-    export_warehouse(warehouse, database, since=TRIAL_RUN_TIME)
+    send_star_schema(warehouse, database, since=TRIAL_RUN_TIME)
     assert exported(COMPANIES, "city string") == [("øslo",)]
     assert exported(PRICES, "open_price decimal(18,6)") == [(2,)]
 
     line = (1, "AAA", "Gain/Loss", {"2024-03-31": 3.0})
     load_statements(warehouse, frame(spark, STATEMENTS.schema, [line]), TRIAL_RUN_TIME)
-    export_warehouse(warehouse, database)
+    send_star_schema(warehouse, database)
     assert exported(CASHFLOW, "cash_flow_sk bigint, `gain/loss` decimal(24,2)") == [(5, 3)]
     assert len(exported(PRICES, "open_price decimal(18,6)")) == 2
+
+
+def test_a_second_export_updates_rows_and_adds_columns_of_any_name(spark, database, data_dir):
+    put(data_dir, COMPANIES, [company(1, "aaa", city="oslo")])
+    put(data_dir, CASHFLOW, [(5, 1, "aaa", date(2024, 3, 31), STORED_AT)])
+    put(data_dir, PROFILES, [(1, "AAA", {"zip": " 01"}), (2, "NEW", {})])
+    items = ["order", "", 'say_"when"', "kar_payı", "kar_payi", "x" * 200 + "a", "x" * 200 + "b"]
+    put(data_dir, STATEMENTS, [(1, "NEW", i, {"2024-03-31": n + 0.5}) for n, i in enumerate(items)])
+
+    names = {COMPANIES.name: "co"}
+    result = export_warehouse(spark, data_dir, database=database, table_names=names)
+
+    texts = result.where("text_value IS NOT NULL")
+    assert tuples(texts, "row_sk", "column_name", "text_value") == [(1, "zip", " 01")]
+    amounts = tuples(result.where("row_sk = 6"), "column_name", "amount")
+    assert dict(amounts) == {item: n + 0.5 for n, item in enumerate(items)}
+    assert result.count() == 2 * 10 + 2 * len(items)
+    assert database.read("co", frame(spark, "city string", []).schema, "stock_sk").count() == 2

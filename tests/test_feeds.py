@@ -1,16 +1,35 @@
 """Reading, cleaning and reshaping landed data."""
 
 import math
-from datetime import date
+from datetime import date, timezone
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import add_file, arrow_table, at, delivery, frame, put, records, settings, tuples
+from tests.support import (
+    add_file,
+    arrow_table,
+    at,
+    delivery,
+    frame,
+    plan_of,
+    put,
+    records,
+    settings,
+    tuples,
+)
 from tickloom import feeds
 from tickloom.operators import cleaning
 from tickloom.operators.reshape import column_labels, melt_wide
-from tickloom.sources.landing import LONG_PRICES, RESPONSES, STATEMENTS, WATCHLIST, WIDE_PRICES
+from tickloom.sources.landing import (
+    LONG_PRICES,
+    RESPONSES,
+    STATEMENTS,
+    WATCHLIST,
+    WIDE_PRICES,
+    ZONE_SETTING,
+    read_feed,
+)
 from tickloom.sources.tables import TableSpec, read_table
 
 
@@ -44,7 +63,61 @@ def test_wide_files_may_hold_different_tickers(spark, data_dir):
 def test_empty_bars_can_be_kept(spark):
     wide = frame(spark, "id int, open__a double, close__a double", [(1, math.nan, None)])
     assert tuples(melt_wide(wide, ["id"], ["open", "close"])) == []
-    assert tuples(melt_wide(wide, ["id"], ["open"], drop_empty=False)) == [(1, "a", None)]
+    assert tuples(melt_wide(wide, ["id"], drop_empty=False)) == [(1, "a", None, None)]
+
+
+def test_every_metric_that_arrives_is_melted(spark):
+    wide = frame(spark, "id int, open__a double, `Cap. Gains__b` double", [(1, 2.0, 3.0)])
+    assert records(melt_wide(wide, ["id"], ["volume"])) == [
+        {"id": 1, "ticker": "a", "cap._gains": None, "open": 2.0, "volume": None},
+        {"id": 1, "ticker": "b", "cap._gains": 3.0, "open": None, "volume": None},
+    ]
+
+
+def test_zoned_times_are_read_on_the_wall_clock_of_the_chosen_zone(spark, data_dir):
+    instants = [at(time).replace(tzinfo=timezone.utc) for time in ("14:30", "2024-01-03 01:00")]
+    schema = LONG_PRICES.schema.replace("datetime timestamp_ntz", "datetime timestamp")
+    rows = [delivery(seq, "AAA", None, datetime=time) for seq, time in enumerate(instants)]
+    add_file(data_dir, LONG_PRICES, arrow_table(schema, rows))
+    put(data_dir, WATCHLIST, [("aaa",)])
+
+    def times(**options):
+        return sorted(tuples(feeds.source_price_bars(spark, data_dir, **options), "datetime"))
+
+    assert times() == [(at("2024-01-03 01:00"),)]
+    assert times(zone="America/New_York") == [(at("09:30"),), (at("20:00"),)]
+    with settings(spark, {ZONE_SETTING: "Asia/Tokyo"}):
+        assert times() == [(at("2024-01-03 10:00"),)]
+
+
+def test_one_day_of_bars_is_read_without_the_others(spark, data_dir):
+    landed = [delivery(n, "AAA", time) for n, time in enumerate([None, "09:30", "2024-01-03"])]
+    divided = frame(spark, LONG_PRICES.schema, landed).selectExpr("*", "date(datetime) AS bar_date")
+    divided.write.parquet(LONG_PRICES.path(data_dir), partitionBy="bar_date")
+    put(data_dir, WATCHLIST, [("aaa",)])
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        latest = feeds.source_price_bars(spark, data_dir)
+        assert "GreaterThanOrEqual(datetime,2024-01-03" in plan_of(latest)
+    assert tuples(latest, "ingest_seq") == [(2,)]
+    assert not any("2024-01-02" in path for path in latest.inputFiles())
+    assert tuples(feeds.source_price_bars(spark, data_dir, date(2024, 1, 9))) == []
+    assert read_feed(spark, data_dir, LONG_PRICES).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("feed", "column"),
+    [(LONG_PRICES, name) for name in ("ingest_seq", "datetime", "ticker", "open")]
+    + [(STATEMENTS, "amounts")],
+)
+def test_a_later_file_without_a_declared_column_is_refused(spark, data_dir, feed, column):
+    put(data_dir, feed, [{}])
+    assert records(read_feed(spark, data_dir, feed))[0][column] is None
+    assert not any(field.metadata for field in read_feed(spark, data_dir, feed).schema)
+
+    add_file(data_dir, feed, arrow_table(feed.schema, [{}]).drop_columns(column))
+    with pytest.raises(PySparkException, match=f"part-1.parquet lacks the column {column}"):
+        read_feed(spark, data_dir, feed).count()
 
 
 def test_every_line_item_is_written_as_a_column(spark, data_dir, output_dir):
@@ -82,6 +155,20 @@ def test_bad_responses_are_quarantined_whole(spark, data_dir, output_dir):
     assert [body for _, _, body in sorted(tuples(quarantine))] == bad
 
 
+def test_bad_statement_responses_are_quarantined_whole(spark, data_dir, output_dir):
+    # The damaged bodies are made up for this test.
+    good = '{"stock_symbol": "A", "line_item": "Net Income", "amounts": {"2024-03-31": 1.5}}'
+    bad = [good.replace("1.5", '"1.5"'), good.replace("Net Income", ""), "<html>"]
+    put(data_dir, RESPONSES, [(seq, "statements", body) for seq, body in enumerate([good, *bad])])
+    put(data_dir, WATCHLIST, [("a",)])
+
+    cells = tuples(feeds.source_cashflow_statements(spark, data_dir, output_dir))
+
+    assert cells == [(0, "A", "Net Income", date(2024, 3, 31), 1.5)]
+    quarantine = read_table(spark, output_dir, TableSpec("quarantine_statement_responses"))
+    assert [body for _, _, body in sorted(tuples(quarantine))] == bad
+
+
 def test_column_names_are_normalized_unless_they_collide(spark):
     rows = frame(spark, "`Stock Splits` int, `A.b` int", [])
     assert cleaning.normalize_columns(rows).columns == ["stock_splits", "a.b"]

@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from tests import row_by_row
 from tests.support import (
     STORED_AT,
+    add_file,
+    arrow_table,
     assert_same_rows,
     at,
     bar,
@@ -21,9 +23,9 @@ from tests.support import (
     run_sql,
     tuples,
 )
-from tickloom import plans
+from tickloom import plans, streaming
 from tickloom.jobs import equivalent_sql
-from tickloom.plans.cashflow import load_quarter_table
+from tickloom.plans.cashflow import merge_quarter_table
 from tickloom.plans.catch_up import catch_up
 from tickloom.plans.full_load import run_load
 from tickloom.plans.maintenance import ReconciliationError
@@ -101,6 +103,10 @@ def test_a_first_load_creates_consistent_tables_and_a_second_changes_nothing(
         for symbol, row in companies.items()
     }
     assert sum(row["bars"] for row in summary) == read_table(spark, output_dir, PRICES).count() > 0
+    bars = read_table(spark, output_dir, PRICES)
+    sums = dict(bars.groupBy("stock_sk").sum("open_price").collect())
+    for row in summary:
+        assert row["open_sum"] == (sums.get(row["stock_sk"]) and float(sums[row["stock_sk"]]))
 
     first = star_schema(spark, output_dir)
     plans.bootstrap_warehouse(spark, odd_dir, output_dir)
@@ -146,6 +152,77 @@ def test_new_keys_adopt_no_orphans_whichever_facts_exist(spark, data_dir):
     assert max(tuples(plans.upsert_company(spark, data_dir), "stock_sk")) == (3,)
 
 
+def test_keys_at_the_end_of_their_range_do_not_spoil_new_ones(spark, data_dir):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, PRICES, [bar(2, "09:30"), bar(2**63 - 1, "09:30")])
+    put(data_dir, CASHFLOW, [(2**63 - 1, 3, "gone", date(2023, 3, 31), STORED_AT)])
+    put(data_dir, PROFILES, [(1, "BBB", {})])
+    put(data_dir, STATEMENTS, [(1, "AAA", "Net Income", {"2024-03-31": 1.0})])
+    assert sorted(tuples(plans.upsert_company(spark, data_dir), "stock_sk")) == [(1,), (4,)]
+    assert min(tuples(plans.upsert_cashflow(spark, data_dir), "cash_flow_sk")) == (1,)
+
+
+def test_only_the_first_company_load_opens_the_facts(spark, data_dir, output_dir, monkeypatch):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, PRICES, [bar(2, "09:30")])
+    put(data_dir, PROFILES, [(1, "AAA", {})])
+    plans.upsert_company(spark, data_dir, output_dir)
+    put(data_dir, PROFILES, [(2, "BBB", {})])
+    current, opened = Table.current, set()
+    monkeypatch.setattr(Table, "current", lambda table: opened.add(table.spec) or current(table))
+
+    assert max(tuples(plans.upsert_company(spark, data_dir, output_dir), "stock_sk")) == (3,)
+    assert COMPANIES in opened and not opened & {PRICES, CASHFLOW}
+
+
+def test_a_metric_that_only_some_stored_files_have_is_kept(spark, data_dir):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, CASHFLOW, [(1, 1, "aaa", date(2023, 3, 31), STORED_AT)])
+    put(data_dir, CASHFLOW, [(2, 1, "aaa", date(2023, 6, 30), STORED_AT, 7)], "taxes decimal(24,2)")
+    put(data_dir, STATEMENTS, [])
+    cells = tuples(plans.upsert_cashflow(spark, data_dir), "cash_flow_sk", "metric", "amount")
+    assert sorted(cells) == [(1, "taxes", None), (2, "taxes", 7)]
+
+
+@pytest.mark.parametrize(
+    "load", [plans.upsert_prices, plans.bootstrap_warehouse, streaming.stream_upsert_prices]
+)
+def test_a_file_without_opens_stops_a_load_before_it_publishes(spark, data_dir, output_dir, load):
+    put(data_dir, COMPANIES, [company(1, "aaa")])
+    put(data_dir, PRICES, [bar(1, "09:30", 7)])
+    put(data_dir, PROFILES, [(1, "AAA", {})])
+    put(data_dir, STATEMENTS, [])
+    put(data_dir, LONG_PRICES, [delivery(1, "AAA", "09:35", 8.0)])
+    lacking = arrow_table(LONG_PRICES.schema, [delivery(2, "AAA", "09:30")]).drop_columns("open")
+    add_file(data_dir, LONG_PRICES, lacking)
+
+    with pytest.raises(PySparkException, match="lacks the column open"):
+        load(spark, data_dir, output_dir)
+
+    warehouse = Warehouse(spark, output_dir)
+    assert warehouse.prices.current() is warehouse.companies.current() is None
+
+
+def test_wide_prices_are_written_to_the_fact_with_the_run_time(spark, data_dir, output_dir):
+    put(data_dir, COMPANIES, [company(1, "aaa"), company(2, "x.b")])
+    put(data_dir, PRICES, [bar(1, "09:00", 1), bar(1, "09:30", 2, volume=5)])
+    put(data_dir, WIDE_PRICES, [])
+    with pytest.raises(ValueError, match="<metric>__<ticker>"):
+        plans.load_wide_prices(spark, data_dir, output_dir)
+    polls = [(1, at("09:30"), 3.0, 40.5), (2, at("09:00"), None, None)]
+    put(data_dir, WIDE_PRICES, polls, "Open__AAA double, `Volume__X.B` double")
+
+    result = plans.load_wide_prices(spark, data_dir, output_dir)
+
+    assert sorted(tuples(result, "stock_sk", "action")) == [(1, "update"), (2, "insert")]
+    columns = ("stock_sk", "price_time", "open_price", "volume", "inserted_at")
+    assert sorted(tuples(read_table(spark, output_dir, PRICES), *columns)) == [
+        (1, at("09:00"), 1, None, STORED_AT),
+        (1, at("09:30"), 3, None, TRIAL_RUN_TIME),
+        (2, at("09:30"), None, 41, TRIAL_RUN_TIME),
+    ]
+
+
 def test_a_symbol_of_several_companies_fails_the_cashflow_merge(spark, data_dir):
     put(data_dir, COMPANIES, [company(1, "aaa"), company(2, "aaa")])
     put(data_dir, CASHFLOW, [])
@@ -170,7 +247,7 @@ def test_a_table_of_quarters_is_cleaned_and_merged(spark, data_dir, output_dir):
     )
     warehouse = Warehouse(spark, output_dir, data_dir)
 
-    load_quarter_table(warehouse, export, TRIAL_RUN_TIME, "line", ["M/d/yyyy"])
+    merge_quarter_table(warehouse, export, TRIAL_RUN_TIME, "line", ["M/d/yyyy"])
 
     assert tuples(warehouse.cashflow.read()) == [(5, 1, "aaa", date(2024, 3, 31), STORED_AT, 8, 2)]
 
@@ -181,12 +258,12 @@ def test_a_price_merge_rewrites_only_the_dates_it_touches(spark, output_dir):
     stored = [bar(1, "09:30", 1), bar(1, "2024-01-03", 2)]
     warehouse.prices.write(frame(spark, PRICES.schema, stored))
     late = frame(spark, LONG_PRICES.schema, [delivery(1, "AAA", "23:59:59.700")])
-    before = warehouse.prices.current().folders
+    before = warehouse.prices.current().paths
 
     load_bars(warehouse, [late], TRIAL_RUN_TIME)
 
-    kept = [folder for folder in warehouse.prices.current().folders if folder in before]
-    assert kept == ["snapshot=00000001/price_date=2024-01-02"]
+    kept = [folder for folder in warehouse.prices.current().paths if folder in before]
+    assert kept == ["snapshot-00000001/price_date=2024-01-02"]
     assert sorted(tuples(warehouse.prices.read(), "price_time", "open_price", "inserted_at")) == [
         (at("09:30"), 1, STORED_AT),
         (at("2024-01-03"), None, TRIAL_RUN_TIME),
@@ -240,6 +317,7 @@ def test_twins_are_folded_everywhere_even_after_a_stop(spark, data_dir, output_d
     assert written(COMPANIES) == [(1,), (3,)]
     assert written(PRICES, "open_price", "volume") == [(1, 2, 20), (3, 3, None)]
     assert written(TableSpec("company_key_map"), "surviving_sk") == [(1, 1), (2, 1), (3, 3)]
+    assert set(written(TableSpec("reserved_stock_keys"))) == {(2,)}
 
 
 def test_the_repaired_cashflow_table_keeps_all_its_columns(spark, odd_dir, output_dir):

@@ -150,6 +150,19 @@ def test_surrogate_keys_are_consecutive_whatever_the_partitioning(spark):
     assert sorted(tuples(again)) == numbered
 
 
+def test_surrogate_keys_skip_reserved_ones_and_never_overflow(spark):
+    def numbers(stored, reserved=None):
+        used = [keys and frame(spark, "sk bigint", zip(keys)) for keys in (stored, reserved)]
+        numbered = assign_surrogate_keys(spark.range(3), ["id"], "sk", *used)
+        return sorted(key for _, key in tuples(numbered))
+
+    assert numbers([10], reserved=[3, 12, 14, 20, 2**63 - 1]) == [17, 18, 19]
+    assert numbers([2, 2**63 - 1]) == [4, 5, 6]
+    assert numbers([2**63 - 4], reserved=[1])[-1] == 2**63 - 1
+    with pytest.raises(OverflowError):
+        numbers([2**63 - 3], reserved=[1])
+
+
 def test_upsert_overwrites_with_null_keeps_other_columns_and_adds_new_ones(spark, either_size):
     stored = frame(
         spark,

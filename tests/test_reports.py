@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    at,
     bar,
     company,
     delivery,
@@ -13,11 +14,12 @@ from tests.support import (
     sample_dir,
     tuples,
 )
-from tickloom import reports
+from tickloom import plans, reports
 from tickloom.plans.prices import load_bars
 from tickloom.reports.latest_hour import read_recent
-from tickloom.reports.statistics import refresh_since, refresh_stats
-from tickloom.sources.landing import LONG_PRICES
+from tickloom.reports.statistics import HOURLY_STATS, refresh_since, refresh_stats
+from tickloom.sources.landing import LONG_PRICES, PROFILES
+from tickloom.sources.tables import TableSpec, read_table
 from tickloom.sources.warehouse import COMPANIES, PRICES, TRIAL_RUN_TIME, Warehouse
 
 OPENS = {
@@ -98,6 +100,62 @@ def test_statistics_ignore_a_load_until_they_are_refreshed(spark, market, output
     refresh_since(warehouse, TRIAL_RUN_TIME)
 
     assert ranked_hours() == set(days)
-    assert "snapshot=00000001/price_month=2024-01-01" in stats.current().folders
+    assert "snapshot-00000001/price_month=2024-01-01" in stats.current().paths
     assert not any("2024-01-01" in path for path in read_recent(stats).inputFiles())
     assert_same_rows(stats.read(), refresh_stats(warehouse).read().toArrow())
+
+
+def test_reports_leave_the_snapshot_in_their_output_folder_alone(spark, market, output_dir):
+    both = (reports.hourly_return_report, reports.top_performers_report)
+    expected = [report(spark, market).toArrow() for report in both]
+    reports.hourly_price_stats(spark, market, output_dir)
+    stats = Warehouse(spark, output_dir).table(HOURLY_STATS)
+    snapshot = stats.current()
+    put(market, LONG_PRICES, [delivery(1, "AAA", "15:00", 7.0)])
+    plans.upsert_prices(spark, market, output_dir)
+
+    for report, rows in zip(both, expected):
+        assert_same_rows(report(spark, market, output_dir), rows)
+    assert stats.current() == snapshot
+
+
+def test_the_scheduled_run_writes_every_table(spark, market, output_dir):
+    put(market, PROFILES, [(1, "NEW", {"shortName": "New Co"})])
+    put(market, LONG_PRICES, [delivery(1, "NEW", "14:00", 4.0), delivery(2, "NEW", "14:05", 6.0)])
+
+    result = reports.load_refresh_report(spark, market, output_dir)
+
+    def written(name, *columns):
+        return sorted(tuples(read_table(spark, output_dir, TableSpec(name)), *columns))
+
+    assert written(COMPANIES.name, "stock_sk", "company_name")[-1] == (5, "new co")
+    assert written(PRICES.name, "stock_sk", "price_time", "open_price")[-3:] == [
+        (5, at("14:00"), 4),
+        (5, at("14:05"), 6),
+        (9, at("13:00"), 999),
+    ]
+    assert written(HOURLY_STATS.name, "stock_symbol", "avg_open")[-1] == ("new", 5)
+    assert len(written("report_moving_average", "stock_symbol")) == 13
+    assert len(written("report_hourly_return", "stock_symbol")) == 6
+    ranks = [("aaa", 1), ("bbb", 2), ("new", 3)]
+    assert written("report_top_performers", "stock_symbol", "rank_highest_avg") == ranks
+    assert tuples(result.dropna(), "stock_symbol", "hourly_return") == [("new", 0)]
+
+
+def test_an_incremental_refresh_computes_only_the_hours_with_new_bars(spark, market, output_dir):
+    late = [bar(2, "10:30", 70), bar(3, "11:00", 8)]
+    put(market, PRICES, [row | {"inserted_at": TRIAL_RUN_TIME} for row in late])
+
+    result = reports.refresh_stats_incrementally(spark, market, output_dir)
+
+    assert sorted(tuples(result, "stock_symbol", "avg_open", "action")) == [
+        ("aaa", 25, "keep"),
+        ("aaa", 50, "keep"),
+        ("bbb", 20, "keep"),
+        ("bbb", 60, "update"),
+        ("ccc", 8, "insert"),
+        ("ccc", 10, "keep"),
+    ]
+    old, recomputed = (f"{output_dir}/{HOURLY_STATS.name}/snapshot-0000000{n}" for n in (1, 2))
+    assert spark.read.parquet(old).count() == 5
+    assert sorted(tuples(spark.read.parquet(recomputed), "avg_open")) == [(8,), (60,)]

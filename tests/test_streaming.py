@@ -9,17 +9,20 @@ from tests.support import (
     add_file,
     assert_same_rows,
     at,
+    company,
     delivery,
     input_table,
     put,
     records,
     run_sql,
+    settings,
     tuples,
 )
 from tickloom import streaming
 from tickloom.jobs import equivalent_sql
 from tickloom.sources.landing import LONG_PRICES, PROFILES, STATEMENTS
-from tickloom.sources.warehouse import COMPANIES
+from tickloom.sources.tables import TableSpec, read_table
+from tickloom.sources.warehouse import COMPANIES, PRICES
 from tickloom.streaming import runner
 
 FEEDS = {"stream_upsert_company": PROFILES, "stream_upsert_cashflow": STATEMENTS}
@@ -86,3 +89,28 @@ def test_a_late_bar_joins_two_sessions_across_midnight(spark, data_dir, output_d
 
     put(data_dir, LONG_PRICES, [delivery(3, "a", "23:59:59.500")])
     assert sessions() == [("A", at(first), at(last), 3)]
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_upsert_prices", [PRICES.name]),
+        ("stream_hourly_stats", ["live_opens", "live_hourly_stats"]),
+        ("stream_moving_average", ["live_window_opens", "live_moving_averages"]),
+        ("stream_upsert_cashflow", ["live_cashflow_cells"]),
+        ("stream_activity_sessions", ["live_activity"]),
+    ],
+)
+def test_one_correction_rewrites_one_file_per_table(spark, data_dir, output_dir, name, tables):
+    def files_after_landing(keys, seq):
+        put(data_dir, LONG_PRICES, [delivery(seq + key, str(key), "09:30", 1.0) for key in keys])
+        put(data_dir, STATEMENTS, [(seq + k, str(k), "Cash", {"2024-03-31": 1.0}) for k in keys])
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+            getattr(streaming, name)(spark, data_dir, output_dir)
+        return [set(read_table(spark, output_dir, TableSpec(t)).inputFiles()) for t in tables]
+
+    put(data_dir, COMPANIES, [company(key, str(key)) for key in range(12)])
+    put(data_dir, PRICES, [])
+    for before, after in zip(files_after_landing(range(12), 0), files_after_landing([5], 100)):
+        assert len(before) >= 6
+        assert len(before - after) == 1

@@ -4,13 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bar, frame, put, tuples
-from tickloom.scratch import scratch_dir
+from tests.support import bar, frame, put, settings, tuples
+from tickloom.scratch import materialize, scratch_dir, temporary_tables
+from tickloom.sources import tables
 from tickloom.sources.tables import TableSpec, read_table
-from tickloom.sources.warehouse import PRICES, Warehouse
+from tickloom.sources.warehouse import BAR_KEY, PRICES, Warehouse
 
 FIRST, SECOND = "2024-01-01", "2024-01-02"
 
@@ -77,11 +79,11 @@ def test_superseded_folders_are_listed_but_left_in_place(spark, prices, output_d
     for _ in range(2):
         warehouse.save("report", spark.range(1))
 
-    superseded = warehouse.superseded_folders()
+    superseded = warehouse.superseded_paths()
 
     assert [str(Path(folder).relative_to(output_dir)) for folder in superseded] == [
-        f"fact_price_intraday/snapshot=00000001/price_date={SECOND}",
-        "report/snapshot=00000001",
+        f"fact_price_intraday/snapshot-00000001/price_date={SECOND}",
+        "report/snapshot-00000001",
     ]
     assert all(Path(folder).is_dir() for folder in superseded)
 
@@ -96,6 +98,50 @@ def test_an_unknown_table_is_an_error(spark, output_dir):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared/"})
+    unnamed = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"})
     assert scratch_dir(named, "step").startswith("hdfs://shared/tickloom-app/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "step")
+        scratch_dir(unnamed, "step")
+    context.master = "local[2]"
+    assert scratch_dir(unnamed, "step").startswith("file:/data/tickloom-app/step-")
+
+
+def test_temporary_tables_are_deleted_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark) as made:
+        materialize(spark.range(2))
+        (path,) = made
+    assert not Path(path.removeprefix("file:")).exists()
+    assert earlier.count() == 1
+
+
+def test_a_plain_read_cannot_add_snapshots_together(spark, prices):
+    prices.write(prices.read())
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        spark.read.parquet(prices.path).count()
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_a_replaced_key(spark, prices):
+    def upsert(*bars):
+        before = set(prices.read().inputFiles())
+        prices.publish(prices.stage_upsert(frame(spark, PRICES.schema, bars), BAR_KEY))
+        return before - set(prices.read().inputFiles())
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        prices.write(frame(spark, PRICES.schema, [bar(key, FIRST, key) for key in range(8)]))
+    already_superseded = set(prices.superseded_paths())
+
+    assert upsert(bar(8, FIRST, 8)) == set()
+    (rewritten,) = upsert(bar(3, FIRST, 30))
+    assert len(upsert(bar(3, FIRST, 31), bar(7, FIRST, 70))) == 2
+    assert opens(prices.read()) == [0, 1, 2, 4, 5, 6, 8, 31, 70]
+    superseded = set(prices.superseded_paths()) - already_superseded
+    assert len(superseded) == 3 and any(map(rewritten.endswith, superseded))
+
+
+def test_the_files_of_many_small_writes_are_gathered(spark, prices, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_WRITES_PER_DATE", 3)
+    for hour in range(3, 8):
+        prices.publish(prices.stage_upsert(one_bar(spark, f"{FIRST} 0{hour}:00", hour), BAR_KEY))
+        assert len(prices.read([FIRST]).inputFiles()) <= 3
+    assert opens(prices.read()) == [1, 2, 3, 4, 5, 6, 7]

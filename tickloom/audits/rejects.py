@@ -13,9 +13,11 @@ from tickloom.functions.text import (
 )
 from tickloom.operators.joins import lookup_join
 from tickloom.sources.landing import LONG_PRICES, STATEMENTS, read_feed
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import TableSpec, read_table
 from tickloom.sources.warehouse import CASHFLOW_RESERVED_COLUMNS, COMPANIES, Warehouse
 
+PRICE_QUARANTINE = TableSpec("quarantine_prices", f"{LONG_PRICES.schema}, reason string")
+
 
 def rejected_bars(landed: DataFrame, companies: DataFrame) -> DataFrame:
     """Each delivery that the price merge skips, whole, with the first ``reason`` that applies."""
@@ -61,7 +63,7 @@ def price_load_rejects(
     rejects = rejected_bars(
         read_feed(spark, data_dir, LONG_PRICES), read_table(spark, data_dir, COMPANIES)
     )
-    written = Warehouse(spark, output_dir).save("quarantine_prices", rejects)
+    written = Warehouse(spark, output_dir).save(PRICE_QUARANTINE.name, rejects)
     return written.select("ingest_seq", "ticker", "datetime", "reason")
 
 

@@ -8,21 +8,31 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from tickloom.jobs import all_jobs
-from tickloom.plans.cashflow import load_quarter_table
+from tickloom.plans.cashflow import EXPORT_DATE_FORMATS, merge_quarter_table
 from tickloom.plans.catch_up import catch_up
-from tickloom.plans.export import export_warehouse
+from tickloom.plans.export import send_star_schema
 from tickloom.plans.full_load import run_load
+from tickloom.plans.prices import store_price_history
+from tickloom.plans.replay import replay_quarantine
 from tickloom.reports.scheduled_run import publish_reports
 from tickloom.reports.statistics import refresh_since, refresh_stats
 from tickloom.session import build_session
 from tickloom.sources.database import URL_SETTING, Database
-from tickloom.sources.landing import LONG_PRICES, WATCHLIST, read_feed
+from tickloom.sources.landing import (
+    LONG_PRICES,
+    WATCHLIST,
+    ZONE_SETTING,
+    read_feed,
+    read_wide_prices,
+)
 from tickloom.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
+    if zone := getattr(arguments, "zone", None):
+        build_session().conf.set(ZONE_SETTING, zone)
     arguments.command(arguments)
 
 
@@ -41,7 +51,18 @@ def _load_quarters(arguments: argparse.Namespace) -> None:
     quarters = export.withColumnRenamed(arguments.order_by, "ingest_seq").withColumn(
         "ingest_seq", F.col("ingest_seq").cast("bigint")
     )
-    load_quarter_table(warehouse, quarters, arguments.run_time, date_formats=arguments.date_format)
+    merge_quarter_table(warehouse, quarters, arguments.run_time, date_formats=arguments.date_format)
+
+
+def _load_history(arguments: argparse.Namespace) -> None:
+    """Store the wide price feed as bars with every metric it has, for known tickers or not."""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    store_price_history(warehouse, read_wide_prices(warehouse.spark, arguments.landing))
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    """Load the quarantined bars whose company is known by now."""
+    replay_quarantine(_open(arguments), arguments.run_time)
 
 
 def _catch_up(arguments: argparse.Namespace) -> None:
@@ -70,13 +91,13 @@ def _export(arguments: argparse.Namespace) -> None:
     """Upsert the star schema into the database at spark.tickloom.jdbc.url."""
     warehouse = _open(arguments)
     database = Database(warehouse.spark, warehouse.spark.conf.get(URL_SETTING), arguments.schema)
-    export_warehouse(warehouse, database, arguments.since)
+    send_star_schema(warehouse, database, arguments.since)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    """Print the folders that no table uses any more."""
-    for folder in _open(arguments).superseded_folders():
-        print(folder)
+    """Print the folders and files that no table uses any more."""
+    for path in _open(arguments).superseded_paths():
+        print(path)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -118,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder of the warehouse")
     stored.add_argument("--seed", help="a folder of existing tables to start from")
-    landed = argparse.ArgumentParser(add_help=False)
+    zoned = argparse.ArgumentParser(add_help=False)
+    zoned.add_argument("--zone", help="the exchange's time zone, if times land as instants")
+    landed = argparse.ArgumentParser(add_help=False, parents=[zoned])
     landed.add_argument("--landing", required=True, help="the folder of the landed feeds")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument(
@@ -145,14 +168,18 @@ def _parser() -> argparse.ArgumentParser:
     quarters = add("load-quarters", _load_quarters, stored, timed)
     quarters.add_argument("csv", help="a file or folder with a stock symbol and a fiscal date")
     quarters.add_argument("--order-by", required=True, help="the column that numbers the rows")
-    quarters.add_argument("--date-format", nargs="+", default=[], help="patterns besides ISO")
+    quarters.add_argument(
+        "--date-format", nargs="+", default=EXPORT_DATE_FORMATS, help="patterns besides ISO"
+    )
+    add("load-history", _load_history, landed, stored)
+    add("replay", _replay, stored, timed)
     add("catch-up", _catch_up, landed, stored, timed)
     add("refresh", _refresh, stored, partial)
     add("report", _report, stored)
     add("export", _export, stored, partial).add_argument("--schema", help="the database schema")
     add("superseded", _superseded, stored)
     add("jobs", _jobs)
-    run = add("run", _run, timed)
+    run = add("run", _run, timed, zoned)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
     run.add_argument("--data", required=True, help="the folder of the feeds and tables to read")
     run.add_argument("--warehouse", help="where the job writes tables; a scratch folder by default")

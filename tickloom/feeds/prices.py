@@ -17,6 +17,7 @@ from tickloom.sources.landing import (
     BAR_METRICS,
     LONG_PRICES,
     WATCHLIST,
+    landed_days,
     read_feed,
     read_wide_prices,
 )
@@ -60,27 +61,46 @@ def resolve_bars(landed: DataFrame, companies: DataFrame, *carried: Column | str
     )
 
 
-def source_price_bars(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def source_price_bars(
+    spark: SparkSession, data_dir: str, day: date | None = None, zone: str | None = None
+) -> DataFrame:
     """One day's landed bars of the listed symbols; by default the latest day that has any bar.
 
     Rows come as they landed, repeats and revisions included, except that NaN and infinite
-    measures are null.
+    measures are null and that zoned times are shown on the wall clock of ``zone``. Of a feed that
+    is divided by date one folder is read; otherwise Parquet's statistics skip other days' files.
     """
-    landed = read_feed(spark, data_dir, LONG_PRICES)
-    wanted = F.lit(day) if day else landed.agg(F.to_date(F.max("datetime"))).scalar()
-    of_day = landed.where(has_bar_key() & (F.to_date("datetime") == wanted))
+    day = day or _latest_day(spark, data_dir, zone)
+    start, end = (F.date_add(F.lit(day), days).cast("timestamp_ntz") for days in (0, 1))
+    is_on_day = (F.col("datetime") >= start) & (F.col("datetime") < end)
+    landed = read_feed(spark, data_dir, LONG_PRICES, zone=zone, day=day)
+    of_day = landed.where(has_bar_key() & is_on_day)
     listed = only_listed(of_day, "ticker", read_feed(spark, data_dir, WATCHLIST))
     return nan_to_null(listed.select("ingest_seq", "datetime", "ticker", *BAR_METRICS))
 
 
-def melt_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide feed as one row per poll, time and ticker that has any value."""
-    return melt_wide(read_wide_prices(spark, data_dir), ["ingest_seq", "datetime"], BAR_METRICS)
+def _latest_day(spark: SparkSession, data_dir: str, zone: str | None) -> date | None:
+    for folder in reversed(landed_days(spark, data_dir, LONG_PRICES) or [None]):
+        times = read_feed(spark, data_dir, LONG_PRICES, ["datetime"], zone, folder)
+        if day := times.agg(F.to_date(F.max("datetime"))).first()[0]:
+            return day
+    return None
 
 
-def open_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def melt_prices(spark: SparkSession, data_dir: str, zone: str | None = None) -> DataFrame:
+    """The wide feed as one row per poll, time and ticker that has any of the fact's measures.
+
+    To keep further metrics, use ``melt_wide`` or store the feed with ``store_price_history``.
+    """
+    ids = ["ingest_seq", "datetime"]
+    bars = melt_wide(read_wide_prices(spark, data_dir, zone), ids, BAR_METRICS, drop_empty=False)
+    return bars.select(*ids, "ticker", *BAR_METRICS).dropna(how="all", subset=BAR_METRICS)
+
+
+def open_price_matrix(spark: SparkSession, data_dir: str, zone: str | None = None) -> DataFrame:
     """The wide feed's opens as a matrix of time by ticker, each from the last poll with a bar."""
-    wide = read_wide_prices(spark, data_dir).withColumn("price_time", round_to_second("datetime"))
+    wide = read_wide_prices(spark, data_dir, zone)
+    wide = wide.withColumn("price_time", round_to_second("datetime"))
     return metric_matrix(wide, "price_time", "ingest_seq", BAR_METRICS, "open")
 
 

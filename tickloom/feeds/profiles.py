@@ -18,9 +18,9 @@ def profile_attributes() -> list[Column]:
     ]
 
 
-def clean_profiles(profiles: DataFrame) -> DataFrame:
+def clean_profiles(profiles: DataFrame, *carried: str) -> DataFrame:
     """Profiles that name a symbol, flat and with all text in its stored form."""
     flat = profiles.where("stock_symbol != ''").select(
-        "ingest_seq", "stock_symbol", *profile_attributes()
+        "ingest_seq", "stock_symbol", *profile_attributes(), *carried
     )
     return lowercase_strings(flat)

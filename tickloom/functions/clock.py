@@ -42,6 +42,18 @@ def round_to_second(time: ColumnOrName) -> Column:
     return from_clock_seconds(clock_seconds(F.timestamp_add("MILLISECOND", F.lit(500), time)))
 
 
+def wall_clock(instant: ColumnOrName, zone: str) -> Column:
+    """What clocks in a time zone show at an instant.
+
+    The zone's offset is that of the nearest second, so that :func:`round_to_second` gives the same
+    as rounding the instant would, even in the last half second before clocks change.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), epoch)
+    second = round_to_second(utc)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), second) + (utc - second)
+
+
 def truncate_to_hour(time: ColumnOrName) -> Column:
     """The start of the clock hour, so 09:30 gives 09:00."""
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))

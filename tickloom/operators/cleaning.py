@@ -5,10 +5,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import wall_clock
 from tickloom.functions.columns import as_column, quoted
 from tickloom.functions.numbers import finite
 from tickloom.functions.text import stored_text
 
+ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
 
 def normalize_columns(rows: DataFrame, upper_case: bool = False) -> DataFrame:
     """Give all column names one letter case, and an underscore for each space.
@@ -32,7 +35,7 @@ def drop_columns(rows: DataFrame, names: Collection[str]) -> DataFrame:
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite values of every floating-point column into null."""
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: finite(name) for name in floats})
+    return rows.withColumns({name: finite(as_column(name)) for name in floats})
 
 
 def lowercase_strings(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -42,27 +45,29 @@ def lowercase_strings(rows: DataFrame, exclude: Collection[str] = ()) -> DataFra
 
 
 def coerce_datetimes(
-    rows: DataFrame, names: Collection[str], formats: Sequence[str] = ()
+    rows: DataFrame, names: Collection[str], formats: Sequence[str] = (), must_parse: bool = True
 ) -> DataFrame:
     """Parse the named text columns into wall-clock times; those of other types stay as they are.
 
-    Names match in any letter case. ISO text is always understood, and ``formats`` adds Spark
-    datetime patterns. A value that fits none fails the job rather than turning into null.
+    Names match in any letter case, and outer spaces are ignored. ``ISO_FORMATS`` are always
+    understood, and ``formats`` adds Spark datetime patterns. A value that fits none fails the job;
+    without ``must_parse`` it turns into null, for the caller to set its row aside.
     """
 
     def parsed(name: str) -> Column:
         text = as_column(name)
         # Read as UTC and shown as UTC, the text keeps its wall clock in any session time zone.
-        zoned = F.concat(text, F.lit(" Z"))
-        by_format = (
-            F.convert_timezone(None, F.lit("UTC"), F.try_to_timestamp(zoned, F.lit(f"{f} X")))
-            for f in formats
-        )
+        zoned = F.concat(F.trim(text), F.lit(" Z"))
+        patterns = (F.lit(f"{pattern} X") for pattern in (*ISO_FORMATS, *formats))
+        instant = F.coalesce(*(F.try_to_timestamp(zoned, pattern) for pattern in patterns))
+        # Patterns let a year be signed or zero.
+        instant = F.when(~text.rlike(r"(^ *|[-/.])[-+]|^ *0000|[-/.]0000 *$"), instant)
+        if not must_parse:
+            return instant
         failure = F.raise_error(F.concat(F.lit(f"{name} is not a date or time: "), text))
-        return F.when(
-            text.isNotNull(), F.coalesce(text.try_cast("timestamp_ntz"), *by_format, failure)
-        )
+        return F.when(text.isNotNull(), F.coalesce(instant, failure))
 
     wanted = {name.lower() for name in names}
     texts = [name for name, kind in rows.dtypes if kind == "string" and name.lower() in wanted]
-    return rows.withColumns({name: parsed(name) for name in texts})
+    instants = rows.withColumns({name: parsed(name) for name in texts})
+    return instants.withColumns({name: wall_clock(name, "UTC") for name in texts})

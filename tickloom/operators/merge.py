@@ -13,9 +13,12 @@ from tickloom.operators.skew import bucket_sizes, most_pieces
 from tickloom.scratch import materialize
 
 # Helper columns have a space in their name, which no column made from a line item can have.
+ONLY_COLUMNS = "only columns"
 _WINNER = "winning row"
 _INCOMING = "incoming row"
 
+_LARGEST_KEY = 2**63 - 1
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -37,58 +40,89 @@ def latest_per_key(
 
 
 def assign_surrogate_keys(
-    new_rows: DataFrame, keys: Sequence[str], surrogate_key: str, used_keys: DataFrame | None = None
+    new_rows: DataFrame,
+    keys: Sequence[str],
+    surrogate_key: str,
+    stored: DataFrame,
+    reserved: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows with distinct ``keys`` consecutively, above zero and above all ``used_keys``.
+    """Number rows with distinct ``keys`` consecutively, above zero and above the stored numbers.
 
     Rows are numbered within hash buckets of their key, each starting where the one before ends.
     The outcome depends on the data alone, so a repeated task hands out the same numbers.
-    ``used_keys`` is scanned only if there is a row to number.
+
+    Args:
+        new_rows: The rows to number. Nothing else is scanned if there are none.
+        keys: Their business key.
+        surrogate_key: The column that holds the numbers.
+        stored: The rows that are numbered already.
+        reserved: For a key that other tables refer to: further numbers, which are skipped. Other
+            keys go back to unused lower numbers when there is no room left above the stored ones.
+
+    Raises:
+        OverflowError: If 64 bits have no room for the new numbers.
     """
     bucket, sizes = bucket_sizes(new_rows, keys, most_pieces(new_rows.sparkSession))
-    highest = 0
-    if any(sizes) and used_keys is not None:
-        highest = used_keys.agg(F.greatest(F.max(surrogate_key), F.lit(0))).first()[0]
-    start = constant_array(accumulate(sizes, initial=highest), "bigint")[bucket]
+    count, last = sum(sizes), 0
+    if count:
+        last = stored.agg(F.greatest(F.max(surrogate_key), F.lit(0))).first()[0]
+        if reserved is not None:
+            last = _before_free_range(reserved, surrogate_key, last, count)
+        elif last + count > _LARGEST_KEY:
+            last = _before_free_range(stored, surrogate_key, 0, count)
+    if last + count > _LARGEST_KEY:
+        raise OverflowError(f"There is no room for {count} more values of {surrogate_key}")
+    start = constant_array(accumulate(sizes, initial=last), "bigint")[bucket]
     number = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys))
     return new_rows.withColumn(surrogate_key, start + number)
 
 
+def _before_free_range(used: DataFrame, column: str, floor: int, count: int) -> int:
+    """The number before the first block of ``count`` numbers above ``floor`` that none uses."""
+    taken = used.where(F.col(column) > floor).selectExpr(f"({column} - {floor} - 1) div {count}")
+    if taken.isEmpty():
+        return floor
+    candidates = taken.select(F.explode(F.array(F.lit(0), F.try_add(taken[0], F.lit(1)))))
+    return floor + count * candidates.subtract(taken).agg(F.min("col")).first()[0]
+
+
 def upsert(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     update: Sequence[str],
     surrogate_key: str,
-    used_keys: DataFrame | None = None,
+    reserved_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows after merging ``changes``, which has one row per key.
 
     Args:
         stored: The table before the merge. Rows that match nothing stay as they are.
-        changes: The incoming rows. Those that match nothing are inserted whole.
+        changes: The incoming rows. Those that match nothing are inserted whole. If they have the
+            column ``ONLY_COLUMNS``, each overwrites just the columns that it lists there.
         keys: The business key. A null in it matches nothing.
         update: The columns that a match overwrites, even with null. Any that the table lacks is
             added, null on the rows that aren't touched.
         surrogate_key: The generated key, which matches keep and inserted rows are given.
-        used_keys: Rows whose ``surrogate_key`` must not be given out; by default the stored ones.
+        reserved_keys: Rows whose ``surrogate_key`` must not be given out, besides the stored ones.
     """
     changes = materialize(changes)
-    unmatched = lookup_join(changes, stored.select(*keys), keys, keys, "left_anti")
-    inserted = assign_surrogate_keys(
-        unmatched, keys, surrogate_key, stored if used_keys is None else used_keys
-    )
-    widened = stack_by_name(stored, changes.limit(0))
     fields = {name: f"field_{place}" for place, name in enumerate(update)}
     incoming = F.struct(*(as_column(name).alias(field) for name, field in fields.items()))
-    matched = lookup_join(
-        widened, changes.select(*keys, incoming.alias(_INCOMING)), keys, [surrogate_key], "left"
-    )
+    if is_partial := ONLY_COLUMNS in changes.columns:
+        incoming = incoming.withField("only", as_column(ONLY_COLUMNS))
+    updates, changes = changes.select(*keys, incoming.alias(_INCOMING)), changes.drop(ONLY_COLUMNS)
+
+    unmatched = lookup_join(changes, stored.select(*keys), keys, keys, "left_anti")
+    inserted = assign_surrogate_keys(unmatched, keys, surrogate_key, stored, reserved_keys)
+    widened = stack_by_name(stored, changes.limit(0))
+    matched = lookup_join(widened, updates, keys, [surrogate_key], "left")
     new, is_match = as_column(_INCOMING), as_column(_INCOMING).isNotNull()
 
     def merged(name: str) -> Column:
         if name not in fields:
             return as_column(name)
-        return F.when(is_match, new[fields[name]]).otherwise(as_column(name)).alias(name)
+        is_set = F.array_contains(new["only"], name) if is_partial else is_match
+        return F.when(is_set, new[fields[name]]).otherwise(as_column(name)).alias(name)
 
     return stack_by_name(matched.select(*map(merged, widened.columns)), inserted)

@@ -6,47 +6,55 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import constant_array, quoted
+from tickloom.functions.columns import as_column, constant_array, quoted
 from tickloom.functions.numbers import finite
 
 WIDE_SEPARATOR = "__"
 
 
-def wide_layout(columns: Sequence[str], metrics: Sequence[str]) -> dict[str, dict[str, str]]:
+def wide_layout(columns: Sequence[str]) -> dict[str, dict[str, str]]:
     """Which column holds which metric of which ticker, as ``{ticker: {metric: column}}``.
 
     A metric may be spelled in any case and with spaces, as in ``Stock Splits__BRK.B``.
 
     Raises:
-        ValueError: If no column is named ``<metric>__<ticker>``.
+        ValueError: If no column is named ``<metric>__<ticker>``, or two name the same thing.
     """
     layout: dict[str, dict[str, str]] = {}
     for column in columns:
         label, _, ticker = column.partition(WIDE_SEPARATOR)
         metric = label.lower().replace(" ", "_")
-        if ticker and metric in metrics:
-            layout.setdefault(ticker, {})[metric] = column
+        if label and ticker and layout.setdefault(ticker, {}).setdefault(metric, column) != column:
+            raise ValueError(f"Several columns hold {metric} of {ticker}")
     if not layout:
         raise ValueError(f"No <metric>{WIDE_SEPARATOR}<ticker> column among {list(columns)}")
     return dict(sorted(layout.items()))
 
 
 def melt_wide(
-    wide: DataFrame, id_columns: Sequence[str], metrics: Sequence[str], drop_empty: bool = True
+    wide: DataFrame,
+    id_columns: Sequence[str],
+    expected: Sequence[str] = (),
+    drop_empty: bool = True,
 ) -> DataFrame:
     """One row per input row and ticker, with a column per metric. Nothing is shuffled.
 
-    NaN becomes null, as does a metric for which a ticker has no column. With ``drop_empty``,
-    rows whose metrics are then all null are left out.
+    The metrics, in alphabetical order, are all that any column names and all that are ``expected``.
+    NaN becomes null, as does a metric for which a ticker has no column. With ``drop_empty``, rows
+    whose metrics are then all null are left out.
     """
+    layout = wide_layout(wide.columns)
+    metrics = sorted(set(expected).union(*layout.values()))
+    if clashes := set(metrics) & {*id_columns, "ticker"}:
+        raise ValueError(f"The metrics {sorted(clashes)} are named like other columns")
 
     def bar(ticker: str, columns: dict[str, str]) -> Column:
-        values = ", ".join(f"{_value(columns.get(metric))} AS {metric}" for metric in metrics)
+        values = ", ".join(f"{_value(columns.get(name))} AS {quoted(name)}" for name in metrics)
         return F.struct(F.lit(ticker).alias("ticker"), F.expr(f"struct({values})").alias("bar"))
 
-    bars = [bar(*entry) for entry in wide_layout(wide.columns, metrics).items()]
+    bars = [bar(*entry) for entry in layout.items()]
     long = wide.select(*id_columns, F.inline(F.array(*bars))).select(*id_columns, "ticker", "bar.*")
-    return long.dropna(how="all", subset=list(metrics)) if drop_empty else long
+    return long.dropna(how="all", subset=list(map(quoted, metrics))) if drop_empty else long
 
 
 def metric_matrix(
@@ -59,11 +67,11 @@ def metric_matrix(
     """
 
     def cell(columns: dict[str, str]) -> Column:
-        has_bar = f"coalesce({', '.join(map(_value, columns.values()))}) IS NOT NULL"
+        has_bar = f"coalesce({', '.join(_value(columns.get(m)) for m in metrics)}) IS NOT NULL"
         latest = f"max_by({_value(columns.get(metric))}, if({has_bar}, {quoted(order)}, NULL))"
         return finite(F.expr(latest))
 
-    layout = wide_layout(wide.columns, metrics)
+    layout = wide_layout(wide.columns)
     return wide.groupBy(time).agg(*(cell(layout[ticker]).alias(ticker) for ticker in layout))
 
 
@@ -80,20 +88,30 @@ def column_labels(rows: DataFrame, column: str) -> list[str]:
     return [row[0] for row in labels]
 
 
-def pivot_largest(
+def gather_cells(
     rows: DataFrame, keys: Sequence[str], label: str, labels: Sequence[str], value: str
 ) -> DataFrame:
-    """One row per key, with a struct ``pivoted`` that holds the largest value under each label.
+    """The first half of a pivot: one row per key, with its distinct labelled values in ``cells``.
 
-    The struct keeps labels from clashing with the keys. Where ``GroupedData.pivot`` aggregates
-    twice, this needs one shuffle, of rows that are already wide.
+    A row costs the same however many labels there are, and keys can still be thinned out before
+    :func:`spread_cells` makes them wide.
     """
     slot = F.array_position(constant_array(labels, "string"), F.col(label))
-    largest = [
-        F.expr(f"max(if(_slot = {number}, {quoted(value)}, NULL))").alias(name)
+    cell = F.struct(slot.alias("slot"), as_column(value).alias("value"))
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_set(cell), asc=False).alias("cells"))
+
+
+def spread_cells(gathered: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Replace ``cells`` by a struct ``pivoted`` of the largest value under each label.
+
+    The struct keeps labels from clashing with the other columns.
+    """
+    largest = ", ".join(
+        f"get(cells, int(array_position(_slots, {number}L)) - 1).value AS {quoted(name)}"
         for number, name in enumerate(labels, start=1)
-    ]
-    return rows.withColumn("_slot", slot).groupBy(*keys).agg(F.struct(*largest).alias("pivoted"))
+    )
+    with_slots = gathered.withColumn("_slots", F.col("cells.slot"))
+    return with_slots.withColumn("pivoted", F.expr(f"struct({largest})")).drop("cells", "_slots")
 
 
 def stack_by_name(*frames: DataFrame) -> DataFrame:

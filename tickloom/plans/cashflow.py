@@ -6,15 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds.statements import metric_lines, statement_quarters
-from tickloom.functions.columns import as_column
+from tickloom.feeds.statements import (
+    LANDED_QUARTER_KEY,
+    metric_lines,
+    statement_cells,
+    statement_quarters,
+)
+from tickloom.functions.columns import as_column, constant_array, quoted
 from tickloom.functions.numbers import AMOUNT_LIMIT, storable_amount
 from tickloom.functions.text import stored_text
 from tickloom.operators.cleaning import coerce_datetimes, drop_columns, normalize_columns
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.merge import latest_per_key, upsert
-from tickloom.sources.landing import STATEMENTS, read_feed
+from tickloom.operators.merge import ONLY_COLUMNS, latest_per_key, upsert
+from tickloom.operators.reshape import column_labels, gather_cells, spread_cells
+from tickloom.sources.landing import STATEMENTS, read_feed, read_quarter_export
 from tickloom.sources.warehouse import (
+    CASHFLOW_KEY_COLUMNS,
     CASHFLOW_MANAGED_COLUMNS,
     QUARTER_KEY,
     TRIAL_RUN_TIME,
@@ -23,7 +30,8 @@ from tickloom.sources.warehouse import (
     metric_rows,
 )
 
-_LANDED_QUARTER_KEY = ("stock_symbol", "fiscal_date")
+# The ways besides ISO in which exports of quarters write their dates.
+EXPORT_DATE_FORMATS = ("yyyyMMdd", "MM/dd/yyyy", "dd-MMM-yyyy")
 
 
 def with_stock_key(rows: DataFrame, companies: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -47,29 +55,72 @@ def load_statements(warehouse: Warehouse, statements: DataFrame, run_time: datet
     any symbol, to null if the statement lacks it. Metrics that the load doesn't name stay.
     """
     lines = metric_lines(statements).withColumn("stock_symbol", stored_text("stock_symbol"))
-    quarters = statement_quarters(lines, AMOUNT_LIMIT)
-    winners = latest_per_key(quarters, _LANDED_QUARTER_KEY, ["ingest_seq"])
-    _merge_quarters(warehouse, winners.select(*_LANDED_QUARTER_KEY, "pivoted.*"), run_time)
+    winners = statement_quarters(lines, AMOUNT_LIMIT, only_latest=True)
+    _merge_quarters(warehouse, winners.select(*LANDED_QUARTER_KEY, "pivoted.*"), run_time)
 
 
-def load_quarter_table(
+def load_single_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
+    """Merge lines that do not come as whole statements: the last line for a cell sets just that."""
+    lines = metric_lines(lines).withColumn("stock_symbol", stored_text("stock_symbol"))
+    known = warehouse.companies.read().select("stock_symbol")
+    lines = lookup_join(lines, known, ["stock_symbol"], ["ingest_seq"], "left_semi")
+    metrics = column_labels(lines, "metric")
+    cells = latest_per_key(statement_cells(lines), [*LANDED_QUARTER_KEY, "metric"], ["ingest_seq"])
+    quarters = gather_cells(cells, LANDED_QUARTER_KEY, "metric", metrics, "amount")
+    names = F.transform("cells.slot", lambda slot: constant_array(metrics, "string")[slot - 1])
+    wide = spread_cells(quarters.withColumn(ONLY_COLUMNS, names), metrics)
+    changes = wide.select(*LANDED_QUARTER_KEY, ONLY_COLUMNS, "pivoted.*")
+    _merge_quarters(warehouse, changes, run_time)
+
+
+def merge_quarter_table(
     warehouse: Warehouse,
     quarters: DataFrame,
     run_time: datetime,
     order_by: str = "ingest_seq",
-    date_formats: Sequence[str] = (),
+    date_formats: Sequence[str] = EXPORT_DATE_FORMATS,
 ) -> None:
     """Merge quarters that already have a column per line item, such as a vendor's export.
 
     Column names may be in any case and hold spaces, and ``fiscal_date`` may be text. Incoming key
-    and audit columns are ignored. Per symbol and quarter the last row by ``order_by`` wins.
+    and audit columns are ignored. Per symbol and quarter the last row by ``order_by`` wins. Rows
+    without a valid date or a company go, as they ``landed``, to the table ``quarantine_quarters``.
+
+    Raises:
+        ValueError: If two columns have the same name once case and spaces are set aside.
     """
-    named = drop_columns(normalize_columns(quarters), ["stock_sk", *CASHFLOW_MANAGED_COLUMNS])
-    cleaned = coerce_datetimes(named, ["fiscal_date"], date_formats).withColumns(
+    named = normalize_columns(quarters)
+    # The row travels as a struct, in which no line item can clash with a column added here.
+    keyed = named.select(*LANDED_QUARTER_KEY, F.struct("*").alias("landed"))
+    keyed = coerce_datetimes(keyed, ["fiscal_date"], date_formats, must_parse=False).withColumns(
         {"stock_symbol": stored_text("stock_symbol"), "fiscal_date": F.to_date("fiscal_date")}
     )
-    winners = latest_per_key(cleaned.dropna(subset="fiscal_date"), _LANDED_QUARTER_KEY, [order_by])
-    _merge_quarters(warehouse, winners.drop(order_by), run_time)
+    known = warehouse.companies.read().selectExpr("stock_symbol", "true AS is_known").distinct()
+    reason = F.when(F.isnull("fiscal_date"), "bad_date")
+    reason = reason.when(F.isnull("is_known"), "unknown_symbol")
+    judged = lookup_join(keyed, known, ["stock_symbol"], ["landed"], "left")
+    rejected = judged.select("landed", reason.alias("reason")).dropna(subset="reason")
+    warehouse.save("quarantine_quarters", rejected.distinct())
+
+    accepted = judged.where(reason.isNull())
+    winners = latest_per_key(accepted, LANDED_QUARTER_KEY, [F.col("landed")[order_by]])
+    metrics = drop_columns(named, [order_by, *CASHFLOW_KEY_COLUMNS, *CASHFLOW_MANAGED_COLUMNS])
+    amounts = (F.col("landed")[name].alias(name) for name in metrics.columns)
+    _merge_quarters(warehouse, winners.select(*LANDED_QUARTER_KEY, *amounts), run_time)
+
+
+def load_quarter_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
+) -> DataFrame:
+    """Merge another system's export of quarters into the cash-flow fact, and return the fact."""
+    warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
+    merge_quarter_table(warehouse, read_quarter_export(spark, data_dir), run_time)
+    fact = warehouse.cashflow.read()
+    metrics = map(quoted, metric_columns(fact))
+    return fact.select("cash_flow_sk", *CASHFLOW_KEY_COLUMNS, *metrics, "inserted_at")
 
 
 def upsert_cashflow(
@@ -86,12 +137,13 @@ def upsert_cashflow(
 
 def _merge_quarters(warehouse: Warehouse, quarters: DataFrame, run_time: datetime) -> None:
     """Upsert one row per symbol and date. Matches keep their key, symbol and ``inserted_at``."""
-    metrics = metric_columns(quarters)
+    metrics = metric_columns(quarters.drop(ONLY_COLUMNS))
     changes = with_stock_key(quarters, warehouse.companies.read(), ["fiscal_date"]).select(
         *QUARTER_KEY,
         "stock_symbol",
         *(storable_amount(metric).alias(metric) for metric in metrics),
         F.lit(run_time).alias("inserted_at"),
+        *{ONLY_COLUMNS}.intersection(quarters.columns),
     )
     stored = normalize_columns(warehouse.cashflow.read())
     warehouse.cashflow.write(upsert(stored, changes, QUARTER_KEY, metrics, "cash_flow_sk"))

@@ -35,7 +35,7 @@ def merge_companies(
         keys=["stock_symbol"],
         update=[*COMPANY_ATTRIBUTES, "inserted_at", *lineage],
         surrogate_key="stock_sk",
-        used_keys=warehouse.used_stock_keys(),
+        reserved_keys=warehouse.reserved_stock_keys().read(),
     )
     warehouse.companies.write(merged)
 

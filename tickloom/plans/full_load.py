@@ -13,7 +13,14 @@ from tickloom.plans.cashflow import load_statements
 from tickloom.plans.companies import load_profiles
 from tickloom.plans.prices import load_bars
 from tickloom.session import run_together
-from tickloom.sources.landing import LONG_PRICES, PROFILES, STATEMENTS, WATCHLIST, read_feed
+from tickloom.sources.landing import (
+    LONG_PRICES,
+    PROFILES,
+    STATEMENTS,
+    WATCHLIST,
+    check_files,
+    read_feed,
+)
 from tickloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 
@@ -47,6 +54,7 @@ def run_load(
     statements = read_feed(spark, landing_dir, STATEMENTS)
     price_feeds = [melt_prices(spark, landing_dir)] if with_wide_prices else []
     price_feeds.append(read_feed(spark, landing_dir, LONG_PRICES))
+    check_files(statements, *price_feeds)
 
     load_profiles(warehouse, requested(profiles, "stock_symbol"), run_time)
     run_together(

@@ -111,7 +111,7 @@ def merge_twin_companies(
     Where their bars coincide, the one written last stays. Returns every bar with the key it had
     before, ``source_sk``, and the number of ``copies`` it stands for. The dimension is written
     last, so a run that stops early finds the same twins again. Cash-flow rows keep their keys;
-    the table ``company_key_map`` leads from those to the surviving ones.
+    those are never given out again, and ``company_key_map`` leads from them to the survivors.
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     companies, fact = warehouse.companies.read(), warehouse.prices.read()
@@ -133,6 +133,7 @@ def merge_twin_companies(
     rewritten = of_others(warehouse.prices.read(dates)).unionByName(folded.select(fact.columns))
     warehouse.prices.write(rewritten, dates)
     retired = twins.where("stock_sk != surviving_sk")
+    warehouse.reserved_stock_keys().append(retired.select("stock_sk"))
     warehouse.companies.write(companies.join(retired, "stock_sk", "left_anti"))
 
     untouched = of_others(warehouse.prices.read()).selectExpr(

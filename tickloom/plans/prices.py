@@ -7,18 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds.prices import melt_prices, resolve_bars
+from tickloom.functions.clock import round_to_second, wall_clock
+from tickloom.functions.columns import quoted
+from tickloom.operators.cleaning import nan_to_null
 from tickloom.operators.merge import latest_per_key
-from tickloom.operators.reshape import stack_by_name
+from tickloom.operators.reshape import melt_wide, stack_by_name
 from tickloom.scratch import materialize
 from tickloom.sources.landing import LONG_PRICES, read_feed
-from tickloom.sources.tables import Snapshot, Table
+from tickloom.sources.tables import Snapshot, Table, TableSpec
 from tickloom.sources.warehouse import BAR_KEY, BAR_MEASURES, TRIAL_RUN_TIME, Warehouse
 
+PRICE_HISTORY = TableSpec(
+    "price_history",
+    partition_by="price_date",
+    partition_from="to_date(price_time)",
+    sort_by=("ticker", "price_time"),
+    rebalance=True,
+)
+
 
 def stage_bar_merge(
     table: Table, bars: DataFrame, order_by: Sequence[str], version: str | None = None
 ) -> Snapshot:
-    """Stage the table with the bars merged in. Only the dates that they touch are read or written.
+    """Stage the table with the bars merged in. Only the files that they change are written again.
 
     Args:
         table: A table of bars, divided by date.
@@ -56,6 +67,23 @@ def load_bars(warehouse: Warehouse, feeds: Sequence[DataFrame], run_time: dateti
     warehouse.prices.publish(merged)
 
 
+def store_price_history(warehouse: Warehouse, wide: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Replace ``price_history`` with the bars of a wide feed, whatever metrics it has; return it.
+
+    A zoned ``datetime`` is put on the wall clock of ``zone``, and a zoneless one is left as it is.
+    Per ticker and second the last bar that has any value wins whole, also where clocks were set
+    back and two instants share a time. Tickers need no company, and values are not rounded.
+    """
+    if dict(wide.dtypes)["datetime"] == "timestamp":
+        wide = wide.withColumn("datetime", wall_clock("datetime", zone))
+    polls = PRICE_HISTORY.with_partition(wide.withColumn("price_time", round_to_second("datetime")))
+    bars = nan_to_null(melt_wide(polls, ["price_time", "price_date", "ingest_seq"]))
+    winners = latest_per_key(bars, ["ticker", "price_time"], ["ingest_seq"])
+    history = warehouse.table(PRICE_HISTORY)
+    history.write(winners)
+    return history.read().select(*map(quoted, winners.columns))
+
+
 def upsert_prices(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from tickloom.functions.numbers import exact_mean, mean_percent_difference
 from tickloom.operators.ranking import Order, with_ranks
 from tickloom.reports.statistics import HOUR_KEY, HOURLY_STATS, SHOWN_COLUMNS, refresh_stats
 from tickloom.sources.tables import Table
-from tickloom.sources.warehouse import Warehouse
+from tickloom.sources.warehouse import Warehouse, find_published
 
 TRAILING_HOURS = 3
 
@@ -91,6 +91,6 @@ def top_performers_report(
 
 
 def _stored_stats(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
-    """The statistics published in ``data_dir``, however old; if there are none, new ones."""
-    stats = Warehouse(spark, data_dir).table(HOURLY_STATS)
-    return stats if stats.exists() else refresh_stats(Warehouse(spark, output_dir, data_dir))
+    """The statistics in ``output_dir`` or ``data_dir``, however old; failing both, new ones."""
+    stored = find_published(spark, HOURLY_STATS, output_dir, data_dir)
+    return stored or refresh_stats(Warehouse(spark, output_dir, data_dir))

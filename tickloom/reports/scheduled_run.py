@@ -11,7 +11,7 @@ from tickloom.reports.latest_hour import hourly_returns, read_recent, top_perfor
 from tickloom.reports.moving_average import moving_averages
 from tickloom.reports.statistics import HOURLY_STATS, refresh_stats
 from tickloom.session import run_together
-from tickloom.sources.landing import LONG_PRICES, PROFILES, read_feed
+from tickloom.sources.landing import LONG_PRICES, PROFILES, check_files, read_feed
 from tickloom.sources.warehouse import TRIAL_RUN_TIME, Warehouse
 
 
@@ -44,6 +44,7 @@ def load_refresh_report(
     """
     warehouse = Warehouse(spark, output_dir, seed_dir=data_dir)
     profiles, bars = read_feed(spark, data_dir, PROFILES), read_feed(spark, data_dir, LONG_PRICES)
+    check_files(bars)
     load_profiles(warehouse, profiles, run_time)
     load_bars(warehouse, [bars], run_time)
     refresh_stats(warehouse)

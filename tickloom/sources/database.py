@@ -10,15 +10,16 @@ they would pass through the JVM's time zone, which shifts an hour that daylight
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tickloom.functions.columns import as_column, quoted
 from tickloom.scratch import scratch_dir
 
 URL_SETTING = "spark.tickloom.jdbc.url"
@@ -31,6 +32,7 @@ COLUMN_TYPES = {
 }
 
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_LONGEST_NAME = 128
 
 
 class Database:
@@ -77,79 +79,105 @@ class Database:
 
     def prepare_table(self, table: str, columns: StructType, keys: Sequence[str]) -> None:
         """Create the table with the keys as its primary key, or add the columns that it lacks."""
-        existing = self._column_names(table)
-        if existing:
-            for column in columns:
-                if column.name.lower() not in existing:
-                    definition = f"{_identifier(column.name)} {self._type_of(column)}"
-                    self._execute(f"ALTER TABLE {self._qualified(table)} ADD {definition}")
-            return
+        existing = self._column_sizes(table)
         parts = [
-            f"{_identifier(c.name)} {self._type_of(c)}{' NOT NULL' if c.name in keys else ''}"
+            f"{self._identifier(c.name)} {self._type_of(c)}{' NOT NULL' if c.name in keys else ''}"
             for c in columns
+            if self._stored_name(c.name) not in existing
         ]
-        parts.append(f"PRIMARY KEY ({', '.join(map(_identifier, keys))})")
+        if existing:
+            for definition in parts:
+                self._execute(f"ALTER TABLE {self._qualified(table)} ADD {definition}")
+            return
+        parts.append(f"PRIMARY KEY ({', '.join(map(self._identifier, keys))})")
         self._execute(f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})")
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Insert the rows with new keys and overwrite the others, all or none of them.
 
         ``rows`` must hold each key once.
+
+        Raises:
+            ValueError: If a text is longer than its column in the table. Nothing is ever cut.
         """
-        times = _wall_clock_columns(rows.schema)
-        as_text = rows.withColumns({name: as_column(name).cast("string") for name in times})
+        # Staged columns are numbered, so that any name will do.
+        staged = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+        text_types = self._text_types(staged, table, rows.columns)
+        times = _wall_clock_columns(staged.schema)
+        as_text = staged.withColumns({name: F.col(name).cast("string") for name in times})
         writer = as_text.write.options(batchsize=10_000, numPartitions=self.connections)
         if times:
-            texts = ", ".join(f"{quoted(name)} VARCHAR(32)" for name in times)
+            texts = ", ".join(f"{name} VARCHAR(32)" for name in times)
             writer = writer.option("createTableColumnTypes", texts)
         with self._staging_table() as staging:
             writer.jdbc(self.url, staging, properties=self.properties)
-            has_text = any(kind == "string" for _, kind in rows.dtypes)
-            if not has_text and self._row_count(staging) == rows.count():
+            if not text_types and self._numbers(f"COUNT(*) FROM {staging}") == [rows.count()]:
                 self._merge(staging, table, rows.schema, keys)
                 return
             # Spark stages text as large objects, which merge badly, and a task that was lost after
             # it had committed has written its rows twice. A typed, distinct copy cures both.
+            types = {column.name: self._type_of(column) for column in as_text.schema} | text_types
             with self._staging_table() as distinct:
-                self._copy_distinct(staging, distinct, as_text.schema)
+                self._copy_distinct(staging, distinct, types)
                 self._merge(distinct, table, rows.schema, keys)
 
-    def read(self, table: str, columns: StructType, spread_by: str) -> DataFrame:
-        """A table's columns, read in parallel by the remainder of a SQL integer expression."""
-        selected, times = ["t.*"], {}
-        for place, name in enumerate(_wall_clock_columns(columns)):
-            time, date, seconds = _identifier(name), f"date_{place}", f"seconds_{place}"
-            hour, minute, second = (f"{{fn {f}({time})}}" for f in ("HOUR", "MINUTE", "SECOND"))
-            clock = f"{hour} * 3600 + {minute} * 60 + {second}"
-            selected += [f"CAST({time} AS DATE) AS {date}", f"{clock} AS {seconds}"]
-            times[name] = F.expr(
-                f"cast(date({date}) AS timestamp_ntz) + make_dt_interval(0, 0, 0, {seconds})"
-            )
-        query = f"(SELECT {', '.join(selected)} FROM {self._qualified(table)} t) s"
-        remainder = f"COALESCE(ABS({{fn MOD({spread_by}, {self.connections})}}), 0)"
-        slices = [f"{remainder} = {number}" for number in range(self.connections)]
+    def read(self, table: str, columns: StructType, key: str) -> DataFrame:
+        """A table's columns, read in parallel by ranges of a whole-number column.
+
+        If that column leads the primary key, each connection reads only its own part of the table.
+        """
+        selected, values = [f"{self._identifier(key)} AS range_key"], []
+        for place, column in enumerate(columns):
+            name, value = self._identifier(column.name), f"c{place}"
+            if column.dataType == TimestampNTZType():
+                hour, minute, second = (f"{{fn {f}({name})}}" for f in ("HOUR", "MINUTE", "SECOND"))
+                selected.append(f"{hour} * 3600 + {minute} * 60 + {second} AS s{place}")
+                name = f"CAST({name} AS DATE)"
+                clock = f"make_dt_interval(0, 0, 0, s{place})"
+                value = f"cast(date({value}) AS timestamp_ntz) + {clock}"
+            selected.append(f"{name} AS c{place}")
+            values.append(F.expr(value).cast(column.dataType).alias(column.name))
+        query = f"(SELECT {', '.join(selected)} FROM {self._qualified(table)}) t"
+        low, high = self._numbers(f"MIN(range_key), MAX(range_key) FROM {query}")
         reader = self.spark.read.option("fetchsize", 10_000)
-        rows = reader.jdbc(self.url, query, predicates=slices, properties=self.properties)
-        return rows.withColumns(times).to(columns.toNullable())
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        rows = reader.jdbc(self.url, query, "range_key", properties=self.properties, **ranges)
+        return rows.select(values)
+
+    def _text_types(self, staged: DataFrame, table: str, names: list[str]) -> dict[str, str]:
+        """For each staged text column, a type that holds all its values, if the table does."""
+        texts = {c: name for (c, kind), name in zip(staged.dtypes, names) if kind == "string"}
+        if not texts:
+            return {}
+        longest = staged.selectExpr(
+            [f"struct(max(length(encode({c}, 'UTF-16LE'))), max(octet_length({c})))" for c in texts]
+        ).first()
+        sizes, types = self._column_sizes(table), {}
+        for (column, name), (utf16_bytes, utf8_bytes) in zip(texts.items(), longest):
+            # The database refuses other excess by itself, but would drop trailing spaces.
+            length, room = (utf16_bytes or 0) // 2, sizes.get(self._stored_name(name))
+            if room and length > room:
+                raise ValueError(f"{table}.{name} holds {room} characters, not {length}")
+            types[column] = f"VARCHAR({utf8_bytes or 1})"
+        return types
 
     def _merge(self, source: str, table: str, columns: StructType, keys: Sequence[str]) -> None:
-        values = {name: f"s.{_in_quotes(name)}" for name in columns.names}
+        values = {name: f's."c{place}"' for place, name in enumerate(columns.names)}
         # Derby runs in a JVM, and its cast consults that time zone while its function doesn't.
         parse = "TIMESTAMP({})" if self.url.startswith("jdbc:derby:") else "CAST({} AS TIMESTAMP)"
         values |= {name: parse.format(values[name]) for name in _wall_clock_columns(columns)}
-        pairs = {name: f"{_identifier(name)} = {value}" for name, value in values.items()}
+        pairs = {name: f"{self._identifier(name)} = {value}" for name, value in values.items()}
         self._execute(
             f"MERGE INTO {self._qualified(table)} t USING {source} s "
             f"ON ({' AND '.join(f't.{pairs[key]}' for key in keys)}) "
             f"WHEN MATCHED THEN UPDATE SET {', '.join(pairs[n] for n in pairs if n not in keys)} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_identifier, values))}) "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(self._identifier, values))}) "
             f"VALUES ({', '.join(values.values())})"
         )
 
-    def _copy_distinct(self, source: str, target: str, columns: StructType) -> None:
-        types = {_in_quotes(column.name): self._type_of(column) for column in columns}
-        definitions = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        values = ", ".join(f"CAST({name} AS {kind})" for name, kind in types.items())
+    def _copy_distinct(self, source: str, target: str, types: Mapping[str, str]) -> None:
+        definitions = ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+        values = ", ".join(f'CAST("{name}" AS {kind})' for name, kind in types.items())
         self._execute(f"CREATE TABLE {target} ({definitions})")
         self._execute(f"INSERT INTO {target} SELECT DISTINCT {values} FROM {source}")
 
@@ -160,32 +188,30 @@ class Database:
         try:
             yield self._qualified(table)
         finally:
-            if self._column_names(table):
+            if self._column_sizes(table):
                 self._execute(f"DROP TABLE {self._qualified(table)}")
 
     def _type_of(self, column: StructField) -> str:
         kind = column.dataType.simpleString()
         return self.column_types.get(kind, kind)
 
-    def _column_names(self, table: str) -> set[str]:
-        """The table's columns in lower case; none if there is no such table."""
+    def _column_sizes(self, table: str) -> dict[str, int]:
+        """The table's columns as the database spells them; none if there is no such table."""
         with self._connection() as connection:
+            schema = self._stored_name(self.schema) if self.schema else connection.getSchema()
             catalog = connection.getMetaData()
-            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-
-            def stored(name: str) -> str:
-                return fold(name) if _PLAIN_NAME.fullmatch(name) else name
-
-            schema = stored(self.schema) if self.schema else connection.getSchema()
-            found = catalog.getColumns(None, schema, stored(table), None)
-            return {found.getString("COLUMN_NAME").lower() for _ in iter(found.next, False)}
-
-    def _row_count(self, qualified_table: str) -> int:
+            found = catalog.getColumns(None, schema, self._stored_name(table), None)
+            return {
+                found.getString("COLUMN_NAME"): found.getInt("COLUMN_SIZE")
+                for _ in iter(found.next, False)
+            }
+
+    def _numbers(self, selection: str) -> list[int]:
+        """The one row of whole numbers that ``SELECT <selection>`` gives, with 0 for null."""
         with self._connection() as connection:
-            statement = connection.createStatement()
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {qualified_table}")
+            result = connection.createStatement().executeQuery(f"SELECT {selection}")
             result.next()
-            return result.getLong(1)
+            return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
     def _execute(self, statement: str) -> None:
         """Run one statement as a transaction of its own."""
@@ -204,19 +230,30 @@ class Database:
         finally:
             connection.close()
 
-    def _qualified(self, table: str) -> str:
-        return ".".join(_identifier(part) for part in (self.schema, table) if part)
+    @cached_property
+    def _stores_upper_case(self) -> bool:
+        with self._connection() as connection:
+            return connection.getMetaData().storesUpperCaseIdentifiers()
 
+    def _stored_name(self, name: str) -> str:
+        """Plain names take the database's own letter case, so that its users need not quote them.
 
-def _wall_clock_columns(columns: StructType) -> list[str]:
-    return [column.name for column in columns if column.dataType == TimestampNTZType()]
+        A name that is empty, or too long for common databases, is shortened and given a checksum.
+        """
+        if not 0 < len(name.encode()) <= _LONGEST_NAME:
+            start = name.encode()[: _LONGEST_NAME - 9].decode(errors="ignore")
+            name = f"{start}_{zlib.crc32(name.encode()):08x}"
+        if not _PLAIN_NAME.fullmatch(name):
+            return name
+        return name.upper() if self._stores_upper_case else name.lower()
 
+    def _identifier(self, name: str) -> str:
+        """The stored name in quotes, which lets it be a reserved word or hold any character."""
+        return '"' + self._stored_name(name).replace('"', '""') + '"'
 
-def _identifier(name: str) -> str:
-    """Plain names stay bare, so that they match in any letter case; all others are quoted."""
-    return name if _PLAIN_NAME.fullmatch(name) else _in_quotes(name)
+    def _qualified(self, table: str) -> str:
+        return ".".join(self._identifier(part) for part in (self.schema, table) if part)
 
 
-def _in_quotes(name: str) -> str:
-    """The name exactly as spelled, which is how Spark names the columns of a table it creates."""
-    return '"' + name.replace('"', '""') + '"'
+def _wall_clock_columns(columns: StructType) -> list[str]:
+    return [column.name for column in columns if column.dataType == TimestampNTZType()]

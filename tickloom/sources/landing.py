@@ -1,16 +1,36 @@
 """Feeds as the market-data provider delivers them, each at ``<landing>/<name>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType, TimestampType
 
+from tickloom.functions.clock import wall_clock
+from tickloom.functions.columns import as_column
 from tickloom.operators.reshape import WIDE_SEPARATOR
 from tickloom.sources import files
 
 BAR_METRICS = ("close", "dividends", "high", "low", "open", "stock_splits", "volume")
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# The zone whose wall clock is stored, for feeds whose times arrive as instants. UTC by default.
+ZONE_SETTING = "spark.tickloom.exchangeTimeZone"
+# The folders of a feed that is divided by the date of its bars.
+DAY_FOLDER = "bar_date="
+
+# Spark reads a column that a file lacks as null, and a merge would then blank stored values. Made
+# the columns' defaults, these arbitrary values show the difference to the task that reads the file.
+_ABSENT_TEXT = r"'\u0000 absent column \u0000'"
+_ABSENT = {
+    "long": "-7046029254386353131L",
+    "double": "-7.046029254386353e-301d",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1604-02-09 02:54:38.635313'",
+    "timestamp": "TIMESTAMP_LTZ '1604-02-09 02:54:38.635313Z'",
+    "string": _ABSENT_TEXT,
+    "map": f"map({_ABSENT_TEXT}, '0')",
+}
 
 
 @dataclass(frozen=True)
@@ -40,50 +60,126 @@ STATEMENTS = Feed(
     "ingest_seq bigint, stock_symbol string, line_item string, amounts map<string,double>",
 )
 RESPONSES = Feed("response_lines", "ingest_seq bigint, feed string, body string")
-
-
-def read_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """A feed with its declared schema.
+PROFILE_ARCHIVE = Feed(
+    "profile_archive",
+    "ingest_seq bigint, fetched_at timestamp_ntz, stock_symbol string, info map<string,string>",
+)
+QUARTER_EXPORT = Feed("quarters_wide", "ingest_seq bigint, stock_symbol string, fiscal_date string")
+
+
+def read_feed(
+    spark: SparkSession,
+    landing_dir: str,
+    feed: Feed,
+    columns: Sequence[str] | None = None,
+    zone: str | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """A feed with its declared schema. A job that reads a file without such a column fails.
+
+    Args:
+        spark: The session to read with.
+        landing_dir: The folder that holds the feeds.
+        feed: Which of them to read.
+        columns: The declared columns that are needed; by default all.
+        zone: The exchange's time zone, to which zoned times are converted; see ``ZONE_SETTING``.
+        day: If the feed is divided by date, only that day's folder is listed and read.
 
     Raises:
-        ValueError: If a declared column is missing. Spark would read it as null, and a merge
-            would then blank stored values.
+        ValueError: If the first file already shows that a declared column is missing.
     """
     path = feed.path(landing_dir)
-    schema = _checked_schema(feed, spark.read.parquet(path).columns)
-    return spark.read.schema(schema).parquet(path)
+    if day and (days := landed_days(spark, landing_dir, feed)):
+        if day not in days:
+            return read_feed(spark, landing_dir, feed, columns, zone, days[-1]).limit(0)
+        path = f"{path}/{DAY_FOLDER}{day}"
+    declared = _declared_fields(feed, spark.read.parquet(path).schema)
+    needed = [field for field in declared if columns is None or field.name in columns]
+    rows = spark.read.schema(StructType(needed)).parquet(path)
+    return _as_declared(rows, needed, [] if files.is_file(spark, path) else needed, zone)
 
 
-def read_wide_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_wide_prices(spark: SparkSession, landing_dir: str, zone: str | None = None) -> DataFrame:
     """The wide price feed: its declared columns, and every ``<metric>__<ticker>`` as a double."""
     path = WIDE_PRICES.path(landing_dir)
-    landed = spark.read.option("mergeSchema", True).parquet(path).columns
-    schema = _checked_schema(WIDE_PRICES, landed)
-    for name in landed:
-        if WIDE_SEPARATOR in name:
-            schema.add(name, DoubleType())
-    return spark.read.schema(schema).parquet(path)
+    landed = spark.read.option("mergeSchema", True).parquet(path).schema
+    declared = _declared_fields(WIDE_PRICES, landed)
+    fields = declared + [StructField(n, DoubleType()) for n in landed.names if WIDE_SEPARATOR in n]
+    rows = spark.read.schema(StructType(fields)).parquet(path)
+    return _as_declared(rows, fields, [] if files.is_file(spark, path) else declared, zone)
+
+
+def read_quarter_export(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Another system's table of quarters, with every column that any of its files has."""
+    return spark.read.option("mergeSchema", True).parquet(QUARTER_EXPORT.path(landing_dir))
 
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """A feed as a stream of its files, old and new, with its declared schema."""
+    """A feed as a stream of its files, old and new, each checked as by :func:`read_feed`."""
     path = feed.path(landing_dir)
     try:
-        _checked_schema(feed, spark.read.parquet(path).columns)
+        landed = spark.read.parquet(path).schema
     except AnalysisException as error:
-        # A stream may start before its first file has landed.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        # A stream may start before its first file has landed, unless its times might be zoned.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or spark.conf.get(ZONE_SETTING, None):
             raise
+        landed = StructType.fromDDL(feed.schema)
     if files.is_file(spark, path):
         # A file stream takes folders and patterns only; braces make a pattern of the one name.
         path = f"{landing_dir}/{{{feed.name}.parquet}}"
-    reader = spark.readStream.schema(feed.schema)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    declared = _declared_fields(feed, landed)
+    reader = spark.readStream.schema(StructType(declared))
+    reader = reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, recursiveFileLookup=True)
+    return _as_declared(reader.parquet(path), declared, declared, None)
+
+
+def check_files(*feeds: DataFrame) -> None:
+    """Read feeds of several files through, so that a bad one stops a load before it writes."""
+    for rows in feeds:
+        if len(rows.inputFiles()) > 1:
+            rows.count()
+
+
+def landed_days(spark: SparkSession, landing_dir: str, feed: Feed) -> list[date]:
+    """The days that a feed has a folder for, oldest first; none if it is not divided."""
+    names = files.list_names(spark, feed.path(landing_dir), DAY_FOLDER)
+    dates = (name.removeprefix(DAY_FOLDER) for name in names)
+    return [date.fromisoformat(text) for text in dates if text[:1].isdigit()]
 
 
-def _checked_schema(feed: Feed, landed_columns: list[str]) -> StructType:
-    schema = StructType.fromDDL(feed.schema)
-    landed = {name.lower() for name in landed_columns}
-    if missing := [name for name in schema.names if name not in landed]:
+def _declared_fields(feed: Feed, landed: StructType) -> list[StructField]:
+    """The declared columns with their ``_ABSENT`` defaults; times that landed zoned stay so."""
+    declared = StructType.fromDDL(feed.schema)
+    types = {field.name.lower(): field.dataType for field in landed}
+    if missing := [name for name in declared.names if name not in types]:
         raise ValueError(f"{feed.name} lacks the columns {missing}")
-    return schema
+    for field in declared:
+        if (field.dataType, types[field.name]) == (TimestampNTZType(), TimestampType()):
+            field.dataType = TimestampType()
+        default = f"CAST({_ABSENT[field.dataType.typeName()]} AS {field.dataType.simpleString()})"
+        field.metadata = {"EXISTS_DEFAULT": default}
+    return declared.fields
+
+
+def _as_declared(
+    rows: DataFrame, fields: list[StructField], checked: list[StructField], zone: str | None
+) -> DataFrame:
+    """The fields, with times on the wall clock, failing on a row in which one is absent."""
+    zone = zone or rows.sparkSession.conf.get(ZONE_SETTING, "UTC")
+
+    def refusal(field: StructField) -> str:
+        kind = field.dataType.typeName()
+        test = f"{field.name} = {_ABSENT[kind]}"
+        if kind == "map":
+            test = f"map_contains_key({field.name}, {_ABSENT_TEXT})"
+        message = f"_metadata.file_path || ' lacks the column {field.name}'"
+        return f"WHEN {test} THEN raise_error({message})"
+
+    def plain(field: StructField) -> Column:
+        is_zoned = field.dataType == TimestampType()
+        column = wall_clock(field.name, zone) if is_zoned else as_column(field.name)
+        return column.alias(field.name, metadata={}) if field.metadata else column
+
+    if checked:
+        rows = rows.where(f"CASE {' '.join(map(refusal, checked))} ELSE true END")
+    return rows.select(*map(plain, fields))

@@ -34,6 +34,7 @@ COMPANIES = TableSpec(
     + "".join(f"{attribute} string, " for attribute in COMPANY_ATTRIBUTES)
     + "inserted_at timestamp",
 )
+RESERVED_STOCK_KEYS = TableSpec("reserved_stock_keys", "stock_sk bigint")
 
 BAR_KEY = ("stock_sk", "price_time")
 DAY_KEY = ("stock_sk", "price_date")
@@ -107,13 +108,26 @@ class Warehouse:
         table.write(rows)
         return table.read()
 
-    def used_stock_keys(self) -> DataFrame:
-        """Every ``stock_sk`` in the star schema, those of facts without a company included."""
-        facts = (table for table in (self.prices, self.cashflow) if table.exists())
-        keys = (table.read().select("stock_sk") for table in (self.companies, *facts))
-        return reduce(DataFrame.union, keys)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table under the root uses any more."""
+    def reserved_stock_keys(self) -> Table:
+        """The keys that facts use although no company has them, and that none may be given.
+
+        Loads make no such orphans, so the facts are searched once and the answer is stored.
+        """
+        reserved = self.table(RESERVED_STOCK_KEYS)
+        if not reserved.exists():
+            tables = (table for table in (self.prices, self.cashflow) if table.exists())
+            keys = (table.read().select("stock_sk") for table in (reserved, *tables))
+            used = reduce(DataFrame.union, keys).dropna().distinct()
+            reserved.write(used.join(self.companies.read(), "stock_sk", "left_anti"))
+        return reserved
+
+    def superseded_paths(self) -> list[str]:
+        """The folders and files that no table under the root uses any more."""
         tables = (self.table(TableSpec(name)) for name in files.list_names(self.spark, self.root))
-        return [folder for table in tables for folder in table.superseded_folders()]
+        return [path for table in tables for path in table.superseded_paths()]
+
+
+def find_published(spark: SparkSession, spec: TableSpec, *roots: str | None) -> Table | None:
+    """The table under the first of the roots in which it has been written, if in any."""
+    tables = (Table(spark, root, spec) for root in roots if root)
+    return next((table for table in tables if table.exists()), None)
