@@ -56,34 +56,57 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_record_audit(spark: SparkSession, data_dir: str, tolerance: float = 1.4) -> DataFrame:
-    """Every recorded split, and every day whose price moves like one, checked against each other.
+    """One row for every recorded split, and for every day whose price moves like an unrecorded one.
 
-    ``implied_ratio`` is the previous day's last close over this day's. The ``finding`` is
-    ``confirmed`` if it is within the ``tolerance`` factor of the ``recorded_ratio``. Otherwise
-    adjusted prices and indexes would jump, and it is ``mismatch``, or ``unrecorded`` if the day
-    has no split. A stock's first day has nothing to be compared with.
+    A split lies between two daily closes, each a day's last positive one. ``implied_ratio`` is the
+    earlier of them over the later, and ``expected_ratio`` the product of all splits between them.
+    The ``finding`` is ``confirmed`` if the move is within the ``tolerance`` factor of that product
+    and nearer to it than to 1, ``mismatch`` if it is not, and ``unchecked`` if a close is lacking.
+    A move beyond the tolerance without any split is ``unrecorded``.
     """
-    # One row per date: the calendar bounds this window.
-    previous_close = F.lag("close").over(Window.partitionBy("stock_sk").orderBy("price_date"))
-    implied, expected = F.col("implied_ratio"), F.coalesce("recorded_ratio", F.lit(1.0))
+    # Two rows per date: the calendar bounds these windows.
+    in_time = Window.partitionBy("stock_sk").orderBy("price_date", "is_after_close")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    between_closes = Window.partitionBy("stock_sk", "closes_before")
+    ratio = F.expr("aggregate(splits, 1d, (product, split) -> product * split.recorded_ratio)")
+    implied, expected = F.col("implied_ratio"), F.col("expected_ratio")
     disagree = (implied > expected * tolerance) | (expected > implied * tolerance)
+    is_nearer = (expected == 1) | ((implied * implied - expected) * (expected - 1) > 0)
+    ends_quiet_stretch = F.isnotnull("close") & ~F.col("has_splits")
     finding = (
-        F.when(F.isnull("recorded_ratio"), F.when(disagree, "unrecorded"))
-        .when(disagree, "mismatch")
-        .when(~disagree, "confirmed")
+        F.when(F.isnull("split_time"), F.when(ends_quiet_stretch & disagree, "unrecorded"))
+        .when(implied.isNull(), "unchecked")
+        .when(~disagree & is_nearer, "confirmed")
+        .otherwise("mismatch")
     )
+    ratios = {
+        "expected_ratio": F.product(ratio).over(between_closes),
+        "implied_ratio": price_ratio("close_before", F.max("close").over(between_closes)),
+    }
     return (
-        read_table(spark, data_dir, PRICES)
-        .groupBy(*DAY_KEY)
-        .agg(
-            last_positive("close_price").alias("close"),
-            F.product(split_ratio()).alias("recorded_ratio"),
-        )
-        .dropna(subset="close")
-        .withColumn("implied_ratio", price_ratio(previous_close, "close"))
-        .withColumn("finding", finding)
+        _splits_around_closes(read_table(spark, data_dir, PRICES))
+        .withColumn("closes_before", F.count("close").over(earlier))
+        .withColumn("close_before", F.last("close", ignorenulls=True).over(earlier))
+        .withColumns(ratios | {"has_splits": F.max(F.size("splits") > 0).over(between_closes)})
+        .select("*", F.inline_outer("splits"))
+        .select(*DAY_KEY, "split_time", "recorded_ratio", *ratios, finding.alias("finding"))
         .dropna(subset="finding")
-        .drop("close")
+    )
+
+
+def _splits_around_closes(bars: DataFrame) -> DataFrame:
+    """Two rows per stock and day: its ``close`` with the ``splits`` up to it, and the others."""
+    split = F.struct(F.col("price_time").alias("split_time"), split_ratio().alias("recorded_ratio"))
+    days = bars.groupBy(*DAY_KEY).agg(
+        last_positive("close_price").alias("close"),
+        F.expr("max(if(close_price > 0, price_time, NULL))").alias("close_time"),
+        F.collect_list(F.when(split_ratio().isNotNull(), split)).alias("splits"),
+    )
+    return days.withColumn("is_after_close", F.explode(F.lit([False, True]))).selectExpr(
+        *DAY_KEY,
+        "is_after_close",
+        "if(is_after_close, NULL, close) AS close",
+        "filter(splits, s -> coalesce(s.split_time > close_time, true) = is_after_close) AS splits",
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds.prices import LANDED_BAR_KEY, keyed_bars, melt_prices
-from tickloom.feeds.watchlist import only_listed
 from tickloom.functions.clock import truncate_to_hour
 from tickloom.functions.text import is_blank, normalize_symbol
 from tickloom.operators.cleaning import nan_to_null
@@ -22,8 +21,9 @@ _TRACKED_TICKERS = 10_000
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of polling: deliveries, refetches, revised opens and exact delays in seconds."""
+    columns = ["ingest_seq", "fetched_at", "datetime", "ticker", "open"]
     deliveries = materialize(
-        keyed_bars(read_feed(spark, data_dir, LONG_PRICES))
+        keyed_bars(read_feed(spark, data_dir, LONG_PRICES, columns))
         .select(
             *LANDED_BAR_KEY,
             "ingest_seq",
@@ -56,10 +56,11 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and day that both price feeds cover, how far their last deliveries agree.
+    """Per symbol and day that either price feed covers, how far their last deliveries agree.
 
-    The whole load lets the long feed override the wide one, so ``conflicting`` counts the bars
-    for which that choice matters, and ``max_open_gap`` says by how much at most.
+    Every bar of each feed is counted once, so an outage of one feed shows as bars that only the
+    other has. The whole load lets the long feed override the wide one; ``conflicting`` counts the
+    bars for which that choice matters, and ``max_open_gap`` says by how much at most.
     """
 
     def last_deliveries(landed: DataFrame, name: str) -> DataFrame:
@@ -68,9 +69,8 @@ def reconcile_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return latest_per_key(bars, LANDED_BAR_KEY, ["ingest_seq"]).drop("ingest_seq")
 
-    wide = materialize(last_deliveries(melt_prices(spark, data_dir), "wide"))
-    covered = wide.selectExpr("symbol AS stock_symbol").distinct()
-    landed = only_listed(read_feed(spark, data_dir, LONG_PRICES), "ticker", covered)
+    wide = last_deliveries(melt_prices(spark, data_dir), "wide")
+    long = last_deliveries(read_feed(spark, data_dir, LONG_PRICES), "long")
     outcomes = {
         "agreeing": "wide = long",
         "conflicting": "wide != long",
@@ -78,13 +78,12 @@ def reconcile_price_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "long_only": "wide IS NULL",
     }
     return (
-        wide.join(last_deliveries(landed, "long"), list(LANDED_BAR_KEY), "full")
+        wide.join(long, list(LANDED_BAR_KEY), "full")
         .groupBy("symbol", F.to_date("price_time").alias("price_date"))
         .agg(
             *(F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()),
             F.expr("max(abs(wide.open - long.open))").alias("max_open_gap"),
         )
-        .where("agreeing + conflicting + least(wide_only, long_only) > 0")
     )
 
 
@@ -95,7 +94,7 @@ def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64(*columns), _HLL_BITS)
 
     days = (
-        keyed_bars(read_feed(spark, data_dir, LONG_PRICES))
+        keyed_bars(read_feed(spark, data_dir, LONG_PRICES, ["fetched_at", "datetime", "ticker"]))
         .groupBy(F.to_date("fetched_at").alias("fetch_date"))
         .agg(
             F.count("*").alias("landed_rows"),
@@ -126,7 +125,7 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str, share: float = 0.01
     cut = 0.75 * share
     frequent = F.expr(f"approx_top_k(symbol, {int(1 / cut) + 1}, {_TRACKED_TICKERS})")
     return (
-        read_feed(spark, data_dir, LONG_PRICES)
+        read_feed(spark, data_dir, LONG_PRICES, ["ticker"])
         .where(~is_blank("ticker"))
         .select(normalize_symbol("ticker").alias("symbol"))
         .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))

@@ -52,4 +52,3 @@ SELECT
 FROM (FROM latest WHERE is_wide) AS wide
 FULL JOIN (FROM latest WHERE NOT is_wide) AS long USING (symbol, price_time)
 GROUP BY symbol, price_date
-HAVING count(wide.measures) > 0 AND count(long.measures) > 0
