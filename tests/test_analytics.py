@@ -15,6 +15,7 @@ from tests.support import (
     at,
     bar,
     company,
+    frame,
     input_table,
     put,
     records,
@@ -24,9 +25,13 @@ from tests.support import (
     tuples,
 )
 from tickloom import analytics, audits
+from tickloom.analytics.distributions import summarize_days
+from tickloom.analytics.peers import deal_into_tiles
+from tickloom.analytics.sectors import bars_of_last_hours
 from tickloom.jobs import equivalent_sql
 from tickloom.sources.landing import LONG_PRICES
-from tickloom.sources.warehouse import COMPANIES, PRICES
+from tickloom.sources.tables import read_table
+from tickloom.sources.warehouse import COMPANIES, PRICES, Warehouse
 
 
 def series(key, opens, step=timedelta(seconds=1), start="2024-01-07 22:00"):
@@ -64,6 +69,50 @@ def test_exponential_average_carries_across_many_blocks_and_days(spark, data_dir
     assert_exponential_average(spark, data_dir, span)
 
 
+def test_the_exponential_average_of_a_flat_price_is_that_price(spark, data_dir):
+    put(data_dir, PRICES, series(1, [10.1] * 200, timedelta(hours=1)))
+    assert set(tuples(analytics.exponential_moving_average(spark, data_dir), "ema")) == {(10.1,)}
+
+
+def test_crossings_skip_bars_without_a_side(spark, data_dir):
+    put(data_dir, PRICES, series(1, [10, 20, 15, None, 3, 4, 38], timedelta(hours=9)))
+    crossings = analytics.moving_average_crossings(spark, data_dir).orderBy("price_time")
+    found = tuples(crossings, "open_price", "mvg_avg_1hr", "direction")
+    assert found == [(3, 12, "down"), (38, 15, "up")]
+
+
+def test_the_sector_index_allows_for_splits_and_dividends(spark, data_dir):
+    put(data_dir, COMPANIES, [company(key, str(key), sector="tech") for key in (1, 2)])
+    bars = [bar(1, "2024-01-01", close_price=100), bar(2, "2024-01-01", close_price=10)]
+    bars.append(bar(1, "2024-01-02", close_price=50, stock_splits=2))
+    bars.append(bar(2, "2024-01-02", close_price=14, dividends=1))
+    put(data_dir, PRICES, [*bars, bar(1, "2024-01-05", close_price=25)])
+    assert sorted(row[2:] for row in tuples(analytics.sector_index(spark, data_dir))) == [
+        (1, 0.5, 62.5),
+        (2, 1.25, 125),
+    ]
+
+
+def test_the_last_hours_are_found_without_reading_older_dates(spark, output_dir):
+    fact = Warehouse(spark, output_dir).prices
+    times = ["2024-01-01", "2024-01-02 22:59", "2024-01-02 23:00", "2024-01-03 01:30"]
+    orphan = bar(9, "2024-01-04")
+    fact.write(frame(spark, PRICES.schema, [*(bar(1, time) for time in times), orphan]))
+
+    recent = bars_of_last_hours(fact, frame(spark, COMPANIES.schema, [company(1, "aaa")]), 3)
+
+    assert sorted(tuples(recent, "price_time"))[:-1] == [(at(time),) for time in times[2:]]
+    assert not any("2024-01-01" in path for path in recent.inputFiles())
+
+
+def test_only_days_that_may_have_an_outlier_are_doubtful(spark, data_dir):
+    days = [[5], [5] * 30, list(range(30)), [5] * 30 + [50], [10.1] * 17 + [10.0, 10.2]]
+    put(data_dir, PRICES, [row for key, opens in enumerate(days) for row in series(key, opens)])
+    summary = summarize_days(read_table(spark, data_dir, PRICES))
+    assert sorted(tuples(summary.where("is_doubtful"), "stock_sk")) == [(3,), (4,)]
+    assert summary.where("NOT is_doubtful").count() == 3
+
+
 def test_clipping_equals_repeated_removal(spark, tables_dir):
     days = defaultdict(list)
     for row in input_table(tables_dir, PRICES).to_pylist():
@@ -125,6 +174,27 @@ def test_peers_do_not_depend_on_the_block_size(spark, tables_dir):
     assert expected.num_rows > 0
 
 
+def test_stocks_are_not_sent_to_blocks_of_other_times(spark):
+    starts = {1: 0, 2: 5, 3: 50_000, 4: 50_005}
+    rows = [(key, "chips", list(range(h, h + 20)), [0.0] * 20) for key, h in starts.items()]
+    schema = "stock_sk bigint, industry string, hours array<bigint>, returns array<double>"
+    tiles = deal_into_tiles(frame(spark, schema, rows), block_stocks=10)
+    assert sorted(tuples(tiles, "stock_sk")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_returns_that_hardly_vary_over_the_common_hours_are_compared_exactly(spark, data_dir):
+    steady = [3**hour * 2 ** (12 - hour) for hour in range(13)]
+    wobbling = [price + hour % 2 / 100 for hour, price in enumerate(steady)]
+    closes = {1: steady + [7] * 40, 2: wobbling + [7] * 40, 3: [10, 11] * 6 + [10]}
+    put(data_dir, COMPANIES, [company(key, str(key), industry="chips") for key in closes])
+    bars = [row for key in closes for row in series(key, closes[key], timedelta(hours=1))]
+    put(data_dir, PRICES, [row | {"close_price": row["open_price"]} for row in bars])
+    peers = analytics.closest_industry_peers(spark, data_dir).where("stock_sk = 3")
+    assert tuples(peers) == [(3, 1, 2, 12, pytest.approx(0.64, abs=0.1))]
+    expected = run_sql(data_dir, equivalent_sql(analytics.closest_industry_peers))
+    assert_same_rows(analytics.closest_industry_peers(spark, data_dir), expected)
+
+
 def test_a_stock_that_grows_at_one_rate_has_no_peers_and_a_beta_of_zero(spark, data_dir):
     steady = [3**hour * 2 ** (12 - hour) / 1_000 for hour in range(13)]
     zigzag = [10 + hour % 3 for hour in range(13)]

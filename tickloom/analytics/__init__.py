@@ -22,6 +22,7 @@ from tickloom.analytics.peers import closest_industry_peers
 from tickloom.analytics.risk import market_beta, stock_risk_summary
 from tickloom.analytics.sectors import sector_index, sector_stats_rollup, top_movers_by_sector
 from tickloom.analytics.smoothing import exponential_moving_average
+from tickloom.analytics.turnover import point_in_time_sector_turnover
 
 __all__ = [
     "approx_price_bands",
@@ -38,6 +39,7 @@ __all__ = [
     "moving_average_by_clock",
     "moving_average_crossings",
     "percentile_band_breakouts",
+    "point_in_time_sector_turnover",
     "prices_with_latest_cashflow",
     "sector_cashflow_ranks",
     "sector_index",

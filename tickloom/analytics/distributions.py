@@ -1,13 +1,16 @@
 """How opens are distributed: means that shrug off wild prices, and bands from sketches."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import PRICE_TYPE
+from tickloom.functions.numbers import PRICE_TYPE, price_ratio
 from tickloom.operators.joins import lookup_join
 from tickloom.reports.statistics import BANDS
+from tickloom.scratch import materialize
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import COMPANIES, DAY_KEY, PRICES, Warehouse
 
@@ -32,17 +35,21 @@ def clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily mean open after sigma clipping.
 
     Opens more than three standard deviations from the mean are removed, again and again until
-    none is left; ``rounds`` counts the times that removed any. A stock's day has at most 86,400
-    opens, so all its repetitions run inside one task instead of as a Spark job each.
+    none is left; ``rounds`` counts the times that removed any. Totals and extremes show for most
+    days that there is nothing to remove. Only the opens of the other days go to Python, where all
+    repetitions for a day, which has at most 86,400 opens, run inside one task.
     """
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _CLIPPED_FIELDS.items()))
     def clip(days: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_clip_day, days), columns=list(_CLIPPED_FIELDS))
 
+    opens = _opens(spark, data_dir)
+    days = materialize(summarize_days(opens))
+    doubtful = days.where("is_doubtful").select(*DAY_KEY)
     millionths = (F.col("open_price") * _MILLION).cast("bigint")
-    return (
-        _opens(spark, data_dir)
+    clipped = (
+        opens.join(doubtful, list(DAY_KEY), "left_semi")
         .groupBy(*DAY_KEY)
         .agg(clip(F.collect_list(millionths)).alias("clipped"))
         .select(*DAY_KEY, "clipped.*")
@@ -50,6 +57,24 @@ def clipped_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             {n: F.expr(f"cast({n} * 0.000001 AS {PRICE_TYPE})") for n in ("min_open", "max_open")}
         )
     )
+    return clipped.unionByName(days.where("NOT is_doubtful").select(clipped.columns))
+
+
+def summarize_days(opens: DataFrame) -> DataFrame:
+    """Each day's figures if nothing is clipped, and ``is_doubtful`` unless that is certain."""
+    # Doubles decide only where the farthest open is inside the limit by more than they can err.
+    farthest = F.expr("greatest(max_open - avg_open, avg_open - min_open)")
+    margin = F.expr("greatest(abs(min_open), abs(max_open)) * 1e-9")
+    limit = F.col("deviation") * CLIP_DEVIATIONS - margin
+    days = opens.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("kept"),
+        *(F.lit(0).cast("bigint").alias(name) for name in ("removed", "rounds")),
+        price_ratio(F.sum("open_price"), F.count("*")).alias("avg_open"),
+        F.min("open_price").alias("min_open"),
+        F.max("open_price").alias("max_open"),
+        F.stddev_samp("open_price").alias("deviation"),
+    )
+    return days.withColumn("is_doubtful", F.expr("min_open < max_open") & (farthest >= limit))
 
 
 def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,23 +140,20 @@ def _opens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clip_day(millionths: np.ndarray) -> tuple:
-    """Clip one day from both ends. Python's integers decide exactly for an open on the limit."""
-    opens = np.sort(millionths).tolist()
-    start, stop, passes = 0, len(opens), 0
-    total, squares = sum(opens), sum(value * value for value in opens)
+    """Clip one day from both ends. Whole numbers decide exactly for an open on the limit."""
+    opens, passes = np.sort(millionths), 0
     while True:
-        count = stop - start
-        limit = CLIP_DEVIATIONS**2 * count * (count * squares - total * total)
-        outliers = []
-        while (count * opens[start] - total) ** 2 * (count - 1) > limit:
-            outliers.append(opens[start])
-            start += 1
-        while (count * opens[stop - 1] - total) ** 2 * (count - 1) > limit:
-            stop -= 1
-            outliers.append(opens[stop])
-        if not outliers:
-            mean = total / (count * _MILLION)
-            return count, len(opens) - count, passes, mean, opens[start], opens[stop - 1]
-        total -= sum(outliers)
-        squares -= sum(value * value for value in outliers)
-        passes += 1
+        count, lowest = len(opens), int(opens[0])
+        rises = opens - lowest
+        if int(rises[-1]) ** 2 * count >= 2**63:
+            rises = rises.astype(object)
+        total, squares = int(rises.sum()), int(rises @ rises)
+        # The limit on an open's distance from the mean, both multiplied by the count.
+        spread = count * (count * squares - total * total)
+        limit = math.isqrt(CLIP_DEVIATIONS**2 * spread // max(count - 1, 1))
+        least, greatest = lowest - (limit - total) // count, lowest + (total + limit) // count
+        kept = opens[np.searchsorted(opens, least) : np.searchsorted(opens, greatest, "right")]
+        if len(kept) == count:
+            mean = (lowest * count + total) / (count * _MILLION)
+            return count, len(millionths) - count, passes, mean, opens[0], opens[-1]
+        opens, passes = kept, passes + 1

@@ -2,9 +2,12 @@
 
 A correlation covers just the hours that its two stocks share, so no index can rule a candidate
 out exactly. Instead an industry is cut into blocks of stocks, each task compares two blocks by
-matrix products, and only each stock's best few leave the task. Pairs never become rows.
+matrix products, and only each stock's best few leave the task. Pairs never become rows. Stocks
+that last traded in the same year share blocks, and none is sent to a block of other times.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,12 +25,14 @@ MIN_COMMON_HOURS = 10
 # These bound a task's memory: the returns in a block, and the hours made dense at a time.
 _BLOCK_RETURNS = 2_000_000
 _SLAB_HOURS = 2_048
+_PAIRS_AT_ONCE = 1_024
+_ERA_HOURS = 365 * 24
 # Below this share of the sum of squares, a variance taken from sums is mostly rounding error.
 _DOUBTFUL_VARIANCE = 1e-6
 
 
 def closest_industry_peers(
-    spark: SparkSession, data_dir: str, top: int = 3, block_stocks: int = 512
+    spark: SparkSession, data_dir: str, top: int = 3, block_stocks: int = 1_024
 ) -> DataFrame:
     """Per company, the three others in its industry whose hourly returns correlate best with it.
 
@@ -43,19 +48,9 @@ def closest_industry_peers(
         .selectExpr("stock_sk", "points.hour AS hours", "points.log_return AS returns")
         .join(industries, "stock_sk")
     )
-    needed = F.greatest(F.count("*") / block_stocks, F.sum(F.size("hours")) / _BLOCK_RETURNS)
-    sizes = series.groupBy("industry").agg(F.ceil(needed).cast("int").alias("blocks"))
     tile = ["industry", "first_block", "second_block"]
-    tiles = (
-        lookup_join(series, sizes, ["industry"], ["stock_sk"])
-        .withColumn("block", F.pmod(F.hash("stock_sk"), "blocks"))
-        .withColumn("other_block", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumn("first_block", F.least("block", "other_block"))
-        .withColumn("second_block", F.greatest("block", "other_block"))
-        .select(*tile, "block", "stock_sk", "hours", "returns")
-        # Tiles are small in bytes but heavy in work, so Spark must not merge their partitions.
-        .repartition(shuffle_partitions(spark), *tile)
-    )
+    # Tiles are small in bytes but heavy in work, so Spark must not merge their partitions.
+    tiles = deal_into_tiles(series, block_stocks).repartition(shuffle_partitions(spark), *tile)
     shortlists = tiles.groupBy(tile).applyInPandas(
         lambda key, stocks: _best_in_tile(stocks, *key[1:], top),
         "stock_sk bigint, peer_sk bigint, hours bigint, correlation double",
@@ -68,6 +63,28 @@ def closest_industry_peers(
     )
 
 
+def deal_into_tiles(series: DataFrame, block_stocks: int) -> DataFrame:
+    """Each stock's returns once for every block of its industry whose hours overlap its own."""
+    era = F.floor(F.array_max("hours") / _ERA_HOURS)
+    needed = F.greatest(F.count("*") / block_stocks, F.sum(F.size("hours")) / _BLOCK_RETURNS)
+    series = series.withColumn("era", era)
+    sizes = series.groupBy("industry", "era").agg(F.ceil(needed).alias("blocks"))
+    blocked = lookup_join(series, sizes, ["industry", "era"], ["stock_sk"]).withColumn(
+        "block", F.shiftleft("era", 32) + F.pmod(F.hash("stock_sk"), "blocks")
+    )
+    spans = blocked.groupBy("industry", F.col("block").alias("other_block")).agg(
+        F.min(F.array_min("hours")).alias("start"), F.max(F.array_max("hours")).alias("end")
+    )
+    overlap = F.least(F.array_max("hours"), "end") - F.greatest(F.array_min("hours"), "start") + 1
+    return (
+        lookup_join(blocked, materialize(spans), ["industry"], ["stock_sk"])
+        .where(overlap >= MIN_COMMON_HOURS)
+        .withColumn("first_block", F.least("block", "other_block"))
+        .withColumn("second_block", F.greatest("block", "other_block"))
+        .select("industry", "first_block", "second_block", "block", "stock_sk", "hours", "returns")
+    )
+
+
 def _best_in_tile(stocks: pd.DataFrame, first: int, second: int, top: int) -> pd.DataFrame:
     """For each stock of two blocks, its best candidates in the other block."""
     stocks = stocks.sort_values("stock_sk")
@@ -83,13 +100,8 @@ def _best_in_tile(stocks: pd.DataFrame, first: int, second: int, top: int) -> pd
 
 def _correlations(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Matrices of common hours and of rounded correlations; minus infinity for non-candidates."""
-    left_points, right_points = _points(left), _points(right)
-    shared = np.intersect1d(left_points[1], right_points[1])
     count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = np.zeros((6, len(left), len(right)))
-    for start in range(0, len(shared), _SLAB_HOURS):
-        slab = shared[start : start + _SLAB_HOURS]
-        x, has_x = _dense(left_points, len(left), slab)
-        y, has_y = _dense(right_points, len(right), slab)
+    for (x, has_x), (y, has_y) in _slabs(left, right):
         count += has_x @ has_y.T
         sum_x += x @ has_y.T
         sum_y += has_x @ y.T
@@ -102,15 +114,28 @@ def _correlations(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray,
         spread_x, spread_y = sum_xx - sum_x**2 / count, sum_yy - sum_y**2 / count
         scores = (sum_xy - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
         is_doubtful = np.minimum(spread_x / sum_xx, spread_y / sum_yy) < _DOUBTFUL_VARIANCE
-    for row, column in np.argwhere(is_candidate & is_doubtful):
-        scores[row, column] = _careful_correlation(left.iloc[row], right.iloc[column])
+    if (doubtful := np.nonzero(is_candidate & is_doubtful))[0].size:
+        scores[doubtful] = _careful_correlations(left, right, *doubtful)
     return count, np.where(is_candidate, scores.round(6) + 0.0, -np.inf)
 
 
+def _slabs(left: pd.DataFrame, right: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both blocks as dense matrices, for a few of the hours that they share at a time."""
+    left_points, right_points = _points(left), _points(right)
+    shared = np.intersect1d(left_points[1], right_points[1])
+    for start in range(0, len(shared), _SLAB_HOURS):
+        slab = shared[start : start + _SLAB_HOURS]
+        yield _dense(left_points, len(left), slab), _dense(right_points, len(right), slab)
+
+
 def _points(stocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All returns of the stocks as three flat arrays: the stock's position, hour and value."""
+    """All returns of the stocks as three flat arrays: the stock's position, hour and value.
+
+    Each series is centred on its median. That changes no correlation, and keeps sums accurate.
+    """
     rows = np.repeat(np.arange(len(stocks)), [len(hours) for hours in stocks["hours"]])
-    return rows, np.concatenate([[], *stocks["hours"]]), np.concatenate([[], *stocks["returns"]])
+    centred = (returns - np.median(returns) for returns in stocks["returns"])
+    return rows, np.concatenate([[], *stocks["hours"]]), np.concatenate([[], *centred])
 
 
 def _dense(points: tuple, stocks: int, slab: np.ndarray) -> np.ndarray:
@@ -124,10 +149,30 @@ def _dense(points: tuple, stocks: int, slab: np.ndarray) -> np.ndarray:
     return dense
 
 
-def _careful_correlation(one: pd.Series, other: pd.Series) -> float:
-    _, own, others = np.intersect1d(one["hours"], other["hours"], return_indices=True)
-    x, y = one["returns"][own], other["returns"][others]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else -np.inf
+def _careful_correlations(
+    left: pd.DataFrame, right: pd.DataFrame, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The correlations of pairs whose returns hardly vary over the hours that they share.
+
+    Each pair is measured from its own first common hour, so equal returns give exact zeros.
+    """
+    origins, totals, squares = np.zeros((3, 2, len(rows)))
+    count, products = np.zeros((2, len(rows)))
+    for (x, has_x), (y, has_y) in _slabs(left, right):
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            common = has_x[rows[part]] * has_y[columns[part]]
+            both = np.stack([x[rows[part]], y[columns[part]]])
+            firsts = both[:, np.arange(len(common)), common.argmax(axis=1)]
+            origins[:, part] = np.where(count[part] > 0, origins[:, part], firsts)
+            both = (both - origins[:, part, None]) * common
+            count[part] += common.sum(axis=1)
+            totals[:, part] += both.sum(axis=2)
+            squares[:, part] += (both * both).sum(axis=2)
+            products[part] += both.prod(axis=0).sum(axis=1)
+    spreads = (squares - totals**2 / count).prod(axis=0)
+    covariances = products - totals.prod(axis=0) / count
+    return np.divide(covariances, np.sqrt(spreads), np.full(len(rows), -np.inf), where=spreads > 0)
 
 
 def _best_per_row(

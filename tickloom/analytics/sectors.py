@@ -11,7 +11,7 @@ from tickloom.operators.ranking import exact_percentiles
 from tickloom.reports.latest_hour import TRAILING_HOURS
 from tickloom.reports.statistics import BANDS
 from tickloom.scratch import materialize
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Table, read_table
 from tickloom.sources.warehouse import COMPANIES, DAY_KEY, PRICES
 
 _GRAINS = """inline(array(
@@ -20,6 +20,22 @@ _GRAINS = """inline(array(
     struct('market' AS grain, string(NULL) AS sector, string(NULL) AS industry)))"""
 
 
+def bars_of_last_hours(fact: Table, companies: DataFrame, hours: int) -> DataFrame:
+    """The bars of so many clock hours, up to the latest in which any company has one.
+
+    The search walks back from the newest date folder, so older history is not even listed.
+    """
+    snapshot = fact.current()
+    first_hour = subtract_hours(truncate_to_hour(F.max("last_time")), hours - 1).cast("string")
+    for dates in ([date] for date in reversed(snapshot.dates)) if snapshot else [None]:
+        last_bars = fact.read(dates).groupBy("stock_sk").agg(F.max("price_time").alias("last_time"))
+        if start := last_bars.join(companies, "stock_sk").agg(first_hour).first()[0]:
+            recent = snapshot and [date for date in snapshot.dates if date >= start.split()[0]]
+            is_recent = F.col("price_time") >= F.lit(start).cast("timestamp_ntz")
+            return fact.read(recent).where(is_recent)
+    return fact.read(dates=[])
+
+
 def top_movers_by_sector(
     spark: SparkSession, data_dir: str, top: int = 5, hours: int = TRAILING_HOURS
 ) -> DataFrame:
@@ -27,14 +43,9 @@ def top_movers_by_sector(
 
     Both ranks are given for every row, and ties go to the smaller key in both.
     """
-    bars = read_table(spark, data_dir, PRICES)
     companies = read_table(spark, data_dir, COMPANIES).select("stock_sk", "stock_symbol", "sector")
-    last_bars = bars.groupBy("stock_sk").agg(F.max("price_time").alias("last_time"))
-    first_hour = subtract_hours(truncate_to_hour(F.max("last_time")), hours - 1)
-    start_text = last_bars.join(companies, "stock_sk").agg(first_hour.cast("string")).first()[0]
-    start = F.lit(start_text).cast("timestamp_ntz")
     moves = materialize(
-        bars.where((F.col("price_date") >= F.to_date(start)) & (F.col("price_time") >= start))
+        bars_of_last_hours(Table(spark, data_dir, PRICES, seed_dir=data_dir), companies, hours)
         .where("open_price > 0")
         .groupBy("stock_sk")
         .agg(

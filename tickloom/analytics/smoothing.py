@@ -36,7 +36,11 @@ def exponential_moving_average(spark: SparkSession, data_dir: str, span: int = 1
     steps = _own_contributions(read_table(spark, data_dir, PRICES), decay)
     start = F.col("starts")[F.col("block")]
     has_begun = start.opens_before + F.col("step") > 0
-    ema = F.when(has_begun, start.carried * F.pow(decay, "step") + F.col("own"))
+    average = start.carried * F.pow(decay, "step") + F.col("own")
+    # Rounding could otherwise carry the average just past every open that it is made of.
+    lowest = F.least("day_low", start.low_before)
+    highest = F.greatest("day_high", start.high_before)
+    ema = F.when(has_begun, F.least(F.greatest(average, lowest), highest))
     joined = steps.join(_block_starts(steps, decay), list(DAY_KEY))
     return joined.select(*BAR_KEY, "open_price", ema.alias("ema"))
 
@@ -49,10 +53,12 @@ def _own_contributions(bars: DataFrame, decay: float) -> DataFrame:
     block_opens = _opens_to_decay_by(_SAFE_EXPONENT, decay)
     decayed = F.pow(decay, "step")
     undecayed = F.sum(F.col("open_price") / decayed).over(_so_far(_BLOCK_KEY, "price_time"))
+    in_day = _so_far(DAY_KEY, "price_time")
+    totals = {"day_opens": F.count, "day_low": F.min, "day_high": F.max}
     return (
         # The later join implies this filter. Stated here, it lets both sides share one shuffle.
         bars.where("stock_sk IS NOT NULL AND price_date IS NOT NULL")
-        .withColumn("day_opens", F.count("open_price").over(_so_far(DAY_KEY, "price_time")))
+        .withColumns({name: total("open_price").over(in_day) for name, total in totals.items()})
         .withColumn("block", F.expr(f"greatest(day_opens - 1, 0) div {block_opens}"))
         .withColumn("step", F.col("day_opens") - F.col("block") * block_opens)
         .withColumn("own", F.zeroifnull(undecayed) * decayed * (1 - decay))
@@ -60,8 +66,9 @@ def _own_contributions(bars: DataFrame, decay: float) -> DataFrame:
 
 
 def _block_starts(steps: DataFrame, decay: float) -> DataFrame:
-    """Per stock and day, a map ``starts`` from each block to ``carried`` and ``opens_before``."""
+    """Per stock and day, a map ``starts`` from each block to what the earlier ones hand on."""
     in_stock = _so_far(["stock_sk"], "price_date", "block")
+    earlier_blocks = in_stock.rowsBetween(Window.unboundedPreceding, -1)
     # Blocks that began further back than this would be multiplied by exactly zero.
     memory = _opens_to_decay_by(_SAFE_EXPONENT + _VANISHING_EXPONENT, decay) + 1
     remembered = Window.partitionBy("stock_sk").orderBy("opens_before").rangeBetween(-memory, -1)
@@ -72,14 +79,18 @@ def _block_starts(steps: DataFrame, decay: float) -> DataFrame:
         F.col("first_open") * F.pow(decay, opens_before),
         lambda total, other: total + other.own * F.pow(decay, opens_before - other.opens_through),
     )
-    start = F.struct(carried.alias("carried"), opens_before)
+    start = F.struct(carried.alias("carried"), opens_before, "low_before", "high_before")
     return (
         steps.groupBy(*_BLOCK_KEY)
         .agg(
             F.max("step").alias("opens"),
             F.max_by("own", "step").alias("own"),
             F.max(F.when(F.col("step") == 1, F.col("open_price"))).alias("first_open"),
+            F.min("open_price").alias("low"),
+            F.max("open_price").alias("high"),
         )
+        .withColumn("low_before", F.min("low").over(earlier_blocks))
+        .withColumn("high_before", F.max("high").over(earlier_blocks))
         .withColumn("opens_before", F.sum("opens").over(in_stock) - F.col("opens"))
         .withColumn("first_open", F.first("first_open", ignorenulls=True).over(in_stock))
         .withColumn("earlier", F.collect_list(summary).over(remembered))
