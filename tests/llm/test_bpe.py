@@ -82,7 +82,8 @@ def test_an_edit_is_encoded_again_only_nearby(tokenizer, monkeypatch):
 def test_revisions(spark, tokenizer, expected):
     versions = ["we", "we'l", "we'll go  ", "we'll go  home", "So we'll not go  home", None, "new"]
     histories = frame(spark, [(versions,), (None,)], {"texts": pa.list_(pa.string())})
-    found = sorted(row[0] for row in histories.select(tokenizer.encode_revisions("texts")).collect())
+    encoded = histories.select(tokenizer.encode_revisions("texts"))
+    found = sorted(row[0] for row in encoded.collect())
     assert found == [[], [expected(text or "") for text in versions]]
 
 

@@ -75,7 +75,7 @@ def test_result_equals_comparing_all_lines(spark, edits, min_length, bucket_line
     rng = random.Random(edits)
     stock = [prose(seed, rng.randint(1, 9)) for seed in range(6)]
     lines = [mistyped(rng, rng.choice(stock), rng.randint(0, 4)) for _ in range(240)]
-    lines += [f"order {rng.randrange(10**5)} was sent on day {rng.randrange(99)}" for _ in range(60)]
+    lines += [f"order {rng.randrange(10**5)} sent on day {rng.randrange(99)}" for _ in range(60)]
     lines += ["", "  ", "\r"] * 5
     rng.shuffle(lines)
     texts = {(11 * at) % 63: "\n".join(lines[5 * at : 5 * at + 5]) for at in range(63)}

@@ -79,7 +79,8 @@ def test_held_out_labels_are_not_learned(spark, data_dir):
     flipped = F.when(in_fold(4, 2), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = read_input(spark, source, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{data_dir}/labels.parquet")
-    read_input(spark, source).select("doc_id", "text").write.parquet(f"{data_dir}/documents.parquet")
+    texts = read_input(spark, source).select("doc_id", "text")
+    texts.write.parquet(f"{data_dir}/documents.parquet")
     assert by_id(score_quality(spark, data_dir)) == by_id(score_quality(spark, source))
 
 

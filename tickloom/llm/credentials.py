@@ -98,7 +98,7 @@ class SecretScanner:
     ) -> "SecretScanner":
         """Learn from rows of ``kind`` and ``token``; the kind ``ordinary`` marks non-secrets.
 
-        At most ``sample_rows`` distinct tokens of each of at most ``max_kinds`` kinds are collected.
+        Up to ``sample_rows`` distinct tokens of each of up to ``max_kinds`` kinds are collected.
         Nulls, tokens longer than ``max_length`` and those no candidate could equal are ignored.
         """
         is_token = F.col("token").rlike(rf"\A[{_ALPHABET}]{{1,{max_length}}}\z")

@@ -162,7 +162,7 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
 
 
 def _with_finding(rows: DataFrame, benchmark: DataFrame, rules: TilingRules) -> DataFrame:
-    """Put each row into the struct ``row``, beside its ``finding``, which is null if it is clean."""
+    """Put each row into the struct ``row``, beside its ``finding``: null if it is clean."""
     nothing = F.lit(None).cast(f"struct<{_FINDING}>")
     rows = rows.select(F.struct("*").alias("row"), nothing.alias("finding"))
     for number, block in enumerate(_item_blocks(benchmark, rules.block_chars)):
@@ -186,7 +186,7 @@ def find_contamination(
 
     ``item_id``, ``coverage`` and ``n_tiles`` describe the best covered of those, and are null for a
     clean row. Ties go to more tiles, then to the greater id. Case and punctuation are ignored. Null
-    and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once.
+    and empty texts are clean, as are all if the benchmark is empty. Repeated items count once.
 
     Args:
         docs: The corpus.
