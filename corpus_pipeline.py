@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``, writing each result to the shared scratch folder."""
+    """Apply the stages to ``documents.parquet``, writing each result to the scratch folder."""
     docs = read_input(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
