@@ -72,7 +72,7 @@ def labelled_tokens(docs: DataFrame, sample_docs: int = 10_000) -> DataFrame:
         lambda block: list(map(examples, block.to_pylist())),
         "array<struct<kind string, token string>>",
     )
-    return texts.select(F.inline(find("text")))
+    return settle(texts.select(F.inline(find("text"))).distinct())
 
 
 class SecretScanner:
@@ -102,7 +102,7 @@ class SecretScanner:
         Nulls, tokens longer than ``max_length`` and those no candidate could equal are ignored.
         """
         is_token = F.col("token").rlike(rf"\A[{_ALPHABET}]{{1,{max_length}}}\z")
-        usable = settle(labelled.select("kind", "token").distinct()).where(is_token)
+        usable = labelled.select("kind", "token").where(is_token).distinct()
         sample = bounded_sample_per_group(usable, "kind", sample_rows, ["token"], max_kinds)
         examples = defaultdict(list)
         for kind, token in sample.collect():
