@@ -146,9 +146,9 @@ class LanguageIdentifier:
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang``, ``score`` and ``bits_per_byte`` for each whole text.
 
-        Only letters count, in any case. The score is the winner's probability among the learned
-        languages, and of two equally cheap languages the first in alphabetical order wins. A text
-        that is null or has no letter gets ``und`` with score 0, as do all if nothing was learned.
+        Only letters count, in any case. The score nears 1 with the winner's lead; of two equally
+        cheap languages the first in alphabetical order wins, with at most 0.5. A text that is null
+        or has no letter gets ``und`` with score 0, as do all texts if nothing was learned.
         """
         return text_function(self._judge, "lang string, score double, bits_per_byte double")(text)
 
@@ -163,7 +163,8 @@ class LanguageIdentifier:
             phrases = np.add.reduceat(parser.phrase_starts(spelling), bounds[:-1], dtype=np.int64)
             cost[:] = phrases * parser.bits_per_phrase
         fewest = bits.min(axis=0)
-        scores = 1 / np.exp2(fewest - bits).sum(axis=0)
+        # A count of phrases varies by about its square root, so a lead is measured against that.
+        scores = 1 / np.exp((fewest - bits) / np.sqrt(fewest + 1)).sum(axis=0)
         return [
             (self.languages[best], score, rate) if _has_letter(text) else unknown
             for text, best, score, rate in zip(
