@@ -107,12 +107,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_temporary_tables_are_deleted_and_no_others(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
     earlier = materialize(spark.range(1))
-    with temporary_tables(spark) as made:
-        materialize(spark.range(2))
-        (path,) = made
-    assert not Path(path.removeprefix("file:")).exists()
-    assert earlier.count() == 1
+    with temporary_tables(spark):
+        with temporary_tables(spark, keep_last=True):
+            step = materialize(earlier)
+            result = materialize(step)
+        assert exists(result) and not exists(step)
+    assert exists(earlier) and not exists(result)
 
 
 def test_a_plain_read_cannot_add_snapshots_together(spark, prices):

@@ -46,16 +46,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+def temporary_tables(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
     """At the end of the block, delete the tables that :func:`materialize` made within it.
 
-    It yields the list of their paths; taking one out of it keeps that table.
+    With ``keep_last``, the last of them is the block's result and passes to the enclosing block.
     """
     made: list[str] = []
-    outer = _tables_of_block.set(made)
+    enclosing, entered = _tables_of_block.get([]), _tables_of_block.set(made)
     try:
-        yield made
+        yield
+        if keep_last:
+            enclosing.append(made.pop())
     finally:
-        _tables_of_block.reset(outer)
+        _tables_of_block.reset(entered)
         for path in made:
             files.delete_tree(spark, path)
