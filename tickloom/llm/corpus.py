@@ -1,12 +1,13 @@
 """Reading, identifying, sampling and regrouping documents: the Spark steps that operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import most_pieces
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, temporary_tables
 
 DOCUMENT = ["doc", "twin"]
 
@@ -33,6 +34,17 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame ``settle`` its result and delete its other scratch tables."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments) -> DataFrame:
+        with temporary_tables(rows.sparkSession, keep_last=True):
+            return settle(step(rows, *arguments))
+
+    return run
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves that remainder. False for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
@@ -115,11 +127,12 @@ def join_groups(
     """Inner-join rows to a summary of their group, however many rows one group has.
 
     ``groups`` has one row per value of ``keys``, which are 64-bit hashes, and counts the group's
-    rows in ``size``. A fixed number of the largest groups is broadcast, and their rows are dealt
-    out by ``spread_by``. Any other group is too small to hold up the task that joins it.
+    rows in ``size``. Groups with over a quarter of one task's share are broadcast, and their rows
+    are dealt out by ``spread_by``; there can be at most four such groups per shuffle partition.
     """
     summary = F.struct([name for name in groups.columns if name not in keys])
-    largest = groups.orderBy(F.desc("size"), *keys).limit(most_pieces(rows.sparkSession))
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    largest = groups.where(F.col("size") > total // most_pieces(rows.sparkSession))
     marked = rows.join(F.broadcast(largest.select(*keys, summary.alias("large"))), keys, "left")
     others = groups.select(*keys, summary).toDF(*(f"group_{key}" for key in keys), "small")
     meets = [

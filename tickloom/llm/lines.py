@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import blocks, map_batches, tuples
-from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle
+from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle, settled
 from tickloom.llm.edit_distance import SegmentScheme, close_to_earlier, shared_prefix
 
 MAX_EDITS = 2
@@ -47,7 +47,8 @@ def dedup_lines(
         bucket_lines: Lines that share a segment are divided further when there are more than this.
             It bounds a task's memory and never changes the result.
     """
-    cleaned = _cleaned(KeyedCorpus(docs), max_edits, min_length, bucket_lines)
+    corpus = KeyedCorpus(docs)
+    cleaned = _rebuilt(corpus.rows, _decisions(corpus.texts, max_edits, min_length, bucket_lines))
     return cleaned.select("other.doc_id", "text", "n_lines", "n_copies", "n_near")
 
 
@@ -59,26 +60,27 @@ def drop_repeated_lines(
     A document that lost every line goes; one that had none stays. A numeric ``n_chars`` is updated.
     """
     corpus = KeyedCorpus(docs)
-    cleaned = _cleaned(corpus, max_edits, min_length, BUCKET_LINES)
+    cleaned = _rebuilt(corpus.rows, _decisions(corpus.texts, max_edits, min_length, BUCKET_LINES))
     kept = corpus.restore(cleaned.where("n_kept > 0 OR n_lines = 0"))
     if (counter := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
         return kept.withColumn("n_chars", F.length("text").cast(counter))
     return kept
 
 
-def _cleaned(corpus: KeyedCorpus, max_edits: int, min_length: int, bucket_lines: int) -> DataFrame:
+@settled
+def _decisions(texts: DataFrame, max_edits: int, min_length: int, bucket_lines: int) -> DataFrame:
+    """Per document that has a new line, the numbers of the lines it ``kept``, and ``n_near``."""
     scheme = SegmentScheme(max_edits)
-    firsts = settle(_first_occurrences(corpus.texts, scheme, min_length))
+    firsts = settle(_first_occurrences(texts, scheme, min_length))
     entries = firsts.select(*_PLACE, F.posexplode("keys").alias("slot", "key"))
-    members = settle(_with_line(settle(_in_shared_buckets(entries, scheme)), corpus.texts))
+    members = settle(_with_line(_in_shared_buckets(entries, scheme), texts))
     near = _near_repeats(_thinned(members, scheme, bucket_lines), max_edits, bucket_lines)
 
     judged = firsts.select(_PLACE).join(near.withColumn("is_near", F.lit(True)), _PLACE, "left")
-    decisions = judged.groupBy(DOCUMENT).agg(
+    return judged.groupBy(DOCUMENT).agg(
         F.collect_list(F.when(F.isnull("is_near"), F.col("line_no"))).alias("kept"),
         F.count("is_near").alias("n_near"),
     )
-    return _rebuilt(corpus.rows.join(settle(decisions).hint("shuffle_hash"), DOCUMENT, "left"))
 
 
 def _first_occurrences(texts: DataFrame, scheme: SegmentScheme, min_length: int) -> DataFrame:
@@ -109,6 +111,7 @@ def _first_occurrences(texts: DataFrame, scheme: SegmentScheme, min_length: int)
     return lines.groupBy("digest").agg(first).select("first.*")
 
 
+@settled
 def _in_shared_buckets(entries: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """The entries whose key is some line's segment and has another entry too, with its ``size``."""
     buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("slot").alias("slot"))
@@ -133,10 +136,11 @@ def _thinned(members: DataFrame, scheme: SegmentScheme, bucket_lines: int) -> Da
         if crowded.isEmpty():
             break
         finished = finished.unionByName(members.where(~is_crowded))
-        members = settle(_in_shared_buckets(settle(_recut(crowded, scheme)), scheme))
+        members = _in_shared_buckets(_recut(crowded, scheme), scheme)
     return finished.unionByName(members)
 
 
+@settled
 def _recut(members: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """New entries for what is left of each line without the parts that its whole bucket shares.
 
@@ -205,9 +209,10 @@ def _near_repeats(members: DataFrame, max_edits: int, bucket_lines: int) -> Data
     return map_batches(ordered, verify_tiles, _PLACE_TYPES).distinct()
 
 
-def _rebuilt(rows: DataFrame) -> DataFrame:
+def _rebuilt(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Join each text's blank and ``kept`` lines again, and count what became of the others."""
     blank = F.transform("lines", lambda line, at: F.when(F.btrim(line, F.lit(_PADDING)) == "", at))
+    rows = rows.join(decisions.hint("shuffle_hash"), DOCUMENT, "left")
     rows = rows.withColumn("lines", F.split("text", "\n")).withColumns(
         {
             "blank": F.array_compact(blank),

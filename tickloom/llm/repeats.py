@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import blocks, map_batches, tuples
-from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle
+from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle, settled
 from tickloom.llm.suffix_array import common_prefixes, suffix_array
 from tickloom.llm.texts import KarpRabin, ranges
 
@@ -56,17 +56,21 @@ def remove_repeats(
     corpus = KeyedCorpus(docs)
     data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
     pieces = corpus.texts.select(*DOCUMENT, F.lit(0).alias("origin"), data)
-    repeated = _repeated_windows(pieces, min_bytes, max(min_bytes * 3 // 4, 1), shard_fragments)
-    listed = F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeated")
-    per_document = settle(repeated.repartition(*DOCUMENT).groupBy(DOCUMENT).agg(listed))
-    rows = corpus.rows.join(per_document.hint("shuffle_hash"), DOCUMENT, "left")
+    repeats = _repeats_per_document(pieces, min_bytes, shard_fragments)
+    rows = corpus.rows.join(repeats.hint("shuffle_hash"), DOCUMENT, "left")
     return _cut_out(rows.select("other.doc_id", data, "repeated"), min_bytes)
 
 
+@settled
+def _repeats_per_document(pieces: DataFrame, window: int, shard_size: int) -> DataFrame:
+    repeated = _repeated_windows(pieces, window, max(window * 3 // 4, 1), shard_size)
+    listed = F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeated")
+    return repeated.repartition(*DOCUMENT).groupBy(DOCUMENT).agg(listed)
+
+
 def _repeated_windows(pieces: DataFrame, window: int, reach: int, shard_size: int) -> DataFrame:
     """Runs of windows that also start earlier, for fragments of at most ``reach`` windows."""
-    fragments = settle(_fragments(pieces, window, reach))
-    shared = settle(_sharing_anchor(fragments).drop("size"))
+    shared = _shared_fragments(pieces, window, reach)
 
     # Anchor and digest together make 128 bits, so different fragments never pass for copies.
     first = F.min(F.struct(*_WINDOWS, "origin")).alias("first")
@@ -85,6 +89,11 @@ def _repeated_windows(pieces: DataFrame, window: int, reach: int, shard_size: in
     return repeated.union(_repeated_windows(crowded, window, max(reach // 8, 1), shard_size))
 
 
+@settled
+def _shared_fragments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
+    return _sharing_anchor(settle(_fragments(pieces, window, reach))).drop("size")
+
+
 def _sharing_anchor(fragments: DataFrame) -> DataFrame:
     """The fragments whose anchor another one has too, with the ``size`` of their group."""
     anchors = fragments.groupBy("anchor").agg(F.count("*").alias("size"))

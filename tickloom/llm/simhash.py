@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import constant_array
 from tickloom.llm.batches import text_function
-from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle
+from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle, settled
 from tickloom.operators.graph import connected_components
+from tickloom.operators.skew import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -60,8 +61,10 @@ def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         for bits in combinations(range(_BITS), count)
     )
     masks = constant_array(np.fromiter(flips, np.uint64).view(np.int64).tolist(), "bigint")
+    # Each row is about to become a whole ball, which the size of its file does not show.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
     # The number of the mask is much cheaper to shuffle than the fingerprint, which it restores.
-    variants = fingerprints.select("fingerprint", F.posexplode(masks).alias("flip", "mask"))
+    variants = spread.select("fingerprint", F.posexplode(masks).alias("flip", "mask"))
     variants = variants.selectExpr("fingerprint ^ mask AS variant", "flip")
     nearest = F.min("flip").over(Window.partitionBy("variant"))
     met = variants.withColumn("nearest", nearest).where("flip != nearest")
@@ -73,19 +76,15 @@ def ball_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return pairs.distinct().where(F.expr("bit_count(one ^ other)") <= max_distance)
 
 
+@settled
 def _with_leader(members: DataFrame, max_distance: int) -> DataFrame:
     """Give rows of ``member`` and ``fingerprint`` the least member of their component."""
-    copies = settle(
-        members.groupBy("fingerprint").agg(
-            F.min("member").alias("leader"), F.count("*").alias("size")
-        )
-    )
+    members, size = settle(members), F.count("*").alias("size")
+    copies = settle(members.groupBy("fingerprint").agg(F.min("member").alias("leader"), size))
     roots = connected_components(ball_links(copies, max_distance)).toDF("fingerprint", "root")
     rooted = copies.join(roots, "fingerprint", "left")
     rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    components = rooted.groupBy("root").agg(
-        F.min("leader").alias("leader"), F.count("*").alias("size")
-    )
+    components = settle(rooted.groupBy("root").agg(F.min("leader").alias("leader"), size))
     rooted = rooted.selectExpr("fingerprint", "root", "size AS copies")
     led = join_groups(rooted, components, ["root"], ["fingerprint"])
     led = settle(led.selectExpr("fingerprint", "leader", "copies AS size"))
@@ -103,7 +102,7 @@ def near_duplicate_groups(
     members = docs.select(
         F.col("doc_id").alias("member"), simhash("text", shingle_words).alias("fingerprint")
     )
-    led = _with_leader(settle(members), max_distance)
+    led = _with_leader(members, max_distance)
     return led.selectExpr("member AS doc_id", "fingerprint", "leader AS component_id")
 
 
@@ -118,8 +117,7 @@ def drop_near_duplicates(
     members = corpus.texts.select(
         F.struct(DOCUMENT).alias("member"), simhash("text", shingle_words).alias("fingerprint")
     )
-    led = _with_leader(settle(members), max_distance)
-    leaders = settle(led.where("member = leader").select("member.*"))
+    leaders = _with_leader(members, max_distance).where("member = leader").select("member.*")
     kept = corpus.rows.join(leaders.hint("shuffle_hash"), DOCUMENT, "left_semi")
     if corpus.ids_repeat:
         chosen = F.min_by(F.struct("text", "other"), F.xxhash64(F.to_json("other")))
