@@ -92,12 +92,13 @@ def test_the_sample_flags_exactly_the_documents_that_quote_an_item(spark):
     assert {i for i, row in found.items() if row.contaminated} == quoting
 
 
-def test_odd_rows_and_empty_tables(spark):
+@pytest.mark.parametrize("rules", [TilingRules(), TilingRules(block_chars=10)])
+def test_odd_rows_and_empty_tables(spark, rules):
     clean = [(1, prose(2, 30)), (2, None), (2, None), (None, "")]
     docs = with_clashing_columns(corpus(spark, [*clean, (1, prose(1, 30)), (None, prose(1, 30))]))
     benchmark = items(spark, [(None, prose(1, 20))])
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, rules)
     assert kept.columns == docs.columns
     assert unordered(row[:2] for row in kept.collect()) == unordered(clean)
     assert drop_contaminated(docs, items(spark, [])).count() == 6
-    assert find_contamination(corpus(spark, []), benchmark).collect() == []
+    assert find_contamination(corpus(spark, []), benchmark, rules).collect() == []

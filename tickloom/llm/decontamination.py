@@ -5,21 +5,22 @@ shares enough of them, the longest common runs are marked as tiles, one after an
 overlap. The share of the item that tiles cover is the same however its parts were reordered. See
 Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
 
-The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled.
+The benchmark goes to the documents in blocks of bounded size, so no seed is ever shuffled.
 """
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import text_function
-from tickloom.llm.corpus import read_input, settle
+from tickloom.llm.batches import TextFunction, text_function
+from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, read_input, settle, settled
 from tickloom.llm.texts import Characters, KarpRabin, ranges, runs
 
 _FINDING = "coverage double, n_tiles int, item_id bigint, n_items bigint"
@@ -35,7 +36,7 @@ class TilingRules:
         min_coverage: The item has leaked if tiles cover this share of its words,
         long_tile: or if one tile has this many words, as when part of a long item is quoted.
         block_chars: The most benchmark text, give or take an item, that tasks hold at once. Each
-            further block costs a pass over the corpus; the result is the same.
+            further block costs a scan of the corpus; the result is the same.
     """
 
     min_tile: int = 5
@@ -145,38 +146,35 @@ class _SeedIndex:
         return *best, len(leaks)
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items, fetched one block at a time."""
-    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
-    items = items.where("text != ''")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    block, size = [], 0
-    for item_id, text in items.distinct().repartition(total // block_chars + 1).toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
-
-
-def _with_finding(rows: DataFrame, benchmark: DataFrame, rules: TilingRules) -> DataFrame:
-    """Put each row into the struct ``row``, beside its ``finding``: null if it is clean."""
-    nothing = F.lit(None).cast(f"struct<{_FINDING}>")
-    rows = rows.select(F.struct("*").alias("row"), nothing.alias("finding"))
-    for number, block in enumerate(_item_blocks(benchmark, rules.block_chars)):
-        found = text_function(_SeedIndex(block, rules).findings, _FINDING)("row.text")
-        if number:
-            rows = settle(rows.withColumn("finding", _combined(F.col("finding"), found)))
-        else:
-            rows = rows.withColumn("finding", found)
-    return rows
-
-
-def _combined(one: Column, other: Column) -> Column:
-    n_items = F.zeroifnull(one["n_items"]) + F.zeroifnull(other["n_items"])
-    return F.greatest(one, other).withField("n_items", n_items)
+class _Benchmark:
+    """The distinct items, dealt into blocks that are fetched and indexed one at a time."""
+
+    def __init__(self, benchmark: DataFrame, rules: TilingRules):
+        items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
+        self._items, self._rules = items.where("text != ''"), rules
+        self._chars = self._items.agg(F.sum(F.length("text"))).first()[0] or 0
+        self.is_one_block = self._chars <= rules.block_chars
+
+    def finders(self) -> Iterator[TextFunction]:
+        """For each block, a column function that gives a text's finding, or null if it is clean."""
+        limit, block, size = self._rules.block_chars, [], 0
+        parts = self._items.distinct().repartition(self._chars // limit + 1)
+        for item_id, text in parts.toLocalIterator():
+            if block and size + len(text) > limit:
+                yield text_function(_SeedIndex(block, self._rules).findings, _FINDING)
+                block, size = [], 0
+            block.append((item_id, text))
+            size += len(text)
+        yield text_function(_SeedIndex(block, self._rules).findings, _FINDING)
+
+
+@settled
+def _leaks(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The ``finding`` of each contaminated document, from one scan of the texts per block."""
+    scans = (texts.select(*DOCUMENT, find("text").alias("finding")) for find in benchmark.finders())
+    found = reduce(DataFrame.union, (settle(scan.dropna(subset="finding")) for scan in scans))
+    best = F.max("finding").withField("n_items", F.sum("finding.n_items"))
+    return found.groupBy(DOCUMENT).agg(best.alias("finding"))
 
 
 def find_contamination(
@@ -193,8 +191,16 @@ def find_contamination(
         benchmark: The test items, as an integer ``item_id`` and ``text``.
         rules: What counts as a leak.
     """
-    return _with_finding(docs.select("doc_id", "text"), benchmark, rules).select(
-        "row.doc_id",
+    items = _Benchmark(benchmark, rules)
+    if items.is_one_block:
+        (find,) = items.finders()
+        rows = docs.select("doc_id", find("text").alias("finding"))
+    else:
+        corpus = KeyedCorpus(docs)
+        rows = corpus.rows.join(_leaks(corpus.texts, items), DOCUMENT, "left")
+        rows = rows.select("other.doc_id", "finding")
+    return rows.select(
+        "doc_id",
         F.isnotnull("finding").alias("contaminated"),
         F.zeroifnull("finding.n_items").alias("n_items"),
         "finding.item_id",
@@ -207,7 +213,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: TilingRules = TilingRules()
 ) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` finds clean."""
-    return _with_finding(docs, benchmark, rules).where("finding IS NULL").select("row.*")
+    items = _Benchmark(benchmark, rules)
+    if items.is_one_block:
+        (find,) = items.finders()
+        return docs.where(find("text").isNull())
+    corpus = KeyedCorpus(docs)
+    return corpus.restore(corpus.rows.join(_leaks(corpus.texts, items), DOCUMENT, "left_anti"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
