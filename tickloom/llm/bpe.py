@@ -51,6 +51,8 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
+        if self.pattern.groups:
+            raise ValueError("The split pattern must have no capturing groups")
         self.longest = max(map(len, ranks))
         spelling = {rank: token for token, rank in ranks.items()}
         self.tokens = [spelling.get(rank) for rank in range(max(spelling) + 1)]
