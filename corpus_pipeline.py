@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import bpe, decontamination, lines, quality, simhash
 from tickloom.llm.corpus import read_input, settle
+from tickloom.scratch import temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``, writing each result to the scratch folder."""
+    """Apply the stages to ``documents.parquet``.
+
+    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost
+    executor never repeats an earlier stage. All but the last are deleted at the end.
+    """
     docs = read_input(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    with temporary_tables(spark, keep_last=True):
+        for _, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir))
     return docs
