@@ -53,13 +53,26 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, tokenizer,
     assert decoded == [(text or "").encode() for text in texts]
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_appends_and_edits_are_exact_whatever_the_order_of_ranks(seed):
-    rng = random.Random(seed)
+def shuffled_vocabulary(rng: random.Random) -> Tokenizer:
+    """Tokens in no order of length, so that some are made late and others never."""
     merged = sorted({bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25)})
     rng.shuffle(merged)
     tokens = [bytes([byte]) for byte in range(256)] + merged
-    tokenizer = Tokenizer({token: rank for rank, token in enumerate(tokens)})
+    return Tokenizer({token: rank for rank, token in enumerate(tokens)})
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_encoding_is_exact_whatever_the_order_of_ranks(spark, seed):
+    rng = random.Random(seed)
+    tokenizer = shuffled_vocabulary(rng)
+    texts = ["".join(rng.choices("ab", k=rng.choice([2, 3, 4, 5, 30, 90]))) for _ in range(500)]
+    assert apply(spark, tokenizer.encode, texts) == list(map(encoder_of(tokenizer), texts))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_appends_and_edits_are_exact_whatever_the_order_of_ranks(seed):
+    rng = random.Random(seed)
+    tokenizer = shuffled_vocabulary(rng)
     encode, table = encoder_of(tokenizer), PrefixTable(tokenizer)
     for _ in range(60):
         table.append(bytes(rng.choices(b"ab", k=rng.randint(1, 3))))

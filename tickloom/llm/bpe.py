@@ -9,6 +9,7 @@ prefix, grows by appending, and needs mending only near an edit.
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_TOKEN = -1
 _MEMO_ENTRIES = 340_000
+# The larger a block, the more of its pieces are repeats of one that is encoded anyway.
+_BLOCK_BYTES = 2**22
+# Few pieces are longer than this, too few for array operations to pay.
+_LONG_PIECE = 64
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -42,9 +47,23 @@ class _Memo(dict):
         self[key] = value = self._compute(key)
         return value
 
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        """The whole-number values of an array of keys, looking up each distinct key once."""
+        numbered = pa.array(keys).dictionary_encode()
+        values = map(self.__getitem__, numbered.dictionary.to_numpy().tolist())
+        return np.fromiter(values, np.int64)[numbered.indices.to_numpy()]
+
 
 class Tokenizer:
-    """A vocabulary of byte strings whose ids are their merge ranks. It has no special tokens."""
+    """A vocabulary of byte strings whose ids are their merge ranks. It has no special tokens.
+
+    Attributes:
+        advance: From ``state * 256 + byte`` to the next state. A state stands for the longest end
+            of the bytes read that may yet grow into a token.
+        ending: For each state, the longest token that those bytes end in.
+        shorter: For each token, the longest other token that it ends in.
+        fits: For ``before * len(tokens) + token``, whether the two can be neighbours.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -56,10 +75,14 @@ class Tokenizer:
         self.longest = max(map(len, ranks))
         spelling = {rank: token for token, rank in ranks.items()}
         self.tokens = [spelling.get(rank) for rank in range(max(spelling) + 1)]
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self.endings = _Memo(self._endings)
+        self.sizes = np.array([len(token or b"") for token in self.tokens])
+        self._prefixes = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
+        self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
+        self.ending = np.array([_longest_end(prefix, ranks) for prefix in self._prefixes])
+        self.shorter = np.array([_longest_end((token or b"")[1:], ranks) for token in self.tokens])
+        self.advance = _Memo(self._advance)
         self.fits = _Memo(self._fits)
-        self._packed_ids = _Memo(self._pack)
+        self._merges = _Memo(self._merges_of)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -70,7 +93,7 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text; none for a null or empty one."""
-        return text_function(self._encode_block, "array<int>")(text)
+        return text_function(self._encode_block, "array<int>", _BLOCK_BYTES)(text)
 
     def encode_revisions(self, texts: Column | str) -> Column:
         """The ids of each text in an array of successive versions, encoding only what changed.
@@ -103,34 +126,86 @@ class Tokenizer:
         return F.arrow_udf(spell, "binary")(ids)
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
-        ids_of, split = self._packed_ids.__getitem__, self.pattern.findall
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.tolist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _pack(self, piece: str) -> bytes:
-        return np.array(PrefixTable(self, piece.encode()).ids(), np.int32).tobytes()
-
-    def _endings(self, tail: bytes) -> tuple[bytes, list[tuple[int, int]]]:
-        """The part of a tail that may yet grow into a token, and the tokens that it ends in."""
-        while tail not in self._prefixes:
-            tail = tail[1:]
-        suffixes = (tail[start:] for start in range(len(tail)))
-        return tail, [(self.ranks[end], len(end)) for end in suffixes if end in self.ranks]
+        split = partial(self.pattern.findall, concurrent=False)
+        per_text = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
+        pieces = pa.concat_arrays(per_text).dictionary_encode()
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        offsets = encoded.offsets.take(np.cumsum([0, *map(len, per_text)]))
+        return pa.ListArray.from_arrays(offsets, encoded.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, read backwards from the pieces' tables laid end to end."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        ends = np.cumsum(lengths + 1) - 1
+        data = np.frombuffer(b"\0".join([b"", *pieces.to_numpy(zero_copy_only=False)]), np.uint8)
+        is_long = lengths > _LONG_PIECE
+        last = self._last_tokens(data, (ends - lengths)[~is_long], ends[~is_long])
+        for piece, end in zip(pieces.filter(is_long).to_pylist(), ends[is_long]):
+            last[end - len(piece) : end + 1] = PrefixTable(self, piece).last
+        whole = pc.index_in(pieces, pa.array(self.tokens, pa.binary()))
+        last[ends] = pc.coalesce(whole, last[ends])
+
+        ends_token, at = np.zeros(len(last), bool), ends
+        while len(at := at[last[at] != _NO_TOKEN]):
+            ends_token[at] = True
+            at = at - self.sizes[last[at]]
+        return pa.ListArray.from_arrays(np.append(0, ends_token.cumsum()[ends]), last[ends_token])
+
+    def _last_tokens(self, data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What ``PrefixTable.append`` does, for one byte of all pieces at a time."""
+        last, state = np.full(len(data), _NO_TOKEN, np.int32), np.zeros(len(at), np.int64)
+        while (goes_on := at < ends).any():
+            at, ends = at[goes_on] + 1, ends[goes_on]
+            state = self.advance.of_all(state[goes_on] * 256 + data[at])
+            trying, token = at, self.ending[state]
+            while len(trying):
+                last[trying] = token
+                before = last[trying - self.sizes[token]].astype(np.int64)
+                misfits = self.fits.of_all(before * len(self.tokens) + token) == 0
+                trying, token = trying[misfits], self.shorter[token[misfits]]
+        return last
+
+    def _advance(self, step: int) -> int:
+        state, byte = divmod(step, 256)
+        return _longest_end(self._prefixes[state] + bytes([byte]), self._states)
 
     def _fits(self, pair: int) -> bool:
-        """Whether two tokens come out as they are when their bytes are merged together."""
+        """Replay the merges of two tokens by rank; they fit if none ever joins their edges."""
         before, token = divmod(pair, len(self.tokens))
-        wanted = [self.tokens[rank] for rank in (before, token) if rank != _NO_TOKEN]
-        parts = [bytes([byte]) for byte in b"".join(wanted)]
-        never = len(self.tokens)
-        while len(parts) > 1:
+        right, never = self._merges[token], len(self.tokens)
+        is_reachable = right[-1][1] == self.tokens[token]
+        if before == _NO_TOKEN or not is_reachable:
+            return is_reachable
+        left, done_left, done_right = self._merges[before], 0, 0
+        while True:
+            (left_rank, _, edge), (right_rank, other_edge, _) = left[done_left], right[done_right]
+            across = self.ranks.get(edge + other_edge, never)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == never:
+                return True
+            done_left += left_rank <= right_rank
+            done_right += left_rank > right_rank
+
+    def _merges_of(self, token: int) -> list[tuple[int, bytes, bytes]]:
+        """For each stage of merging a token's bytes: the next rank, the first and the last part."""
+        parts, stages, never = [bytes([byte]) for byte in self.tokens[token]], [], len(self.tokens)
+        while True:
             ranks = [self.ranks.get(left + right, never) for left, right in zip(parts, parts[1:])]
-            if (lowest := min(ranks)) == never:
-                break
+            lowest = min(ranks, default=never)
+            stages.append((lowest, parts[0], parts[-1]))
+            if lowest == never:
+                return stages
             at = ranks.index(lowest)
             parts[at : at + 2] = [self.tokens[lowest]]
-        return parts == wanted
+
+
+def _longest_end(data: bytes, numbers: dict[bytes, int]) -> int:
+    """The number of the longest suffix that has one."""
+    for start in range(len(data)):
+        if data[start:] in numbers:
+            return numbers[data[start:]]
+    return _NO_TOKEN
 
 
 class PrefixTable:
@@ -145,14 +220,17 @@ class PrefixTable:
     def append(self, data: bytes) -> None:
         """Add bytes at the end. No earlier entry of the table changes."""
         tokenizer, last = self._tokenizer, self.last
-        endings, fits, width = tokenizer.endings, tokenizer.fits, len(tokenizer.tokens)
-        tail = self.data[-tokenizer.longest :]
-        for at in range(len(data)):
-            tail, candidates = endings[tail + data[at : at + 1]]
-            for token, size in candidates:
-                if fits[last[-size] * width + token]:
-                    last.append(token)
-                    break
+        advance, fits, width = tokenizer.advance, tokenizer.fits, len(tokenizer.tokens)
+        ending, shorter = memoryview(tokenizer.ending), memoryview(tokenizer.shorter)
+        state = 0
+        for byte in self.data[-tokenizer.longest :]:
+            state = advance[state * 256 + byte]
+        for byte in data:
+            state = advance[state * 256 + byte]
+            token = ending[state]
+            while not fits[last[-len(tokenizer.tokens[token])] * width + token]:
+                token = shorter[token]
+            last.append(token)
         self.data += data
 
     def revise(self, data: bytes) -> None:
