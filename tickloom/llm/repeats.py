@@ -27,7 +27,7 @@ from tickloom.llm.suffix_array import common_prefixes, suffix_array
 from tickloom.llm.texts import KarpRabin, ranges
 
 MIN_BYTES = 100
-SHARD_FRAGMENTS = 8_000
+SHARD_FRAGMENTS = 2_000
 
 # A piece is a stretch of a document, from `origin` on, that is to be cut into fragments.
 _PIECE = [*DOCUMENT, "origin"]
