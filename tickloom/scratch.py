@@ -60,4 +60,5 @@ def temporary_tables(spark: SparkSession, keep_last: bool = False) -> Iterator[N
     finally:
         _tables_of_block.reset(entered)
         for path in made:
-            files.delete_tree(spark, path)
+            system, location = files.resolve(spark, path)
+            system.delete(location, True)

@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with the prefix; none if there is no folder."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     # Joined inside the JVM, a listing of any length crosses into Python in one call.
@@ -34,7 +35,7 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,7 +45,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     unfinished = location.suffix(".unfinished")
@@ -55,9 +56,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(unfinished, location):
         raise OSError(f"Could not create {path}")
-
-
-def delete_tree(spark: SparkSession, folder: str) -> None:
-    """Delete a folder with all that it holds. Only for scratch folders that this run has made."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
