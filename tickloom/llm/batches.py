@@ -1,6 +1,6 @@
 """Running array code inside Spark tasks, on blocks of texts small enough to bound its memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +66,17 @@ def tuples(batches: Iterator[pa.RecordBatch], rows_at_once: int = 512) -> Iterat
     for batch in batches:
         for start in range(0, len(batch), rows_at_once):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, rows_at_once)))
+
+
+def in_blocks(groups: Iterable[Iterable[tuple]], block_size: int) -> Iterator[list[tuple]]:
+    """Gather whole groups of rows until their last values are that long, and yield the columns."""
+    rows, size = [], 0
+    for group in groups:
+        for row in group:
+            rows.append(row)
+            size += len(row[-1])
+        if size >= block_size:
+            yield list(zip(*rows))
+            rows, size = [], 0
+    if rows:
+        yield list(zip(*rows))

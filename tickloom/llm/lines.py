@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import blocks, map_batches, tuples
+from tickloom.llm.batches import in_blocks, map_batches, tuples
 from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle, settled
 from tickloom.llm.edit_distance import SegmentScheme, close_to_earlier, shared_prefix
 
@@ -25,6 +25,7 @@ _PADDING = " \t\r\f\v"
 _PLACE = [*DOCUMENT, "line_no"]
 _PLACE_TYPES = "doc bigint, twin bigint, line_no int"
 _MOST_RECUTS = 3
+_BLOCK_CHARS = 2**18
 
 
 def dedup_lines(
@@ -87,22 +88,17 @@ def _first_occurrences(texts: DataFrame, scheme: SegmentScheme, min_length: int)
     """The place and the segment keys of each distinct line. No text is shuffled."""
 
     def describe_lines(batches):
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                rows = batch[block]
-                found = [
-                    (row, line_no, stripped)
-                    for row, text in enumerate(rows["text"].to_pylist())
-                    for line_no, line in enumerate(text.split("\n"))
-                    if (stripped := line.strip(_PADDING))
-                ]
-                if found:
-                    owners, numbers, lines = map(list, zip(*found))
-                    digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines]
-                    keys = scheme.keys([line for line in lines if len(line) >= min_length])
-                    keyed = np.cumsum([0, *(len(line) >= min_length for line in lines)])
-                    keys = pa.ListArray.from_arrays(keyed * keys.shape[1], keys.ravel())
-                    yield [*rows.select(DOCUMENT).take(owners).columns, numbers, digests, keys]
+        numbered = (
+            [(*document, line_no, stripped)]
+            for *document, text in tuples(batches)
+            for line_no, line in enumerate(text.split("\n"))
+            if (stripped := line.strip(_PADDING))
+        )
+        for *place, lines in in_blocks(numbered, _BLOCK_CHARS):
+            digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines]
+            keys = scheme.keys([line for line in lines if len(line) >= min_length])
+            keyed = np.cumsum([0, *(len(line) >= min_length for line in lines)])
+            yield [*place, digests, pa.ListArray.from_arrays(keyed * keys.shape[1], keys.ravel())]
 
     readable = texts.dropna(subset="text").withColumn("text", F.make_valid_utf8("text"))
     schema = f"{_PLACE_TYPES}, digest binary, keys array<bigint>"

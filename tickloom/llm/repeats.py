@@ -12,16 +12,14 @@ Consecutive windows with one anchor travel together as a fragment.
    at the last as long as a window.
 """
 
-from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import blocks, map_batches, tuples
+from tickloom.llm.batches import in_blocks, map_batches, tuples
 from tickloom.llm.corpus import DOCUMENT, KeyedCorpus, join_groups, read_input, settle, settled
 from tickloom.llm.suffix_array import common_prefixes, suffix_array
 from tickloom.llm.texts import KarpRabin, ranges
@@ -56,16 +54,23 @@ def remove_repeats(
     corpus = KeyedCorpus(docs)
     data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
     pieces = corpus.texts.select(*DOCUMENT, F.lit(0).alias("origin"), data)
-    repeats = _repeats_per_document(pieces, min_bytes, shard_fragments)
-    rows = corpus.rows.join(repeats.hint("shuffle_hash"), DOCUMENT, "left")
-    return _cut_out(rows.select("other.doc_id", data, "repeated"), min_bytes)
+    spans = _spans(pieces, min_bytes, shard_fragments)
+    rows = corpus.rows.join(spans.hint("shuffle_hash"), DOCUMENT, "left")
+    return _cut_out(rows.select("other.doc_id", "starts", "ends", data))
 
 
 @settled
-def _repeats_per_document(pieces: DataFrame, window: int, shard_size: int) -> DataFrame:
-    repeated = _repeated_windows(pieces, window, max(window * 3 // 4, 1), shard_size)
-    listed = F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeated")
-    return repeated.repartition(*DOCUMENT).groupBy(DOCUMENT).agg(listed)
+def _spans(pieces: DataFrame, window: int, shard_size: int) -> DataFrame:
+    """Per document with repeats, the ``starts`` and ``ends`` of the maximal spans they cover."""
+    runs = _repeated_windows(pieces, window, max(window * 3 // 4, 1), shard_size)
+    in_order = Window.partitionBy(DOCUMENT).orderBy("start")
+    start, end = F.col("start"), F.col("start") + F.col("windows") + window - 1
+    edges = {
+        "starts": F.when(start <= F.lag(end).over(in_order), None).otherwise(start),
+        "ends": F.when(F.lead(start).over(in_order) <= end, None).otherwise(end),
+    }
+    listed = (F.sort_array(F.collect_list(name)).alias(name) for name in edges)
+    return runs.withColumns(edges).groupBy(DOCUMENT).agg(*listed)
 
 
 def _repeated_windows(pieces: DataFrame, window: int, reach: int, shard_size: int) -> DataFrame:
@@ -100,20 +105,6 @@ def _sharing_anchor(fragments: DataFrame) -> DataFrame:
     return join_groups(fragments, settle(anchors.where("size > 1")), ["anchor"], _WINDOWS)
 
 
-def _in_blocks(groups: Iterable[Iterable[tuple]]) -> Iterator[list[tuple]]:
-    """Gather whole groups of rows, whose last value is their bytes, and yield them as columns."""
-    rows, size = [], 0
-    for group in groups:
-        for row in group:
-            rows.append(row)
-            size += len(row[-1])
-        if size >= _BLOCK_BYTES:
-            yield list(zip(*rows))
-            rows, size = [], 0
-    if rows:
-        yield list(zip(*rows))
-
-
 def _fragments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
     """Cut pieces into fragments, each described by its place, its anchor and a digest."""
 
@@ -123,7 +114,7 @@ def _fragments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
             for *piece, data in tuples(batches)
             for at in range(0, len(data) - window + 1, _BLOCK_BYTES)
         )
-        for *piece, offsets, parts in _in_blocks(stretches):
+        for *piece, offsets, parts in in_blocks(stretches, _BLOCK_BYTES):
             data = b"".join(parts)
             bounds = np.cumsum([0, *map(len, parts)])
             starts, counts, anchors = _anchor_runs(data, bounds, window, reach)
@@ -168,7 +159,7 @@ def _sort_shards(fragments: DataFrame, window: int) -> DataFrame:
 
     def sort_suffixes(batches):
         anchors = (group for _, group in groupby(tuples(batches), key=lambda row: row[0]))
-        for _, *document, offsets, parts in _in_blocks(anchors):
+        for _, *document, offsets, parts in in_blocks(anchors, _BLOCK_BYTES):
             data = np.frombuffer(b"".join(parts), np.uint8)
             bounds = np.cumsum([0, *map(len, parts)])
             is_window = np.zeros(len(data), bool)
@@ -190,27 +181,16 @@ def _sort_shards(fragments: DataFrame, window: int) -> DataFrame:
     return map_batches(shards, sort_suffixes, "doc long, twin long, start int, windows int")
 
 
-def _cut_out(rows: DataFrame, window: int) -> DataFrame:
-    """Merge each row's sorted runs of ``repeated`` windows into spans, and remove those."""
-
-    def merged(runs: pa.ListScalar) -> list[tuple[int, int]]:
-        if not runs.is_valid:
-            return []
-        starts, counts = (field.to_numpy() for field in runs.values.flatten())
-        ends = starts + counts + window - 1
-        gaps = starts[1:] > ends[:-1]
-        return list(zip(starts[np.append(True, gaps)], ends[np.append(gaps, True)]))
+def _cut_out(rows: DataFrame) -> DataFrame:
+    """Remove from each row's ``data`` the spans between its ``starts`` and ``ends``."""
 
-    def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in span), len(data)]
-        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    def cut(doc_id: int, starts: list[int] | None, ends: list[int] | None, data: bytes) -> tuple:
+        starts, ends = starts or [], ends or []
+        kept = (data[start:end] for start, end in zip([0, *ends], [*starts, len(data)]))
+        return doc_id, len(data), list(zip(starts, ends)), b"".join(kept)
 
     def remove_spans(batches):
-        for batch in batches:
-            for block in blocks(batch["data"]):
-                ids, texts, repeated = batch[block].columns
-                texts, spans = texts.to_pylist(), list(map(merged, repeated))
-                yield [ids, list(map(len, texts)), spans, list(map(without, texts, spans))]
+        return in_blocks(([cut(*row)] for row in tuples(batches)), _BLOCK_BYTES)
 
     schema = "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
     return map_batches(rows, remove_spans, schema)

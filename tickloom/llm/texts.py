@@ -10,6 +10,8 @@ import pyarrow as pa
 GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_WORDS_AT_ONCE = 2**13
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that each bit of a result depends on all."""
@@ -73,7 +75,12 @@ class Characters:
         """
         letters = self.translate(lambda char: folded(char, "LMN"))
         starts, ends = runs(letters != 0)
-        return mix(KarpRabin(letters).of(starts, ends)), np.searchsorted(starts, self.bounds)
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _WORDS_AT_ONCE):
+            part, origin = slice(first, first + _WORDS_AT_ONCE), starts[first]
+            stretch = KarpRabin(letters[origin : ends[part][-1]])
+            hashes[part] = mix(stretch.of(starts[part] - origin, ends[part] - origin))
+        return hashes, np.searchsorted(starts, self.bounds)
 
 
 def folded(char: str, categories: str) -> int:
