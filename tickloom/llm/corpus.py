@@ -102,7 +102,7 @@ def bounded_sample(rows: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
 def bounded_sample_per_group(
     rows: DataFrame, group: str, size: int, key: Sequence[str], max_groups: int
 ) -> DataFrame:
-    """At most ``size`` rows for each non-null value of a column, chosen by the hash of their key.
+    """At most ``size`` distinct rows for each non-null value of a column, by their key's hash.
 
     Rows are thinned out before the shuffle, so a large group costs no more than a small one.
 
@@ -117,7 +117,7 @@ def bounded_sample_per_group(
         return rows
     limits = F.create_map([F.lit(x) for name, n in counts for x in (name, _draw_limit(size, n))])
     place = F.row_number().over(Window.partitionBy(group).orderBy(_draw(key), *rows.columns))
-    likely = rows.where(_draw(key) <= limits[F.col(group)])
+    likely = rows.where(_draw(key) <= limits[F.col(group)]).distinct()
     return likely.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
