@@ -31,6 +31,7 @@ SHARD_FRAGMENTS = 2_000
 _PIECE = [*DOCUMENT, "origin"]
 _WINDOWS = [*DOCUMENT, "start", "windows"]
 _CONTENT = ["anchor", "digest"]
+_PIECE_WINDOWS = 2**14
 _BLOCK_BYTES = 2**17
 _HIGH_HALF = np.uint64(2**64 - 2**32)
 
@@ -53,12 +54,20 @@ def remove_repeats(
     """
     corpus = KeyedCorpus(docs)
     data = F.coalesce("text", F.lit("")).cast("binary").alias("data")
-    pieces = corpus.texts.select(*DOCUMENT, F.lit(0).alias("origin"), data)
+    pieces = _pieces(corpus.texts.select(*DOCUMENT, data), min_bytes)
     spans = _spans(pieces, min_bytes, shard_fragments)
     rows = corpus.rows.join(spans.hint("shuffle_hash"), DOCUMENT, "left")
     return _cut_out(rows.select("other.doc_id", "starts", "ends", data))
 
 
+def _pieces(documents: DataFrame, window: int) -> DataFrame:
+    """Cut documents into short pieces that overlap, so that each window lies in exactly one."""
+    last_window = F.length("data") - window
+    origins = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(_PIECE_WINDOWS)))
+    piece = F.substring("data", F.col("origin") + 1, _PIECE_WINDOWS + window - 1)
+    return documents.withColumn("origin", F.explode(origins)).select(*_PIECE, piece.alias("data"))
+
+
 @settled
 def _spans(pieces: DataFrame, window: int, shard_size: int) -> DataFrame:
     """Per document with repeats, the ``starts`` and ``ends`` of the maximal spans they cover."""
@@ -109,21 +118,16 @@ def _fragments(pieces: DataFrame, window: int, reach: int) -> DataFrame:
     """Cut pieces into fragments, each described by its place, its anchor and a digest."""
 
     def cut_fragments(batches):
-        stretches = (
-            [(*piece, piece[-1] + at, data[at : at + _BLOCK_BYTES + window - 1])]
-            for *piece, data in tuples(batches)
-            for at in range(0, len(data) - window + 1, _BLOCK_BYTES)
-        )
-        for *piece, offsets, parts in in_blocks(stretches, _BLOCK_BYTES):
+        for *places, parts in in_blocks(([piece] for piece in tuples(batches)), _BLOCK_BYTES):
             data = b"".join(parts)
             bounds = np.cumsum([0, *map(len, parts)])
             starts, counts, anchors = _anchor_runs(data, bounds, window, reach)
-            stretch = np.searchsorted(bounds, starts, "right") - 1
+            piece = np.searchsorted(bounds, starts, "right") - 1
             cuts = map(slice, starts.tolist(), (starts + counts + window - 1).tolist())
             digests = np.fromiter(map(xxhash.xxh3_64_intdigest, map(data.__getitem__, cuts)), "u8")
-            starts += (np.array(offsets) - bounds[:-1])[stretch]
-            owners = [np.array(column)[stretch] for column in piece]
-            yield [*owners, starts, counts, anchors.view(np.int64), digests.view(np.int64)]
+            *document, origins = (np.array(column)[piece] for column in places)
+            starts += origins - bounds[piece]
+            yield [*document, origins, starts, counts, anchors.view("i8"), digests.view("i8")]
 
     schema = "doc long, twin long, origin int, start int, windows int, anchor long, digest long"
     return map_batches(pieces, cut_fragments, schema)
