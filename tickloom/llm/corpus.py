@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import most_pieces
@@ -116,9 +116,10 @@ def bounded_sample_per_group(
     if not counts:
         return rows
     limits = F.create_map([F.lit(x) for name, n in counts for x in (name, _draw_limit(size, n))])
-    place = F.row_number().over(Window.partitionBy(group).orderBy(_draw(key), *rows.columns))
-    likely = rows.where(_draw(key) <= limits[F.col(group)]).distinct()
-    return likely.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    likely = rows.where(_draw(key) <= limits[F.col(group)])
+    drawn = F.sort_array(F.collect_set(F.struct(_draw(key), F.struct("*").alias("row"))))
+    chosen = likely.groupBy(group).agg(F.slice(drawn, 1, size).alias("chosen"))
+    return chosen.select(F.inline("chosen.row"))
 
 
 def join_groups(
