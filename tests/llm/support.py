@@ -60,4 +60,4 @@ def unordered(rows) -> list[tuple]:
 
 
 LONG_TEXT = "\n".join(prose(seed, 250) for seed in range(1_000, 1_800))
-ODD_TEXTS = [None, "", " \n\t\r ", "x", "12 34", "\0", "İß ǅ 日本語 😀 é z", "ab" * 3_000]
+ODD_TEXTS = [None, "", " \n\t\r ", "x", "12 34", "\0", "İß ǅ 日本語 😀 é z", "=" * 40, "ab" * 3_000]

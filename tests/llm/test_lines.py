@@ -14,6 +14,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import sample_dir
+from tickloom.llm import lines as lines_module
 from tickloom.llm.edit_distance import SegmentScheme, within_edits
 from tickloom.llm.lines import dedup_lines, deduplicated_lines, drop_repeated_lines
 
@@ -76,13 +77,30 @@ def test_result_equals_comparing_all_lines(spark, edits, min_length, bucket_line
     stock = [prose(seed, rng.randint(1, 9)) for seed in range(6)]
     lines = [mistyped(rng, rng.choice(stock), rng.randint(0, 4)) for _ in range(240)]
     lines += [f"order {rng.randrange(10**5)} sent on day {rng.randrange(99)}" for _ in range(60)]
+    lines += ["".join(rng.choices("aaab", k=rng.randint(1, 26))) for _ in range(63)]
     lines += ["", "  ", "\r"] * 5
     rng.shuffle(lines)
-    texts = {(11 * at) % 63: "\n".join(lines[5 * at : 5 * at + 5]) for at in range(63)}
+    texts = {(11 * at) % 63: "\n".join(lines[6 * at : 6 * at + 6]) for at in range(63)}
     found = dedup_lines(corpus(spark, list(texts.items())), edits, min_length, bucket_lines)
     assert by_id(found) == compare_all_lines(texts, edits, min_length)
 
 
+def test_lines_of_one_template_are_divided_until_few_share_a_bucket(spark, monkeypatch):
+    rng, largest = random.Random(1), []
+    texts = {at: f"Your ticket has the number {rng.randrange(10**6):06}." for at in range(400)}
+    near_repeats = lines_module._near_repeats
+
+    def watched(members, *arguments):
+        largest.append(members.agg(F.max("size")).first()[0])
+        return near_repeats(members, *arguments)
+
+    monkeypatch.setattr(lines_module, "_near_repeats", watched)
+    found = by_id(dedup_lines(corpus(spark, list(texts.items())), bucket_lines=50))
+    assert found == compare_all_lines(texts)
+    assert any(row.n_near for row in found.values())
+    assert largest[0] <= 50
+
+
 def test_the_sample(spark):
     texts = {doc["doc_id"]: doc["text"] for doc in sample(scale="sf0.001")}
     assert by_id(deduplicated_lines(spark, sample_dir("sf0.001"))) == compare_all_lines(texts)

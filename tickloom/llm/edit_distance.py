@@ -11,7 +11,7 @@ import numpy as np
 
 from tickloom.llm.texts import Characters, KarpRabin, mix
 
-_HISTOGRAM_BINS = 32
+_HISTOGRAM_BINS = 64
 _FEW_STRINGS = 4
 
 
@@ -93,17 +93,19 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
 
 def close_to_earlier(strings: list[str], max_edits: int) -> Iterator[int]:
     """The positions of the strings that lie within ``max_edits`` of one before them."""
-    counts = _histograms(strings) if len(strings) > _FEW_STRINGS else None
+    counts = np.array(list(map(_pair_counts, strings))) if len(strings) > _FEW_STRINGS else None
     for at in range(1, len(strings)):
         earlier = range(at)
         if counts is not None:
-            # An edit takes away at most one character and adds at most one.
-            earlier = np.flatnonzero(np.abs(counts[:at] - counts[at]).sum(axis=1) <= 2 * max_edits)
+            # An edit takes away at most two pairs of characters, and adds at most two.
+            differences = np.abs(counts[:at] - counts[at]).view(np.uint8)
+            earlier = np.flatnonzero(differences.sum(axis=1, dtype=np.uint16) <= 4 * max_edits)
         if any(within_edits(strings[other], strings[at], max_edits) for other in earlier):
             yield at
 
 
-def _histograms(strings: list[str]) -> np.ndarray:
-    codes = (np.frombuffer(string.encode("utf-32-le"), np.uint32) for string in strings)
-    counts = [np.bincount(row % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS) for row in codes]
-    return np.array(counts, np.int32)
+def _pair_counts(string: str) -> np.ndarray:
+    """A histogram of adjacent characters. Counts wrap around, which never widens a difference."""
+    codes = np.frombuffer(string.encode("utf-32-le"), np.uint32)
+    bins = (codes[:-1] * 11 + codes[1:]) % _HISTOGRAM_BINS
+    return np.bincount(bins, minlength=_HISTOGRAM_BINS).astype(np.int8)

@@ -24,7 +24,8 @@ BUCKET_LINES = 2_000
 _PADDING = " \t\r\f\v"
 _PLACE = [*DOCUMENT, "line_no"]
 _PLACE_TYPES = "doc bigint, twin bigint, line_no int"
-_MOST_RECUTS = 3
+_MOST_RECUTS = 12
+_TOLERATED_GROWTH = 1.25
 _BLOCK_CHARS = 2**18
 
 
@@ -123,16 +124,26 @@ def _with_line(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _thinned(members: DataFrame, scheme: SegmentScheme, bucket_lines: int) -> DataFrame:
-    """Replace crowded buckets by smaller ones, in which all their near lines still meet."""
+    """Replace crowded buckets by smaller ones, in which all their near lines still meet.
+
+    Lines made from one template take a few cuts to lose its fixed parts. Cutting stops where it
+    would bring clearly more lines together than before.
+    """
+
+    def meetings(rows: DataFrame) -> float:
+        return rows.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0
+
     is_crowded = F.col("size") > bucket_lines
     members = members.withColumn("rest", F.col("line"))
     finished = members.limit(0)
     for _ in range(_MOST_RECUTS):
         crowded = members.where(is_crowded)
-        if crowded.isEmpty():
+        if not (before := meetings(crowded)):
+            break
+        divided = _in_shared_buckets(_recut(crowded, scheme), scheme)
+        if meetings(divided) > _TOLERATED_GROWTH * before:
             break
-        finished = finished.unionByName(members.where(~is_crowded))
-        members = _in_shared_buckets(_recut(crowded, scheme), scheme)
+        finished, members = finished.unionByName(members.where(~is_crowded)), divided
     return finished.unionByName(members)
 
 
@@ -188,7 +199,8 @@ def _near_repeats(members: DataFrame, max_edits: int, bucket_lines: int) -> Data
     def verify_tiles(batches):
         repeats = set()
         for _, tile in groupby(tuples(batches), key=lambda row: row[:2]):
-            tile = list(tile)
+            # A line enters a bucket more than once where neighbouring substrings of it are equal.
+            tile = list(dict.fromkeys(tile))
             found = close_to_earlier([row[-1] for row in tile], max_edits)
             repeats.update(tile[at][2:-1] for at in found)
             if len(repeats) > bucket_lines:
