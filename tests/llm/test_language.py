@@ -57,7 +57,7 @@ def test_odd_texts_and_other_scripts(spark):
     identify = LanguageIdentifier.fit(frame(spark, rows, LABELLED)).identify
     texts = [*ODD_TEXTS, LONG_TEXT, "ТЕКСТ!", "文章"]
     found = dict(zip(texts, apply(spark, identify, texts)))
-    for text in (None, "", " \n\t\r ", "12 34", "\0"):
+    for text in (None, "", " \n\t\r ", "12 34", "\0", "=" * 40):
         assert tuple(found.pop(text)) == ("und", 0.0, None)
     assert [found[text].lang for text in texts[-3:]] == ["lat", "rus", "jpn"]
     assert {row.lang for row in found.values()} <= {"lat", "rus", "jpn"}
