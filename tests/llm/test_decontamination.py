@@ -61,9 +61,9 @@ def test_leaks_are_found_in_any_order_and_case(spark, block_chars):
         " filler ".join(reversed(pieces)),
         " filler ".join(pieces[:4]),
         " filler ".join(pieces[:3] * 4),
-        " ".join(words[:13]),
-        " ".join(words[:12]),
-        " ".join(words[12:24]),
+        " ".join(words[:8]),
+        " ".join(words[:7]),
+        " ".join(words[7:14]),
         " ".join(reversed(words)),
         f"{prose(1, 40)} {prose(2, 20)}",
         *ODD_TEXTS,
@@ -74,7 +74,7 @@ def test_leaks_are_found_in_any_order_and_case(spark, block_chars):
         0: (1, 7, 1.0, 1),
         1: (1, 7, 1.0, 8),
         2: (1, 7, 0.5, 4),
-        4: (1, 7, 13 / 40, 1),
+        4: (1, 7, 8 / 40, 1),
         8: (2, 8, 1.0, 1),
     }
     assert len(found) == len(texts)

@@ -34,14 +34,14 @@ class TilingRules:
     Attributes:
         min_tile: The words in a seed, and in the shortest tile. Shorter items never match.
         min_coverage: The item has leaked if tiles cover this share of its words,
-        long_tile: or if one tile has this many words, as when part of a long item is quoted.
+        long_tile: or if one tile has this many words, as when only a line of an item is left.
         block_chars: The most benchmark text, give or take an item, that tasks hold at once. Each
             further block costs a scan of the corpus; the result is the same.
     """
 
     min_tile: int = 5
     min_coverage: float = 0.5
-    long_tile: int = 13
+    long_tile: int = 8
     block_chars: int = 8_000_000
 
 
