@@ -25,7 +25,7 @@ _PADDING = " \t\r\f\v"
 _PLACE = [*DOCUMENT, "line_no"]
 _PLACE_TYPES = "doc bigint, twin bigint, line_no int"
 _MOST_RECUTS = 12
-_TOLERATED_GROWTH = 1.25
+_TOLERATED_GROWTH = 3
 _BLOCK_CHARS = 2**18
 
 
@@ -126,25 +126,27 @@ def _with_line(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _thinned(members: DataFrame, scheme: SegmentScheme, bucket_lines: int) -> DataFrame:
     """Replace crowded buckets by smaller ones, in which all their near lines still meet.
 
-    Lines made from one template take a few cuts to lose its fixed parts. Cutting stops where it
-    would bring clearly more lines together than before.
+    Lines made from one template lose its fixed parts only after a few cuts, and until then may
+    meet more often than before. So cutting goes on for a while, and the best outcome is used.
     """
 
     def meetings(rows: DataFrame) -> float:
         return rows.agg(F.sum(F.col("size").cast("double"))).first()[0] or 0
 
     is_crowded = F.col("size") > bucket_lines
-    members = members.withColumn("rest", F.col("line"))
-    finished = members.limit(0)
+    best = members = members.withColumn("rest", F.col("line"))
+    finished, fewest = members.limit(0), meetings(members)
     for _ in range(_MOST_RECUTS):
-        crowded = members.where(is_crowded)
-        if not (before := meetings(crowded)):
+        if (crowded := members.where(is_crowded)).isEmpty():
             break
-        divided = _in_shared_buckets(_recut(crowded, scheme), scheme)
-        if meetings(divided) > _TOLERATED_GROWTH * before:
+        finished = finished.unionByName(members.where(~is_crowded))
+        members = _in_shared_buckets(_recut(crowded, scheme), scheme)
+        outcome = finished.unionByName(members)
+        if (count := meetings(outcome)) < fewest:
+            best, fewest = outcome, count
+        elif count > _TOLERATED_GROWTH * fewest:
             break
-        finished, members = finished.unionByName(members.where(~is_crowded)), divided
-    return finished.unionByName(members)
+    return best
 
 
 @settled
