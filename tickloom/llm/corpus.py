@@ -132,8 +132,10 @@ def join_groups(
     are dealt out by ``spread_by``; there can be at most four such groups per shuffle partition.
     """
     summary = F.struct([name for name in groups.columns if name not in keys])
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    largest = groups.where(F.col("size") > total // most_pieces(rows.sparkSession))
+    total, biggest = groups.agg(F.sum("size"), F.max_by(F.xxhash64(*keys), "size")).first()
+    is_large = F.col("size") > (total or 0) // most_pieces(rows.sparkSession)
+    # The biggest group always takes this way, so that every size of input runs the same plan.
+    largest = groups.where(is_large | (F.xxhash64(*keys) == biggest))
     marked = rows.join(F.broadcast(largest.select(*keys, summary.alias("large"))), keys, "left")
     others = groups.select(*keys, summary).toDF(*(f"group_{key}" for key in keys), "small")
     meets = [
