@@ -16,7 +16,7 @@ from tests.llm.support import (
     unordered,
     with_clashing_columns,
 )
-from tests.support import sample_dir
+from tests.support import plan_of, sample_dir
 from tickloom.llm.bpe import (
     SPLIT_PATTERN,
     PrefixTable,
@@ -100,6 +100,11 @@ def test_revisions(spark, tokenizer, expected):
     assert found == [[], [expected(text or "") for text in versions]]
 
 
+def test_a_round_trip_returns_the_ids_and_the_text(spark, tokenizer, expected):
+    found = apply(spark, tokenizer.round_trip, ODD_TEXTS)
+    assert found == [(expected(text or ""), (text or "").encode()) for text in ODD_TEXTS]
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [[64], [], None, [64, None], [-5], [64, 50_256], [2**31 - 1]]
     rows = frame(spark, enumerate(lists), {"at": pa.int64(), "ids": pa.list_(pa.int32())})
@@ -120,7 +125,9 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, tokenizer):
 
 
 def test_digests_of_the_sample(spark, expected):
-    found = by_id(token_round_trip(spark, sample_dir("sf0.001")))
+    result = token_round_trip(spark, sample_dir("sf0.001"))
+    assert plan_of(result).count("apply(") == 1
+    found = by_id(result)
     for doc in sample(scale="sf0.001"):
         ids = expected(doc["text"])
         digests = (hashlib.sha256(s.encode()) for s in (" ".join(map(str, ids)), doc["text"]))

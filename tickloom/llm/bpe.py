@@ -75,6 +75,7 @@ class Tokenizer:
         self.longest = max(map(len, ranks))
         spelling = {rank: token for token, rank in ranks.items()}
         self.tokens = [spelling.get(rank) for rank in range(max(spelling) + 1)]
+        self._spellings = pa.array([None, *self.tokens, None], pa.binary())
         self.sizes = np.array([len(token or b"") for token in self.tokens])
         self._prefixes = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
         self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
@@ -112,19 +113,34 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids spells; null if it is null or has an unknown id."""
-        tokens = pa.array([None, *self.tokens, None], pa.binary())
 
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
-                    lists = pa.concat_arrays([batch.slice(start, _ROWS_DECODED_AT_ONCE)])
-                    known = np.clip(lists.values.fill_null(-1).to_numpy(), -1, len(tokens) - 2)
-                    parts = tokens.take(known + 1)
-                    spelled = pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null())
-                    yield pc.binary_join(spelled, b"")
+                    yield self._decode_block(batch.slice(start, _ROWS_DECODED_AT_ONCE))
 
         return F.arrow_udf(spell, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and the bytes ``decoded`` from them.
+
+        It equals ``encode`` followed by ``decode``, with one Python process per task, not two.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode_block(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_block(ids)], ["ids", "decoded"])
+
+        return text_function(both_ways, "ids array<int>, decoded binary", _BLOCK_BYTES)(text)
+
+    def _decode_block(self, lists: pa.Array) -> pa.Array:
+        # Unlike a slice, a copy has offsets that start at zero and no values but its own.
+        lists = pa.concat_arrays([lists])
+        ids = np.clip(lists.values.fill_null(-1).to_numpy(), -1, len(self.tokens))
+        parts = self._spellings.take(ids + 1)
+        spelled = pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null())
+        return pc.binary_join(spelled, b"")
+
     def _encode_block(self, texts: pa.Array) -> pa.Array:
         split = partial(self.pattern.findall, concurrent=False)
         per_text = [pa.array(split(text), pa.binary()) for text in texts.to_pylist()]
@@ -142,7 +158,7 @@ class Tokenizer:
         last = self._last_tokens(data, (ends - lengths)[~is_long], ends[~is_long])
         for piece, end in zip(pieces.filter(is_long).to_pylist(), ends[is_long]):
             last[end - len(piece) : end + 1] = PrefixTable(self, piece).last
-        whole = pc.index_in(pieces, pa.array(self.tokens, pa.binary()))
+        whole = pc.index_in(pieces, self._spellings[1:-1])
         last[ends] = pc.coalesce(whole, last[ends])
 
         ends_token, at = np.zeros(len(last), bool), ends
@@ -300,11 +316,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    spelled_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return tokenize(read_input(spark, data_dir), tokenizer).select(
+    trip = default_tokenizer(tokenizer_dir).round_trip("text")
+    rows = read_input(spark, data_dir).select("doc_id", trip.alias("trip"))
+    return rows.select(
         "doc_id",
-        "n_tokens",
-        F.sha2(spelled_ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
