@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import fan_out
+from tickloom.operators.skew import Measure, fan_out
 
 # Helper columns have a space in their name, which no column made from a line item can have.
 _SALT = "join salt"
@@ -23,6 +23,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    measure: Measure = fan_out,
 ) -> DataFrame:
     """Equi-join rows, of which one key may hold any share, to a table with few rows per key.
 
@@ -36,13 +37,14 @@ def lookup_join(
         spread_by: Columns of ``rows`` that vary within a key. Hashing them instead of drawing
             random numbers sends a row to the same place when a lost task is run again.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        measure: Finds the crowded keys. A job that knows them already can spare that pass.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(keys).distinct()
-    pieces = fan_out(rows, keys)
+    pieces = measure(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))

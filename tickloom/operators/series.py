@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, clock_seconds
-from tickloom.operators.skew import fan_out, quantile_cuts, with_range
+from tickloom.operators.skew import Measure, fan_out, quantile_cuts, with_range
 
 # Adds columns to rows, given the ordered window to compute them over. It may add a frame.
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -54,9 +54,9 @@ def look_back(
     return result.drop(_SEGMENT, _IS_LENT)
 
 
-def crowded_days(bars: DataFrame) -> Column | None:
+def crowded_days(bars: DataFrame, measure: Measure = fan_out) -> Column | None:
     """The segments for :func:`look_back` over bars: the date, for crowded stocks only."""
-    pieces = fan_out(bars, ["stock_sk"])
+    pieces = measure(bars, ["stock_sk"])
     return None if pieces is None else F.when(pieces > 1, F.to_date("price_time"))
 
 

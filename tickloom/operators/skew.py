@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ DEFAULT_PIECE_ROWS = 50_000
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PIECE = 8
 
+# Anything that answers like :func:`fan_out`.
+Measure = Callable[[DataFrame, Sequence[str]], Column | None]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""

@@ -9,6 +9,7 @@ from tickloom.functions.clock import format_timestamp
 from tickloom.functions.numbers import price_ratio
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.series import crowded_days, look_back
+from tickloom.operators.skew import fan_out
 from tickloom.sources.tables import read_table
 from tickloom.sources.warehouse import BAR_KEY, COMPANIES, PRICES
 
@@ -41,11 +42,12 @@ def moving_averages(
 ) -> DataFrame:
     """Every bar of every company with its moving average, sorted by symbol and time."""
     names = companies.select("stock_sk", "stock_symbol", "company_name")
+    opens, pieces = bars.select(*BAR_KEY, "open_price"), fan_out(bars, ["stock_sk"])
     averaged = look_back(
-        lookup_join(bars.select(*BAR_KEY, "open_price"), names, ["stock_sk"], ["price_time"]),
+        lookup_join(opens, names, ["stock_sk"], ["price_time"], measure=lambda *_: pieces),
         keys=["stock_symbol", "stock_sk"],
         order="price_time",
-        segment=crowded_days(bars),
+        segment=crowded_days(bars, measure=lambda *_: pieces),
         preceding=window_bars - 1,
         compute=partial(add_moving_average, window_bars=window_bars),
         sort=True,
