@@ -43,7 +43,7 @@ def assign_surrogate_keys(
     new_rows: DataFrame,
     keys: Sequence[str],
     surrogate_key: str,
-    stored: DataFrame,
+    stored: DataFrame | None = None,
     reserved: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows with distinct ``keys`` consecutively, above zero and above the stored numbers.
@@ -55,7 +55,7 @@ def assign_surrogate_keys(
         new_rows: The rows to number. Nothing else is scanned if there are none.
         keys: Their business key.
         surrogate_key: The column that holds the numbers.
-        stored: The rows that are numbered already.
+        stored: The rows that are numbered already, if there are any.
         reserved: For a key that other tables refer to: further numbers, which are skipped. Other
             keys go back to unused lower numbers when there is no room left above the stored ones.
 
@@ -64,7 +64,7 @@ def assign_surrogate_keys(
     """
     bucket, sizes = bucket_sizes(new_rows, keys, most_pieces(new_rows.sparkSession))
     count, last = sum(sizes), 0
-    if count:
+    if count and stored is not None:
         last = stored.agg(F.greatest(F.max(surrogate_key), F.lit(0))).first()[0]
         if reserved is not None:
             last = _before_free_range(reserved, surrogate_key, last, count)
