@@ -50,8 +50,31 @@ GNU = (
     " GNU {} Public License as published by the Free Software Foundation; {}."
 )
 OR_LATER = "either version 2.1 of the License, or (at your option) any later version"
+LGPL_TITLE = "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007. "
+VERBATIM = "Everyone is permitted to copy and distribute verbatim copies of this license document. "
+APACHE_TEXT = (
+    "Apache License Version 2.0, January 2004 TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND"
+    " DISTRIBUTION 1. Definitions."
+)
+PSF = (
+    "The GPL-compatible licenses make it possible to combine Python with other software that is"
+    " released under the GPL. 1. This LICENSE AGREEMENT is between the Python Software Foundation"
+    " and the Licensee. 2. PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide"
+    " license to reproduce Python."
+)
 
 CASES = [
+    (LGPL_TITLE + VERBATIM, ["LGPL-3.0-only"]),
+    (VERBATIM + LGPL_TITLE, ["NOASSERTION"]),
+    (APACHE_TEXT, ["Apache-2.0"]),
+    (PSF, ["PSF-2.0"]),
+    ("The contents of this file are subject to the Mozilla Public License 1.1.", ["MPL-1.1"]),
+    (HOLDER + "Use of this source code is governed by a BSD-style license.", ["LicenseRef-BSD"]),
+    ('{"name": "example", "license": "ISC"}', ["ISC"]),
+    ("Name: example License-Expression: EUPL-1.2 OR MIT", ["EUPL-1.2", "MIT"]),
+    ("Licensed under the MIT License: see the file beside this one.", ["MIT"]),
+    ("This font is licensed under the SIL Open Font License, Version 1.1.", ["OFL-1.1"]),
+    ("Driving licence: class B.", ["NOASSERTION"]),
     (HOLDER + BSD, ["BSD-2-Clause"]),
     (HOLDER + BSD + ENDORSEMENT, ["BSD-3-Clause"]),
     (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"]),

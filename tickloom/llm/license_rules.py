@@ -23,6 +23,17 @@ SYNONYMS = {
 
 _ANY_WORDS = r"(?: \S+){0,12}?"
 
+# The headings of the full texts of the GNU licences: name, version and date.
+_GNU_TITLES = {
+    "GPL-1.0-only": "gnu general public license version 1 february 1989",
+    "GPL-2.0-only": "gnu general public license version 2 june 1991",
+    "GPL-3.0-only": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.0-only": "gnu library general public license version 2 june 1991",
+    "LGPL-2.1-only": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL-3.0-only": "gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0-only": "gnu affero general public license version 3 19 november 2007",
+}
+
 # The operative wording of the sentences in the full texts and standard headers of licences.
 TEXT_SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of"
@@ -48,9 +59,18 @@ TEXT_SENTENCES = {
     "boost_grant": "permission is hereby granted free of charge to any person or organization"
     " obtaining a copy of the software and accompanying documentation",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
+    "artistic_intent": "the intent of this document is to state the conditions under which a"
+    " package may be copied",
+    "psf_agreement": "this license agreement is between the python software foundation",
+    "psf_grant": "psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "psf_compatibility": "combine python with other software that is released under the gpl",
+    "apache_title": r"apache license version 2\.0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
     "mpl_copy": "if a copy of the mpl was not distributed with this file",
+    **{f"title:{name}": title for name, title in _GNU_TITLES.items()},
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
     "gnu_disclaimer": "is distributed in the hope that it will be useful but without any warranty",
     "public_domain": "(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
     "rights_reserved": "all rights reserved",
@@ -107,6 +127,7 @@ NAMES = {
     "BSD-2-Clause": "(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
     "BSD-3-Clause": "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "BSD-4-Clause": "(?:bsd 4 clause|(?:4 clause|original) bsd)",
+    "LicenseRef-BSD": "bsd",
     "0BSD": "0 bsd",
     "ISC": "isc",
     "Zlib": "zlib",
@@ -116,6 +137,14 @@ NAMES = {
     "MPL-2.0": f"(?:mozilla public license|mpl) {_version('2.0')}",
     "EPL-1.0": f"(?:eclipse public license|epl) {_version('1.0')}",
     "EPL-2.0": f"(?:eclipse public license|epl) {_version('2.0')}",
+    "CDDL-1.0": f"(?:common development and distribution license|cddl) {_version('1.0')}",
+    "CDDL-1.1": f"(?:common development and distribution license|cddl) {_version('1.1')}",
+    "EUPL-1.1": f"(?:european union public license|eupl) {_version('1.1')}",
+    "EUPL-1.2": f"(?:european union public license|eupl) {_version('1.2')}",
+    "Artistic-2.0": f"artistic(?: license)? {_version('2.0')}",
+    "PSF-2.0": f"(?:python software foundation|psf)(?: license)? {_version('2.0')}",
+    "OFL-1.1": f"(?:sil )?(?:open font license|ofl) {_version('1.1')}",
+    "ODbL-1.0": "(?:(?:open data commons )?open database license|odbl)",
     "CC0-1.0": "(?:cc 0|creative commons (?:zero|cc 0))",
     **_gnu_names(),
     **_creative_commons_names(),
@@ -126,7 +155,8 @@ NOTICE_OPENING = (
     "(?:(?<!not )(?<!never )(?<!longer )"
     "(?:licensed|released|distributed|published|available|provided|modify (?:it|this \\S+))"
     "(?: to you)? under(?: the terms(?: and conditions)? of)?"
-    "|licenses this file to you under|subject to the terms of|spdx license identifier)"
+    "|licenses this file to you under|subject to the terms of|this file (?:is|are) subject to"
+    "|use of this source code is governed by|spdx license identifier)"
 )
 
 # Each licence with the sentences that state it, in order. The first rule that fits applies.
@@ -143,6 +173,10 @@ RULES = [
     ("BSL-1.0", ("boost_grant",)),
     ("Unlicense", ("unlicense_grant",)),
     ("Apache-2.0", ("notice:Apache-2.0", "apache_compliance", "apache_copy")),
+    ("Apache-2.0", ("apache_title", "apache_terms")),
+    ("Artistic-1.0", ("artistic_intent",)),
+    ("PSF-2.0", ("psf_agreement", "psf_grant")),
+    *((name, (f"title:{name}", "gnu_verbatim")) for name in _GNU_TITLES),
     ("MPL-2.0", ("notice:MPL-2.0", "mpl_copy")),
     *((name, (f"notice:{name}",)) for name in NAMES),
     ("LicenseRef-Public-Domain", ("public_domain",)),

@@ -33,6 +33,7 @@ _KEYWORD = re.compile(KEYWORDS, re.IGNORECASE)
 _CLEARLY_LEGAL = re.compile(r"\b(?:license|warrant(?:y|ies)|redistribution|liable)")
 _COMMENT_MARK = re.compile(r"^[ \t]*(?:[#*/;%!-]+|rem\b|dnl\b)", re.MULTILINE | re.IGNORECASE)
 _SENTENCE_END = re.compile(r"(?<!\b[vV])(?<!\b[vV]er)[.!?](?=\s)|\n[ \t\r]*\n")
+_FIELD = re.compile(r"""\blicen[cs]e(?:-expression)?["']?[ \t]*[:=]""")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[al]?gpl(?=v\d)|[^\W\d_]+|©")
 
 _NAME = "|".join(f"({pattern})" for pattern in NAMES.values())
@@ -48,8 +49,12 @@ _IDENTIFIERS = [None, *(f"notice:{name}" for name in NAMES), *TEXT_SENTENCES]
 
 
 def normalise(sentence: str) -> str:
-    """The sentence as lower-case words in standard spelling, with a space around each."""
-    words = _WORD.findall(re.sub(r"(?<=\d)\+", " or later", sentence.lower()))
+    """The sentence as lower-case words in standard spelling, with a space around each.
+
+    The licence field of package metadata is spelled like the SPDX tag, which means the same.
+    """
+    tagged = _FIELD.sub("license spdx license identifier ", sentence.lower())
+    words = _WORD.findall(re.sub(r"(?<=\d)\+", " or later", tagged))
     return f" {' '.join(SYNONYMS.get(word, word) for word in words)} "
 
 
