@@ -95,6 +95,7 @@ CASES = [
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
     (HOLDER, ["LicenseRef-All-Rights-Reserved"]),
     ("This file is not licensed under the MIT License.", ["NOASSERTION"]),
+    ("It was previously distributed under the GPL. Now it is licensed under MIT.", ["MIT"]),
     ("Er kam mit der Bahn. They studied at MIT under an Apache pilot.", []),
 ]
 

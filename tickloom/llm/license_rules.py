@@ -152,7 +152,7 @@ NAMES = {
 
 # The words that make a sentence a notice when a name follows them.
 NOTICE_OPENING = (
-    "(?:(?<!not )(?<!never )(?<!longer )"
+    "(?:(?<!not )(?<!never )(?<!longer )(?<!previously )(?<!formerly )"
     "(?:licensed|released|distributed|published|available|provided|modify (?:it|this \\S+))"
     "(?: to you)? under(?: the terms(?: and conditions)? of)?"
     "|licenses this file to you under|subject to the terms of|this file (?:is|are) subject to"
